@@ -31,11 +31,14 @@ WHITESPACE_CLASS = (
 TOKEN_PATTERN = f"[^{WHITESPACE_CLASS}]+"
 ISO_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-_MONTH_NUMBER = F.create_map(
-    *chain.from_iterable(
-        (F.lit(name), F.lit(f"{i:02d}")) for i, name in enumerate(POLISH_MONTHS_GENITIVE, 1)
+
+def _month_number_map() -> Column:
+    """Map from genitive month name to its two-digit number."""
+    return F.create_map(
+        *chain.from_iterable(
+            (F.lit(name), F.lit(f"{i:02d}")) for i, name in enumerate(POLISH_MONTHS_GENITIVE, 1)
+        )
     )
-)
 
 
 def header_tokens(header: Column) -> Column:
@@ -47,7 +50,7 @@ def polish_header_iso_text(header: Column) -> Column:
     """ISO date text of a Polish day header, following the layer-1 rules above."""
     tokens = header_tokens(header)
     day = F.get(tokens, 0)
-    month = F.coalesce(F.try_element_at(_MONTH_NUMBER, F.lower(F.get(tokens, 1))), F.lit("01"))
+    month = F.coalesce(F.try_element_at(_month_number_map(), F.lower(F.get(tokens, 1))), F.lit("01"))
     year = F.get(tokens, 2)
     padded_day = F.lpad(day, F.greatest(F.length(day), F.lit(2)), F.lit("0"))
     return F.when(F.size(tokens) < 3, header).otherwise(
