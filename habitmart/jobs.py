@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitmart.operators import analysis, approx, history, models
 from habitmart.operators import habits as habit_ops
 from habitmart.operators import quality
 from habitmart.operators import usage as usage_ops
@@ -238,3 +239,137 @@ def out_of_calendar_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.out_of_calendar_facts(
         usage_ops.ingest_usage(t), habit_ops.fact_habits(habit_ops.ingest_habits(t))
     )
+
+
+# -- analyses of the mart -------------------------------------------------------------
+def _facts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(fact_usage, fact_habits) of the newest snapshots, as lazy frames."""
+    t = _tables(spark, base_dir)
+    return (
+        usage_ops.fact_usage(usage_ops.ingest_usage(t)),
+        habit_ops.fact_habits(habit_ops.ingest_habits(t), MartParams().divider),
+    )
+
+
+def _timeline(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(daily timeline, fact_habits) over the configured calendar."""
+    usage, habits = _facts(spark, base_dir)
+    params = MartParams()
+    return analysis.daily_timeline(usage, habits, params.start, params.end), habits
+
+
+def usage_by_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    usage, _ = _facts(spark, base_dir)
+    params = MartParams()
+    calendar = calendar_plan.dim_calendar(spark, params.start, params.end)
+    return analysis.usage_by_calendar(usage, calendar, (params.end - params.start).days)
+
+
+def daily_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _timeline(spark, base_dir)[0]
+
+
+def habit_usage_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.habit_usage_correlation(*_timeline(spark, base_dir))
+
+
+def lagged_habit_usage_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.lagged_habit_usage_correlation(*_timeline(spark, base_dir))
+
+
+def habit_effect_on_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.habit_effect_on_usage(*_timeline(spark, base_dir))
+
+
+def daily_usage_per_owner(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.daily_usage_per_owner(_facts(spark, base_dir)[0])
+
+
+def top_apps_per_owner(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.top_apps_per_owner(_facts(spark, base_dir)[0], 5)
+
+
+def weekday_usage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.weekday_usage_profile(daily_timeline(spark, base_dir))
+
+
+def device_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.device_share(_facts(spark, base_dir)[0])
+
+
+def app_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.app_reach(_facts(spark, base_dir)[0])
+
+
+def monthly_habit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.monthly_habit_summary(_facts(spark, base_dir)[1])
+
+
+def habit_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.habit_streaks(_facts(spark, base_dir)[1])
+
+
+def habit_completion_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.habit_completion_rate(_facts(spark, base_dir)[1])
+
+
+def measurable_habit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.measurable_habit_stats(_facts(spark, base_dir)[1])
+
+
+def rolling_7day_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.rolling_7day_usage(daily_timeline(spark, base_dir))
+
+
+def usage_week_over_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.usage_week_over_week(daily_timeline(spark, base_dir))
+
+
+def usage_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.usage_anomaly_days(daily_timeline(spark, base_dir))
+
+
+def owner_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    usage, habits = _facts(spark, base_dir)
+    return analysis.owner_activity_summary(_tables(spark, base_dir).snapshot_files, usage, habits)
+
+
+def approx_daily_minutes_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_daily_minutes_quantiles(_facts(spark, base_dir)[0])
+
+
+def approx_distinct_apps_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_apps_per_day(_facts(spark, base_dir)[0])
+
+
+def approx_heavy_hitter_apps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_apps(_facts(spark, base_dir)[0])
+
+
+def habit_usage_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.habit_usage_regression(*_timeline(spark, base_dir))
+
+
+def owner_usage_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.owner_usage_clusters(daily_timeline(spark, base_dir))
+
+
+def usage_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.usage_forecast(daily_timeline(spark, base_dir))
+
+
+# -- history across all snapshots ---------------------------------------------------------
+def backup_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.backup_diff(_tables(spark, base_dir))
+
+
+def habit_renames(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.habit_renames(_tables(spark, base_dir))
+
+
+def export_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.export_coverage_gaps(_tables(spark, base_dir))
+
+
+def usage_history_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.usage_history_upsert(_tables(spark, base_dir))

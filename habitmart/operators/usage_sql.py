@@ -35,14 +35,16 @@ SELECT owner_id, file_id, row_no, position, header, cell FROM cells0
 WHERE {_CHOSEN_EXPORT} AND header IS DISTINCT FROM {TOTAL}
 """
 
-USAGE_CTES = f"""
+def usage_ctes(export_filter: str = _CHOSEN_EXPORT) -> str:
+    """Unpivoted cells, parsed dates and minutes of the exports that pass ``export_filter``."""
+    return f"""
 unpivoted AS (
     SELECT e.owner_id, e.file_id, e.row_no, CAST(u.position AS BIGINT) AS position,
            e.cells[1].cell AS aplikacja,
            list_filter(e.cells, lambda x: x.header = {DEVICE})[1].cell AS urzadzenie,
            u.c.header AS raw_date, u.c.cell AS duration_raw
     FROM export_rows e, unnest(e.cells) WITH ORDINALITY AS u(c, position)
-    WHERE e.sheet_no = 0 AND {_CHOSEN_EXPORT.replace('file_id', 'e.file_id', 1)}
+    WHERE e.sheet_no = 0 AND {export_filter.replace('file_id', 'e.file_id', 1)}
       AND len(list_filter(e.cells, lambda x: x.header = {DEVICE})) > 0
       AND {day_cell_sql('u.position', 'u.c.header')}
 ),
@@ -59,6 +61,9 @@ raw_usage AS (
     SELECT owner_id, date, aplikacja, urzadzenie, usage_minutes FROM usage_cells WHERE usage_minutes > 0
 )"""
 
+
+USAGE_CTES = usage_ctes()
+
 UNPIVOT_CTE = f"{CANDIDATES_CTE},\n{USAGE_CTES}"
 
 UNPIVOT_USAGE_SQL = f"""
