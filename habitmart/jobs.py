@@ -16,12 +16,14 @@ from habitmart.operators import habits as habit_ops
 from habitmart.operators import quality
 from habitmart.operators import usage as usage_ops
 from habitmart.plans import calendar as calendar_plan
+from habitmart.plans import full_build
 from habitmart.plans import ingest as ingest_plan
 from habitmart.plans.mart import (
     CALENDAR_TABLE,
     FACT_HABITS_TABLE,
     FACT_USAGE_TABLE,
     MartParams,
+    StopRequested,
     build_mart as build_mart_tables,
     mart_row_counts as mart_row_count_frame,
 )
@@ -373,3 +375,37 @@ def export_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def usage_history_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.usage_history_upsert(_tables(spark, base_dir))
+
+
+# -- whole runs -------------------------------------------------------------------------
+def snapshots_to_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshots -> staged extracts -> published mart and quarantine list; the audit rows."""
+    return full_build.snapshots_to_mart(spark, _tables(spark, base_dir), run_folder(spark, "mart"))
+
+
+def mart_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A build stopped after its first table, then run again: the restarted run's audit."""
+    root = run_folder(spark, "mart")
+    tables = _tables(spark, base_dir)
+    try:
+        full_build.snapshots_to_mart(spark, tables, root, stop_after=1)
+    except StopRequested:
+        pass
+    return full_build.snapshots_to_mart(spark, tables, root)
+
+
+def staged_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usage extract staged as CSV (habit extract staged beside it) and read back typed."""
+    folder = run_folder(spark, "staged")
+    tables = _tables(spark, base_dir)
+    ingest_plan.ingest_habits(spark, tables, f"{folder}/raw_habits.csv", "csv")
+    return ingest_plan.ingest_usage(spark, tables, f"{folder}/raw_usage.csv", "csv").extract
+
+
+def replace_mart_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``fact_stayfree`` written twice in a row, then read: one copy of fact_usage."""
+    store = MartStore(spark, run_folder(spark, "mart"))
+    facts = usage_ops.fact_usage(usage_ops.ingest_usage(_tables(spark, base_dir)))
+    store.replace(FACT_USAGE_TABLE, facts)
+    store.replace(FACT_USAGE_TABLE, facts)
+    return store.read(FACT_USAGE_TABLE)

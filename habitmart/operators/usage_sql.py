@@ -73,6 +73,13 @@ SELECT owner_id, file_id, row_no, position, aplikacja, urzadzenie, raw_date, dur
 
 INGEST_USAGE_SQL = f"WITH {UNPIVOT_CTE}\nSELECT * FROM raw_usage"
 
+# The usage extract after a CSV round trip: only empty strings come back as NULL.
+STAGED_CSV_ROUNDTRIP_SQL = f"""
+WITH {UNPIVOT_CTE}
+SELECT owner_id, date, nullif(aplikacja, '') AS aplikacja, nullif(urzadzenie, '') AS urzadzenie, usage_minutes
+FROM raw_usage
+"""
+
 NORMALIZE_DURATIONS_SQL = f"""
 WITH {SHEET0_CELLS_CTE}
 SELECT file_id, row_no, position, cell, {minutes_sql('cell')} AS minutes

@@ -59,10 +59,13 @@ def audit_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 
 def build_mart(spark: SparkSession, raw_usage: DataFrame, raw_habits: DataFrame, store: MartStore,
-               params: MartParams = MartParams(), stop_after: int | None = None) -> DataFrame:
+               params: MartParams = MartParams(), stop_after: int | None = None,
+               extra: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write, clean up, publish; return the audit ``(table_name, row_count)``.
 
-    ``stop_after`` stops the job after that many tables are written, before publishing.
+    ``extra`` tables (such as the quarantine list) are written in the same version and
+    published together with the mart, outside the audit.  ``stop_after`` stops the job after
+    that many mart tables are written, before publishing.
     """
     check_divider(params.divider)
     version = store.new_version()
@@ -71,6 +74,8 @@ def build_mart(spark: SparkSession, raw_usage: DataFrame, raw_habits: DataFrame,
         if stop_after is not None and i >= stop_after:
             raise StopRequested(f"stopped after {i} of {len(MART_TABLES)} tables")
         counts[name] = store.write(name, frame, version)
+    for name, frame in (extra or {}).items():
+        store.write(name, frame, version)
     store.drop(LEGACY_TABLE, version)
     store.publish(version)
     return audit_frame(spark, counts)

@@ -4,7 +4,8 @@ Each write of a table goes to a fresh version folder ``<root>/<table>/v=<n>``; n
 overwritten in place.  A run publishes by creating the marker ``<root>/_published/v=<n>``
 after all of its tables are written.  Readers resolve the highest published version
 ``P`` and read, for each table, its highest version ``<= P``.  A run stopped midway leaves
-only unpublished folders, which readers never see, so old and new tables never mix.
+only unpublished folders, which readers never see, so old and new tables never mix.  A run
+may rewrite only some tables; the others keep their newest *published* version.
 
 File-system access goes through the Hadoop ``FileSystem`` of the session, so the root may
 be any URI the cluster can write (HDFS, object stores, a shared mount).
@@ -64,15 +65,15 @@ class MartStore:
             used += self._versions(name)
         return (max(used) + 1) if used else 1
 
-    def _table_version(self, name: str, upto: int | None) -> int | None:
-        if upto is None:
-            return None
-        candidates = [v for v in self._versions(name) if v <= upto]
+    def _table_version(self, name: str) -> int | None:
+        """Newest version of ``name`` written by a run that published."""
+        published = set(self._versions(_PUBLISHED))
+        candidates = [v for v in self._versions(name) if v in published]
         return candidates[-1] if candidates else None
 
     def table_path(self, name: str) -> str | None:
         """Folder of the published content of ``name``, or None if absent or dropped."""
-        version = self._table_version(name, self.published_version())
+        version = self._table_version(name)
         if version is None:
             return None
         folder = f"{self.root}/{name}/v={version}"
