@@ -1,8 +1,9 @@
 """Approximate reports over all owners, built on mergeable sketches.
 
-``percentile_approx`` and ``approx_count_distinct`` (HyperLogLog++) aggregate partially on
-every executor and merge small sketches, so a date shared by millions of owners never
-forms one large group.
+``percentile_approx`` and the DataSketches HLL sketch (``hll_sketch_agg``) aggregate
+partially on every executor and merge small sketches, so a date shared by millions of owners
+never forms one large group.  HLL sketches keep exact hash coupons while a group is small
+and switch to registers when it grows, so small days are counted almost exactly.
 """
 
 from __future__ import annotations
@@ -30,10 +31,14 @@ def approx_daily_minutes_quantiles(fact_usage: DataFrame, accuracy: int = 10_000
     )
 
 
-def approx_distinct_apps_per_day(fact_usage: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per date: HyperLogLog estimate of distinct apps (relative sd ``rsd``) and exact rows."""
+def approx_distinct_apps_per_day(fact_usage: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per date: HLL estimate of distinct apps and the exact number of rows.
+
+    ``lg_config_k`` = 14 gives a relative standard error of about 0.8 % on large days.
+    """
+    sketch = F.hll_sketch_agg(F.col("aplikacja"), lg_config_k)
     return fact_usage.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.approx_count_distinct("aplikacja", rsd).cast("bigint").alias("approx_apps"),
+        F.round(F.hll_sketch_estimate(sketch)).cast("bigint").alias("approx_apps"),
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
     )
 
