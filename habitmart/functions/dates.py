@@ -46,9 +46,12 @@ def header_tokens(header: Column) -> Column:
     return F.regexp_extract_all(header, F.lit(TOKEN_PATTERN), 0)
 
 
-def polish_header_iso_text(header: Column) -> Column:
-    """ISO date text of a Polish day header, following the layer-1 rules above."""
-    tokens = header_tokens(header)
+def _bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once (a one-element array and a lambda)."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _iso_from_tokens(header: Column, tokens: Column) -> Column:
     day = F.get(tokens, 0)
     month = F.coalesce(F.try_element_at(_month_number_map(), F.lower(F.get(tokens, 1))), F.lit("01"))
     year = F.get(tokens, 2)
@@ -58,10 +61,17 @@ def polish_header_iso_text(header: Column) -> Column:
     )
 
 
+def polish_header_iso_text(header: Column) -> Column:
+    """ISO date text of a Polish day header, following the layer-1 rules above."""
+    return _bind(header_tokens(header), lambda tokens: _iso_from_tokens(header, tokens))
+
+
 def polish_header_date(header: Column) -> Column:
     """DATE of a Polish day header, or NULL when its ISO text is not a real date."""
-    iso = polish_header_iso_text(header)
-    return F.when(iso.rlike(ISO_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return _bind(
+        polish_header_iso_text(header),
+        lambda iso: F.when(iso.rlike(ISO_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd")),
+    )
 
 
 def is_january_fallback(header: Column) -> Column:

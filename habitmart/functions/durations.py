@@ -12,24 +12,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _unit_amount(text: Column, unit: str, as_type: str) -> Column:
-    digits = F.regexp_extract(F.lower(text), f"([0-9]+){unit}", 1)
+def _unit_amount(lowered: Column, unit: str, as_type: str) -> Column:
+    digits = F.regexp_extract(lowered, f"([0-9]+){unit}", 1)
     return F.coalesce(digits.try_cast(as_type), F.lit(0).cast(as_type))
 
 
 def duration_minutes(text: Column) -> Column:
     """Minutes as h * 60 + m + s / 60, rounded half-up to two decimals; NULL gives 0.0."""
-    h = _unit_amount(text, "h", "double")
-    m = _unit_amount(text, "m", "double")
-    s = _unit_amount(text, "s", "double")
+    lowered = F.lower(text)
+    h = _unit_amount(lowered, "h", "double")
+    m = _unit_amount(lowered, "m", "double")
+    s = _unit_amount(lowered, "s", "double")
     return F.coalesce(F.round(h * 60.0 + m + s / 60.0, 2), F.lit(0.0))
 
 
 def duration_seconds(text: Column) -> Column:
     """Whole seconds as h * 3600 + m * 60 + s (BIGINT); NULL gives 0."""
-    h = _unit_amount(text, "h", "bigint")
-    m = _unit_amount(text, "m", "bigint")
-    s = _unit_amount(text, "s", "bigint")
+    lowered = F.lower(text)
+    h = _unit_amount(lowered, "h", "bigint")
+    m = _unit_amount(lowered, "m", "bigint")
+    s = _unit_amount(lowered, "s", "bigint")
     total = F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), F.try_multiply(m, F.lit(60))), s)
     return F.coalesce(total, F.lit(0).cast("bigint"))
 
