@@ -55,19 +55,30 @@ def daily_usage_totals(fact_usage: DataFrame) -> DataFrame:
 
 def daily_timeline(fact_usage: DataFrame, fact_habits: DataFrame,
                    start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
-    """Gap-free daily rows per owner from its first to last in-calendar fact date."""
+    """Gap-free daily rows per owner from its first to last in-calendar fact date.
+
+    Both facts are reduced to (owner, date) and full-outer-joined (both sides arrive
+    partitioned on that key, so the join adds no shuffle).  Gaps are filled by a window per
+    owner over those day rows (at most the calendar's length per owner): each day row also
+    emits the empty days up to the owner's next day row.  Each fact is read once.
+    """
     usage = daily_usage_totals(fact_usage.where(_in_calendar(F.col("date"), start, end)))
     habits = fact_habits.where(_in_calendar(F.col("date"), start, end)).groupBy("owner_id", "date").agg(
         F.count(F.lit(1)).cast("bigint").alias("habit_entries")
     )
-    spans = usage.select("owner_id", "date").unionByName(habits.select("owner_id", "date")).groupBy(
-        "owner_id").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    days = spans.select("owner_id", F.explode(F.sequence("lo", "hi")).alias("date"))
-    out = days.join(usage, ["owner_id", "date"], "left").join(habits, ["owner_id", "date"], "left")
-    minutes = F.coalesce(F.col("usage_minutes"), F.lit(0.0))
-    return out.select(
-        "owner_id", "date", minutes.alias("usage_minutes"),
-        F.coalesce(F.col("habit_entries"), F.lit(0).cast("bigint")).alias("habit_entries"),
+    days = usage.join(habits, ["owner_id", "date"], "full_outer")
+    w = Window.partitionBy("owner_id").orderBy("date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.col("date"))
+    filled = days.withColumn("until", until).select(
+        "owner_id", "usage_minutes", "habit_entries", F.col("date").alias("logged"),
+        F.explode(F.sequence(F.col("date"), F.col("until"))).alias("date"),
+    )
+    on_logged_day = F.col("date") == F.col("logged")
+    minutes = F.when(on_logged_day, F.coalesce(F.col("usage_minutes"), F.lit(0.0))).otherwise(F.lit(0.0))
+    entries = F.when(on_logged_day, F.coalesce(F.col("habit_entries"), F.lit(0).cast("bigint"))).otherwise(
+        F.lit(0).cast("bigint"))
+    return filled.select(
+        "owner_id", "date", minutes.alias("usage_minutes"), entries.alias("habit_entries"),
         (minutes > 0).alias("has_usage"),
     )
 
