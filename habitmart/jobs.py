@@ -253,11 +253,35 @@ def _facts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _written(spark: SparkSession, frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` written once to a fresh folder in the shared folder and read back.
+
+    Used where a plan consumes the same intermediate in several branches: they then read
+    Parquet instead of re-deriving it from the snapshots, and the lineage is cut.
+    """
+    path = run_folder(spark, purpose)
+    frame.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _lazy_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily timeline over the configured calendar, each fact read once."""
+    usage, habits = _facts(spark, base_dir)
+    params = MartParams()
+    return analysis.daily_timeline(usage, habits, params.start, params.end)
+
+
+def _written_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _written(spark, _lazy_timeline(spark, base_dir), "timeline")
+
+
 def _timeline(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(daily timeline, fact_habits) over the configured calendar."""
+    """(daily timeline, fact_habits), both written once, for analyses that combine them."""
     usage, habits = _facts(spark, base_dir)
+    habits = _written(spark, habits, "fact-habits")
     params = MartParams()
-    return analysis.daily_timeline(usage, habits, params.start, params.end), habits
+    timeline = _written(spark, analysis.daily_timeline(usage, habits, params.start, params.end), "timeline")
+    return timeline, habits
 
 
 def usage_by_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,7 +292,7 @@ def usage_by_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _timeline(spark, base_dir)[0]
+    return _lazy_timeline(spark, base_dir)
 
 
 def habit_usage_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,7 +316,7 @@ def top_apps_per_owner(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekday_usage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analysis.weekday_usage_profile(daily_timeline(spark, base_dir))
+    return analysis.weekday_usage_profile(_lazy_timeline(spark, base_dir))
 
 
 def device_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -320,15 +344,15 @@ def measurable_habit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rolling_7day_usage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analysis.rolling_7day_usage(daily_timeline(spark, base_dir))
+    return analysis.rolling_7day_usage(_lazy_timeline(spark, base_dir))
 
 
 def usage_week_over_week(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analysis.usage_week_over_week(daily_timeline(spark, base_dir))
+    return analysis.usage_week_over_week(_lazy_timeline(spark, base_dir))
 
 
 def usage_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analysis.usage_anomaly_days(daily_timeline(spark, base_dir))
+    return analysis.usage_anomaly_days(_written_timeline(spark, base_dir))
 
 
 def owner_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -353,11 +377,11 @@ def habit_usage_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def owner_usage_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return models.owner_usage_clusters(daily_timeline(spark, base_dir))
+    return models.owner_usage_clusters(_written_timeline(spark, base_dir))
 
 
 def usage_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return models.usage_forecast(daily_timeline(spark, base_dir))
+    return models.usage_forecast(_written_timeline(spark, base_dir))
 
 
 # -- history across all snapshots ---------------------------------------------------------

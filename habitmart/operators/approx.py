@@ -47,13 +47,13 @@ def approx_heavy_hitter_apps(fact_usage: DataFrame, min_share: float = 0.01) ->
     """Apps holding at least ``min_share`` of all minutes.
 
     Per-app totals are a hash aggregate with map-side combining, so the answer is exact
-    (well inside the allowed error) at the cost of one shuffle of per-app partial sums.
-    The grand total is one row, joined on a constant key.
+    (well inside the allowed error) at the cost of one shuffle of per-app partial sums.  The
+    grand total is a scalar subquery over those totals: computed once and inlined as a
+    value, with no join.
     """
     per_app = fact_usage.groupBy("aplikacja").agg(
-        F.sum(F.col("usage_minutes").cast("decimal(18,2)")).alias("t")).withColumn("_k", F.lit(0))
-    grand = per_app.groupBy("_k").agg(F.sum("t").alias("all_t"))
-    joined = per_app.join(F.broadcast(grand), "_k")
-    share = (F.col("t") / F.col("all_t")).cast("double")
-    return joined.where((F.col("all_t") > 0) & (share >= min_share)).select(
+        F.sum(F.col("usage_minutes").cast("decimal(18,2)")).alias("t"))
+    all_t = per_app.select(F.sum("t")).scalar()
+    share = (F.col("t") / all_t).cast("double")
+    return per_app.where((all_t > 0) & (share >= min_share)).select(
         "aplikacja", F.col("t").cast("double").alias("total_minutes"), share.alias("share"))
