@@ -8,10 +8,11 @@ is handled in ``foreachBatch`` and writes a log under ``root``:
   chosen file so far (newest ``modification_time``, then greatest path);
 * ``rows/batch_id=N``: the fact rows of those winners.
 
-Both folders are written with ``overwrite`` at paths fixed by the batch id, so a batch
-replayed after a crash replaces its own partial output instead of adding to it, and
-Structured Streaming's checkpoint makes sure no batch is skipped.  A batch counts once its
-``winners`` folder is complete (written last, marked by ``_SUCCESS``).  Current facts are the
+Each call of the handler writes a new attempt folder under the batch id and never touches
+older ones; a batch counts once an attempt's ``winners`` folder is complete (written last,
+marked by ``_SUCCESS``), and readers take one complete attempt per batch, so a batch
+replayed after a crash is neither lost nor counted twice.  Structured Streaming's
+checkpoint makes sure no batch is skipped.  Current facts are the
 rows of each owner's latest winning batch: an upsert per owner with O(batch) writes, never a
 rewrite of the whole table.  A compaction job can fold old batches when the log grows.
 
@@ -22,6 +23,7 @@ late older file never changes anything.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,40 +58,57 @@ def listing_stream(spark: SparkSession, landing: str, schema: StructType, files_
 
 # -- the batch log ------------------------------------------------------------------------
 class BatchLog:
-    """Batch-numbered folders ``<root>/<part>/batch_id=N`` on the session's file system."""
+    """Batch-numbered output under ``<root>/<part>/batch_id=N/attempt=<id>``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every call of a batch handler is an *attempt* with its own folders, so nothing is ever
+    overwritten or deleted.  An attempt is complete once its ``commit_part`` folder (written
+    last) has ``_SUCCESS``.  A replayed batch computes the same output as its first attempt,
+    so readers may take any complete attempt; they take the greatest attempt id.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, commit_part: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.commit_part = commit_part
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def path(self, part: str, batch_id: int) -> str:
-        return f"{self.root}/{part}/batch_id={batch_id}"
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex
+
+    def path(self, part: str, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/{part}/batch_id={batch_id}/attempt={attempt}"
 
-    def write(self, part: str, frame: DataFrame, batch_id: int) -> None:
-        frame.write.mode("overwrite").parquet(self.path(part, batch_id))
+    def write(self, part: str, frame: DataFrame, batch_id: int, attempt: str) -> None:
+        frame.write.mode("errorifexists").parquet(self.path(part, batch_id, attempt))
 
-    def complete_batches(self, part: str) -> list[int]:
-        folder = self._Path(f"{self.root}/{part}")
-        if not self._fs.exists(folder):
+    def _children(self, folder: str, prefix: str) -> list[str]:
+        path = self._Path(folder)
+        if not self._fs.exists(path):
             return []
-        out = []
-        for status in self._fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith("batch_id=") and self._fs.exists(self._Path(status.getPath(), _SUCCESS)):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def read(self, part: str, schema: StructType, batches: list[int] | None = None) -> DataFrame:
-        """Rows of the given complete batches (all by default) with a ``batch_id`` column."""
-        ids = self.complete_batches(part) if batches is None else batches
-        with_id = StructType(schema.fields).add("batch_id", LongType())
-        if not ids:
-            return self.spark.createDataFrame([], with_id)
-        paths = [self.path(part, i) for i in ids]
-        return self.spark.read.schema(with_id).option("basePath", f"{self.root}/{part}").parquet(*paths)
+        return [s.getPath().getName()[len(prefix):] for s in self._fs.listStatus(path)
+                if s.getPath().getName().startswith(prefix)]
+
+    def complete_batches(self) -> dict[int, str]:
+        """batch id -> the complete attempt readers use."""
+        out = {}
+        base = f"{self.root}/{self.commit_part}"
+        for batch in self._children(base, "batch_id="):
+            done = [a for a in self._children(f"{base}/batch_id={batch}", "attempt=")
+                    if self._fs.exists(self._Path(f"{base}/batch_id={batch}/attempt={a}/{_SUCCESS}"))]
+            if done:
+                out[int(batch)] = max(done)
+        return out
+
+    def read(self, part: str, schema: StructType, batches: dict[int, str] | None = None) -> DataFrame:
+        """Rows of complete batches (all by default) with a ``batch_id`` column."""
+        chosen = self.complete_batches() if batches is None else batches
+        with_id = StructType(schema.fields).add("batch_id", LongType()).add("attempt", StringType())
+        if not chosen:
+            return self.spark.createDataFrame([], with_id).drop("attempt")
+        paths = [self.path(part, b, a) for b, a in sorted(chosen.items())]
+        return self.spark.read.schema(with_id).option("basePath", f"{self.root}/{part}").parquet(*paths).drop("attempt")
 
 
 WINNER_SCHEMA = (StructType().add("owner_id", LongType()).add("file_id", LongType())
@@ -102,14 +121,14 @@ class FactUpsert:
 
     def __init__(self, spark: SparkSession, root: str, discover: Callable[[DataFrame], DataFrame],
                  facts_of: Callable[[SnapshotTables], DataFrame], content: SnapshotTables, fact_schema: StructType):
-        self.log = BatchLog(spark, root)
+        self.log = BatchLog(spark, root, WINNERS)
         self.discover = discover
         self.facts_of = facts_of
         self.content = content
         self.fact_schema = fact_schema
 
     def _chosen_before(self, batch_id: int) -> DataFrame:
-        earlier = [b for b in self.log.complete_batches(WINNERS) if b < batch_id]
+        earlier = {b: a for b, a in self.log.complete_batches().items() if b < batch_id}
         log = self.log.read(WINNERS, WINNER_SCHEMA, earlier)
         return log.groupBy("owner_id").agg(F.max(newest_first_key()).alias("current"))
 
@@ -123,14 +142,16 @@ class FactUpsert:
                                F.col("k.path").alias("path"))
         winning_listing = batch.join(winners.select("file_id"), "file_id", "left_semi")
         rows = self.facts_of(self.content.restrict_files(winning_listing))
-        self.log.write(ROWS, rows, batch_id)
-        self.log.write(WINNERS, winners, batch_id)
+        attempt = self.log.new_attempt()
+        self.log.write(ROWS, rows, batch_id, attempt)
+        self.log.write(WINNERS, winners, batch_id, attempt)
 
     def current_facts(self) -> DataFrame:
         """Fact rows of each owner's latest winning batch."""
-        winners = self.log.read(WINNERS, WINNER_SCHEMA)
+        complete = self.log.complete_batches()
+        winners = self.log.read(WINNERS, WINNER_SCHEMA, complete)
         latest = winners.groupBy("owner_id").agg(F.max("batch_id").alias("batch_id"))
-        rows = self.log.read(ROWS, self.fact_schema, self.log.complete_batches(WINNERS))
+        rows = self.log.read(ROWS, self.fact_schema, complete)
         return rows.join(latest, ["owner_id", "batch_id"], "left_semi").select(*self.fact_schema.fieldNames())
 
 
@@ -163,7 +184,7 @@ class DailyTotals:
     """``foreachBatch`` handler keeping per-day totals of the newest export covering each day."""
 
     def __init__(self, spark: SparkSession, root: str, content: SnapshotTables):
-        self.log = BatchLog(spark, root)
+        self.log = BatchLog(spark, root, DAYS)
         self.content = content
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -181,7 +202,7 @@ class DailyTotals:
             "owner_id", "date", "k",
             F.coalesce(F.col("total"), F.lit(0).cast("decimal(28,2)")).alias("total"),
             F.coalesce(F.col("n_rows"), F.lit(0).cast("bigint")).alias("n_rows"))
-        self.log.write(DAYS, days, batch_id)
+        self.log.write(DAYS, days, batch_id, self.log.new_attempt())
 
     def current_totals(self) -> DataFrame:
         """(owner_id, date, total_minutes) of days whose deciding export has usage rows."""
