@@ -307,6 +307,10 @@ def habit_effect_on_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.habit_effect_on_usage(*_timeline(spark, base_dir))
 
 
+def habit_usage_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.habit_usage_by_weekday(*_timeline(spark, base_dir))
+
+
 def daily_usage_per_owner(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.daily_usage_per_owner(_facts(spark, base_dir)[0])
 

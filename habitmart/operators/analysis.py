@@ -146,18 +146,31 @@ def lagged_habit_usage_correlation(timeline: DataFrame, fact_habits: DataFrame)
     return _pearson(pairs, fact_habits, "n_pairs")
 
 
-def habit_effect_on_usage(timeline: DataFrame, fact_habits: DataFrame) -> DataFrame:
-    """Mean minutes on usage days a habit was done versus not done."""
-    d = usage_days(timeline)
-    totals = d.groupBy("owner_id").agg(
+def _done_versus_not(d: DataFrame, fact_habits: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Mean minutes on days a habit was done versus not done, per owner, habit and ``keys``.
+
+    ``d`` holds (owner_id, date, y, *keys).  Only the done days are joined to the usage
+    days; the not-done side comes from the owner's totals minus the done sums, so no habit
+    is ever expanded over every day.
+    """
+    totals = d.groupBy("owner_id", *keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.sum(F.col("y").cast("decimal(18,2)")).alias("sy"))
     done = fact_habits.where((F.col("result_value") > 0) & F.col("date").isNotNull()).select(
         "owner_id", "habit_name", "date").distinct()
-    done_stats = done.join(d, ["owner_id", "date"], "inner").groupBy("owner_id", "habit_name").agg(
+    done_stats = done.join(d, ["owner_id", "date"], "inner").groupBy("owner_id", "habit_name", *keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_done"),
         F.sum(F.col("y").cast("decimal(18,2)")).alias("s_done"),
     )
-    s = _null_safe_join(_habit_names(fact_habits).join(totals, "owner_id", "left"), done_stats, "left")
+    base = _habit_names(fact_habits).join(totals, "owner_id", how)
+    if keys:
+        r = done_stats.select(*[F.col(c).alias("_" + c) for c in ("owner_id", "habit_name", *keys)],
+                              "n_done", "s_done")
+        cond = (base["owner_id"] == r["_owner_id"]) & base["habit_name"].eqNullSafe(r["_habit_name"])
+        for k in keys:
+            cond = cond & (base[k] == r["_" + k])
+        s = base.join(r, cond, "left").drop(*["_" + c for c in ("owner_id", "habit_name", *keys)])
+    else:
+        s = _null_safe_join(base, done_stats, "left")
     zero = F.lit(0).cast("bigint")
     n_done = F.coalesce(F.col("n_done"), zero)
     n_not = F.coalesce(F.col("n"), zero) - n_done
@@ -165,11 +178,33 @@ def habit_effect_on_usage(timeline: DataFrame, fact_habits: DataFrame) -> DataFr
     mean_done = F.when(n_done > 0, (s_done / n_done).cast("double"))
     mean_not = F.when(n_not > 0, ((F.col("sy") - s_done) / n_not).cast("double"))
     return s.select(
-        "owner_id", "habit_name", n_done.alias("n_done"), n_not.alias("n_not"),
+        "owner_id", "habit_name", *keys, n_done.alias("n_done"), n_not.alias("n_not"),
         mean_done.alias("mean_done"), mean_not.alias("mean_not"), (mean_done - mean_not).alias("diff"),
     )
 
 
+def habit_effect_on_usage(timeline: DataFrame, fact_habits: DataFrame) -> DataFrame:
+    """Mean minutes on usage days a habit was done versus not done."""
+    return _done_versus_not(usage_days(timeline), fact_habits, [], "left")
+
+
+def habit_usage_by_weekday(timeline: DataFrame, fact_habits: DataFrame) -> DataFrame:
+    """Per owner, habit and weekday: mean minutes on done versus not-done usage days.
+
+    Shows whether a habit's link to screen time depends on the day of the week (a workout
+    may shorten a Sunday but not a Monday).  One row per habit and per weekday on which the
+    owner has usage days; weekdays run 0 = Sunday to 6 = Saturday, as in the calendar.
+    """
+    d = usage_days(timeline).withColumn("dzien_tygodnia_num", weekday_number(F.col("date")))
+    out = _done_versus_not(d, fact_habits, ["dzien_tygodnia_num"], "inner")
+    return out.select(
+        "owner_id", "habit_name", "dzien_tygodnia_num",
+        F.element_at(F.array(*[F.lit(n) for n in POLISH_WEEKDAYS]),
+                     (F.col("dzien_tygodnia_num") + 1).cast("int")).alias("dzien_tygodnia"),
+        "n_done", "n_not", "mean_done", "mean_not", "diff",
+    )
+
+
 def daily_usage_per_owner(fact_usage: DataFrame) -> DataFrame:
     return fact_usage.where(F.col("date").isNotNull()).groupBy("owner_id", "date").agg(
         exact_minutes_sum(F.col("usage_minutes")).alias("total_minutes"),

@@ -103,6 +103,27 @@ agg AS (
 SELECT owner_id, habit_name, n_done, n_not, mean_done, mean_not, mean_done - mean_not AS diff FROM agg
 """
 
+HABIT_USAGE_BY_WEEKDAY_SQL = f"""
+WITH {TIMELINE_CTE},
+grid AS (
+    SELECT n.owner_id, n.habit_name, d.date, d.y, dayofweek(d.date) AS wd, dd.date IS NOT NULL AS is_done
+    FROM habit_names n
+    JOIN usage_days d ON d.owner_id = n.owner_id
+    LEFT JOIN done_days dd ON dd.owner_id = n.owner_id AND dd.habit_name IS NOT DISTINCT FROM n.habit_name
+                          AND dd.date = d.date
+),
+agg AS (
+    SELECT owner_id, habit_name, wd,
+           count(date) FILTER (WHERE is_done) AS n_done, count(date) FILTER (WHERE NOT is_done) AS n_not,
+           avg(y) FILTER (WHERE is_done) AS mean_done, avg(y) FILTER (WHERE NOT is_done) AS mean_not
+    FROM grid GROUP BY owner_id, habit_name, wd
+)
+SELECT owner_id, habit_name, wd AS dzien_tygodnia_num,
+       ['Niedziela', 'Poniedziałek', 'Wtorek', 'Środa', 'Czwartek', 'Piątek', 'Sobota'][wd + 1] AS dzien_tygodnia,
+       n_done, n_not, mean_done, mean_not, mean_done - mean_not AS diff
+FROM agg
+"""
+
 DAILY_USAGE_PER_OWNER_SQL = f"""
 WITH {MART_CTE}
 SELECT owner_id, date, {_exact_sum('usage_minutes')} AS total_minutes,

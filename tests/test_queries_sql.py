@@ -58,6 +58,7 @@ CASES = {
     "habit_usage_correlation": analysis_sql.HABIT_USAGE_CORRELATION_SQL,
     "lagged_habit_usage_correlation": analysis_sql.LAGGED_HABIT_USAGE_CORRELATION_SQL,
     "habit_effect_on_usage": analysis_sql.HABIT_EFFECT_ON_USAGE_SQL,
+    "habit_usage_by_weekday": analysis_sql.HABIT_USAGE_BY_WEEKDAY_SQL,
     "daily_usage_per_owner": analysis_sql.DAILY_USAGE_PER_OWNER_SQL,
     "top_apps_per_owner": analysis_sql.TOP_APPS_PER_OWNER_SQL,
     "weekday_usage_profile": analysis_sql.WEEKDAY_USAGE_PROFILE_SQL,
