@@ -291,6 +291,13 @@ def usage_by_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.usage_by_calendar(usage, calendar, (params.end - params.start).days)
 
 
+def owner_month_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    usage, habits = _facts(spark, base_dir)
+    params = MartParams()
+    calendar = calendar_plan.dim_calendar(spark, params.start, params.end)
+    return analysis.owner_month_overview(usage, habits, calendar, (params.end - params.start).days)
+
+
 def daily_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lazy_timeline(spark, base_dir)
 

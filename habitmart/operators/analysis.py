@@ -46,6 +46,43 @@ def usage_by_calendar(fact_usage: DataFrame, calendar: DataFrame, n_calendar_day
     )
 
 
+def owner_month_overview(fact_usage: DataFrame, fact_habits: DataFrame, calendar: DataFrame,
+                         n_calendar_days: int) -> DataFrame:
+    """Per owner and calendar month: screen time, apps used, done habit-days and the top app.
+
+    Usage is first summed per (owner, month, app) with map-side partial aggregation, so the
+    month rows see one value per app however many days and devices fed it.  The top app is
+    the smallest (-minutes, app) pair, an ordinary aggregate rather than a ranking window;
+    ties go to the app name in byte order and unnamed apps never win.  Done habit-days count
+    distinct (habit, day) pairs with a positive result.  Only days inside the calendar count.
+    """
+    cal = calendar.select("date", "rok", "miesiac")
+    if n_calendar_days <= MAX_BROADCAST_CALENDAR_DAYS:
+        cal = F.broadcast(cal)
+    month = ["owner_id", "rok", "miesiac"]
+    app = F.col("aplikacja")
+    per_app = fact_usage.join(cal, "date", "inner").groupBy(*month, "aplikacja").agg(
+        F.sum(F.col("usage_minutes").cast("decimal(18,2)")).alias("t"))
+    usage = per_app.groupBy(*month).agg(
+        F.sum("t").cast("double").alias("total_minutes"),
+        F.count(app).cast("bigint").alias("n_apps"),
+        F.min(F.when(app.isNotNull(), F.struct((-F.col("t")).alias("neg_t"), app.alias("app")))).alias("top"),
+    )
+    done = fact_habits.where((F.col("result_value") > 0) & F.col("date").isNotNull()).select(
+        "owner_id", "habit_name", "date").distinct()
+    habits = done.join(cal, "date", "inner").groupBy(*month).agg(
+        F.count(F.lit(1)).cast("bigint").alias("done_habit_days"))
+    out = usage.join(habits, month, "full_outer")
+    return out.select(
+        *month,
+        F.coalesce(F.col("total_minutes"), F.lit(0.0)).alias("total_minutes"),
+        F.coalesce(F.col("n_apps"), F.lit(0).cast("bigint")).alias("n_apps"),
+        F.coalesce(F.col("done_habit_days"), F.lit(0).cast("bigint")).alias("done_habit_days"),
+        F.col("top.app").alias("top_app"),
+        (-F.col("top.neg_t")).cast("double").alias("top_app_minutes"),
+    )
+
+
 def daily_usage_totals(fact_usage: DataFrame) -> DataFrame:
     """(owner_id, date) -> exact minutes, for non-NULL dates."""
     return fact_usage.where(F.col("date").isNotNull()).groupBy("owner_id", "date").agg(

@@ -56,6 +56,39 @@ FROM fact_usage f JOIN calendar c ON f.date = c.date
 GROUP BY f.owner_id, c.rok, c.miesiac, f.aplikacja
 """
 
+OWNER_MONTH_OVERVIEW_SQL = f"""
+WITH {MART_CTE},
+per_app AS (
+    SELECT f.owner_id, c.rok, c.miesiac, f.aplikacja, sum(CAST(f.usage_minutes AS DECIMAL(18,2))) AS t
+    FROM fact_usage f JOIN calendar c ON f.date = c.date
+    GROUP BY f.owner_id, c.rok, c.miesiac, f.aplikacja
+),
+u AS (
+    SELECT owner_id, rok, miesiac, CAST(sum(t) AS DOUBLE) AS total_minutes, count(aplikacja) AS n_apps
+    FROM per_app GROUP BY owner_id, rok, miesiac
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY owner_id, rok, miesiac ORDER BY t DESC, aplikacja ASC) AS rn
+    FROM per_app WHERE aplikacja IS NOT NULL
+),
+h AS (
+    SELECT d.owner_id, c.rok, c.miesiac, count(*) AS done_habit_days
+    FROM (SELECT DISTINCT owner_id, habit_name, date FROM fact_habits
+          WHERE result_value > 0 AND date IS NOT NULL) d
+    JOIN calendar c ON d.date = c.date
+    GROUP BY d.owner_id, c.rok, c.miesiac
+),
+m AS (
+    SELECT coalesce(u.owner_id, h.owner_id) AS owner_id, coalesce(u.rok, h.rok) AS rok,
+           coalesce(u.miesiac, h.miesiac) AS miesiac,
+           coalesce(u.total_minutes, 0.0) AS total_minutes, coalesce(u.n_apps, 0) AS n_apps,
+           coalesce(h.done_habit_days, 0) AS done_habit_days
+    FROM u FULL OUTER JOIN h ON u.owner_id = h.owner_id AND u.rok = h.rok AND u.miesiac = h.miesiac
+)
+SELECT m.*, r.aplikacja AS top_app, CAST(r.t AS DOUBLE) AS top_app_minutes
+FROM m LEFT JOIN ranked r ON r.owner_id = m.owner_id AND r.rok = m.rok AND r.miesiac = m.miesiac AND r.rn = 1
+"""
+
 DAILY_TIMELINE_SQL = f"WITH {TIMELINE_CTE}\nSELECT * FROM timeline"
 
 

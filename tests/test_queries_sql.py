@@ -54,6 +54,7 @@ CASES = {
     "snapshot_time_anomalies": quality_sql.SNAPSHOT_TIME_ANOMALIES_SQL,
     "out_of_calendar_facts": quality_sql.OUT_OF_CALENDAR_FACTS_SQL,
     "usage_by_calendar": analysis_sql.USAGE_BY_CALENDAR_SQL,
+    "owner_month_overview": analysis_sql.OWNER_MONTH_OVERVIEW_SQL,
     "daily_timeline": analysis_sql.DAILY_TIMELINE_SQL,
     "habit_usage_correlation": analysis_sql.HABIT_USAGE_CORRELATION_SQL,
     "lagged_habit_usage_correlation": analysis_sql.LAGGED_HABIT_USAGE_CORRELATION_SQL,
