@@ -14,7 +14,13 @@ marked by ``_SUCCESS``), and readers take one complete attempt per batch, so a b
 replayed after a crash is neither lost nor counted twice.  Structured Streaming's
 checkpoint makes sure no batch is skipped.  Current facts are the
 rows of each owner's latest winning batch: an upsert per owner with O(batch) writes, never a
-rewrite of the whole table.  A compaction job can fold old batches when the log grows.
+rewrite of the whole table.
+
+``FactUpsert.compact`` folds every complete batch into one published table (the current
+facts plus each owner's current winner) under ``compacted/upto=N/attempt=<id>``.  Readers
+then start from the newest complete compaction and read only the batches after it, so the
+cost of a read stops growing with the length of the log.  Batches are kept, so a batch
+replayed after a compaction is decided from a compaction that folds only earlier batches.
 
 The daily totals job logs, per arriving export and covered day, the day's total and the
 export's order key; the total of a day is the one of the newest export covering it, so a
@@ -47,6 +53,8 @@ from habitmart.sources.snapshots import (
 WINNERS = "winners"
 ROWS = "rows"
 DAYS = "days"
+COMPACTED = "compacted"
+FACTS = "facts"
 _SUCCESS = "_SUCCESS"
 
 
@@ -90,21 +98,30 @@ class BatchLog:
         return [s.getPath().getName()[len(prefix):] for s in self._fs.listStatus(path)
                 if s.getPath().getName().startswith(prefix)]
 
-    def complete_batches(self) -> dict[int, str]:
-        """batch id -> the complete attempt readers use."""
+    def _complete(self, base: str, prefix: str, marker: str) -> dict[int, str]:
         out = {}
-        base = f"{self.root}/{self.commit_part}"
-        for batch in self._children(base, "batch_id="):
-            done = [a for a in self._children(f"{base}/batch_id={batch}", "attempt=")
-                    if self._fs.exists(self._Path(f"{base}/batch_id={batch}/attempt={a}/{_SUCCESS}"))]
+        for key in self._children(base, prefix):
+            done = [a for a in self._children(f"{base}/{prefix}{key}", "attempt=")
+                    if self._fs.exists(self._Path(f"{base}/{prefix}{key}/attempt={a}/{marker}"))]
             if done:
-                out[int(batch)] = max(done)
+                out[int(key)] = max(done)
         return out
 
+    def complete_batches(self) -> dict[int, str]:
+        """batch id -> the complete attempt readers use."""
+        return self._complete(f"{self.root}/{self.commit_part}", "batch_id=", _SUCCESS)
+
+    def compaction_path(self, upto: int, attempt: str) -> str:
+        return f"{self.root}/{COMPACTED}/upto={upto}/attempt={attempt}"
+
+    def complete_compactions(self) -> dict[int, str]:
+        """Last folded batch id -> the complete attempt of that compaction."""
+        return self._complete(f"{self.root}/{COMPACTED}", "upto=", f"{self.commit_part}/{_SUCCESS}")
+
     def read(self, part: str, schema: StructType, batches: dict[int, str] | None = None) -> DataFrame:
         """Rows of complete batches (all by default) with a ``batch_id`` column."""
         chosen = self.complete_batches() if batches is None else batches
-        with_id = StructType(schema.fields).add("batch_id", LongType()).add("attempt", StringType())
+        with_id = StructType(list(schema.fields)).add("batch_id", LongType()).add("attempt", StringType())
         if not chosen:
             return self.spark.createDataFrame([], with_id).drop("attempt")
         paths = [self.path(part, b, a) for b, a in sorted(chosen.items())]
@@ -127,10 +144,39 @@ class FactUpsert:
         self.content = content
         self.fact_schema = fact_schema
 
+    def _state(self, before: int | None = None) -> tuple[str | None, dict[int, str]]:
+        """Newest compaction folding only batches below ``before`` (any if None), and the
+        complete batches after it (below ``before``)."""
+        batches = {b: a for b, a in self.log.complete_batches().items() if before is None or b < before}
+        comps = {u: a for u, a in self.log.complete_compactions().items() if before is None or u < before}
+        if not comps:
+            return None, batches
+        upto = max(comps)
+        return self.log.compaction_path(upto, comps[upto]), {b: a for b, a in batches.items() if b > upto}
+
+    def _winners(self, base: str | None, newer: dict[int, str]) -> DataFrame:
+        """Each owner's current winner: the newest of the compacted and the newer winners."""
+        log = self.log.read(WINNERS, WINNER_SCHEMA, newer).drop("batch_id")
+        if base is not None:
+            log = log.unionByName(self.log.spark.read.schema(WINNER_SCHEMA).parquet(f"{base}/{WINNERS}"))
+        return log.groupBy("owner_id").agg(F.max(newest_first_key()).alias("k")).select(
+            "owner_id", "k.file_id", "k.modification_time", "k.path")
+
+    def _facts(self, base: str | None, newer: dict[int, str]) -> DataFrame:
+        names = self.fact_schema.fieldNames()
+        winners = self.log.read(WINNERS, WINNER_SCHEMA, newer)
+        latest = winners.groupBy("owner_id").agg(F.max("batch_id").alias("batch_id"))
+        rows = self.log.read(ROWS, self.fact_schema, newer)
+        fresh = rows.join(latest, ["owner_id", "batch_id"], "left_semi").select(*names)
+        if base is None:
+            return fresh
+        kept = self.log.spark.read.schema(self.fact_schema).parquet(f"{base}/{FACTS}").join(
+            latest.select("owner_id"), "owner_id", "left_anti")
+        return kept.select(*names).unionByName(fresh)
+
     def _chosen_before(self, batch_id: int) -> DataFrame:
-        earlier = {b: a for b, a in self.log.complete_batches().items() if b < batch_id}
-        log = self.log.read(WINNERS, WINNER_SCHEMA, earlier)
-        return log.groupBy("owner_id").agg(F.max(newest_first_key()).alias("current"))
+        winners = self._winners(*self._state(batch_id))
+        return winners.select("owner_id", newest_first_key().alias("current"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = self.discover(batch)
@@ -147,12 +193,29 @@ class FactUpsert:
         self.log.write(WINNERS, winners, batch_id, attempt)
 
     def current_facts(self) -> DataFrame:
-        """Fact rows of each owner's latest winning batch."""
-        complete = self.log.complete_batches()
-        winners = self.log.read(WINNERS, WINNER_SCHEMA, complete)
-        latest = winners.groupBy("owner_id").agg(F.max("batch_id").alias("batch_id"))
-        rows = self.log.read(ROWS, self.fact_schema, complete)
-        return rows.join(latest, ["owner_id", "batch_id"], "left_semi").select(*self.fact_schema.fieldNames())
+        """Fact rows of each owner's latest winning batch (through the newest compaction)."""
+        return self._facts(*self._state())
+
+    def compact(self) -> str | None:
+        """Fold every complete batch into one facts table and one winners table.
+
+        Returns the compaction's folder (None while the log is empty).  The facts are written
+        first and the winners last; the winners' ``_SUCCESS`` makes the compaction visible.
+        """
+        base, newer = self._state()
+        if not newer:
+            return base
+        path = self.log.compaction_path(max(newer), self.log.new_attempt())
+        self._facts(base, newer).write.mode("errorifexists").parquet(f"{path}/{FACTS}")
+        self._winners(base, newer).write.mode("errorifexists").parquet(f"{path}/{WINNERS}")
+        return path
+
+    def compacted_facts(self) -> DataFrame:
+        """The published table of the newest compaction (empty before the first one)."""
+        base, _ = self._state()
+        if base is None:
+            return self.log.spark.createDataFrame([], self.fact_schema)
+        return self.log.spark.read.schema(self.fact_schema).parquet(f"{base}/{FACTS}")
 
 
 def usage_upsert(spark: SparkSession, root: str, content: SnapshotTables) -> FactUpsert:
