@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,6 +189,11 @@ def _join_groups(n: int, percent: int):
     return run
 
 
+def _row_name(key: str, text_hash: Column) -> Column:
+    """``_row``: one value that is never null for a key, null or not, and its text."""
+    return F.concat_ws(":", F.col(key).cast("string"), text_hash.cast("string")).alias("_row")
+
+
 def near_duplicates(frame: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """For each row: ``key``, ``text_hash``, ``n_shingles``, ``component_id`` and ``first_hash``.
 
@@ -235,11 +240,11 @@ def near_duplicates(frame: DataFrame, key: str = "doc_id", text: str = "text", n
     dealt = (
         members.join(blocks, "component")
         .select("component", "key", "hash", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("component", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "node", F.col("key").alias("_key"), F.col("hash").alias("_hash"))
+        .select(_row_name("key", F.col("hash")), "component", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "node")
     )
-    # Equal rows are one here; both steps deal out by the same columns, so texts move once.
-    each = texts.groupBy("key", "hash").agg(F.first("text").alias("text"))
-    groups = each.join(dealt, F.col("key").eqNullSafe(F.col("_key")) & (F.col("hash") == F.col("_hash"))).select("component", "p", "q", "node", "text")
+    # Equal rows are one here.  Both steps deal out by one column, which is never null, so texts move once.
+    each = texts.groupBy(_row_name("key", F.col("hash"))).agg(F.first("text").alias("text"))
+    groups = each.join(dealt, "_row").select("component", "p", "q", "node", "text")
     links = groups.repartition("component", "p", "q").sortWithinPartitions("component", "p", "q").mapInArrow(_join_groups(n, percent), "a long, b long")
     linked = connected_components(links)
 
@@ -256,8 +261,8 @@ def keep_first(frame: DataFrame, key: str = "doc_id", text: str = "text", n: int
     """``frame`` with one row of each component of near-duplicates; rows without words all stay."""
     found = near_duplicates(frame, key, text, n, percent)
     first = found.where((F.col("n_shingles") > 0) & F.col(key).eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("first_hash")))
-    chosen = first.select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash")).distinct()
+    chosen = first.select(_row_name(key, F.col("text_hash"))).distinct()
     has_words = F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    hashed = frame.withColumn("_text_hash", F.xxhash64(F.col(text)))
-    kept = hashed.where(has_words).join(chosen, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-    return kept.dropDuplicates([key, "_text_hash"]).unionByName(hashed.where(~has_words)).drop("_text_hash")
+    rows = frame.where(has_words).select("*", _row_name(key, F.xxhash64(F.col(text))))
+    kept = rows.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return kept.unionByName(frame.where(~has_words))
