@@ -1,10 +1,11 @@
 """Toxicity scores from subword bags and a linear softmax.
 
-A word is the bag of its character n-grams, with marks for its start and end, and a text is
-the mean of its distinct words, so repeating a word doesn't change a text's score.  Every
-n-gram has a vector; the vectors' mean goes through a linear softmax, and both are trained
-together.  A misspelt or new form of an insult shares most of
-its n-grams with known ones, so it scores like them.
+A word is the bag of its character n-grams, with marks for its start and end.  Every n-gram
+has a vector; the mean of a phrase's vectors goes through a linear softmax, and both are
+trained together.  A text's distinct words, in the order they first appear, make its phrases,
+and the most toxic phrase gives the text's score, so an insult counts as much in a long text
+as in a short one.  A misspelt or new form of an insult shares most of its n-grams with known
+ones, so it scores like them.
 
 Defined results: letter case doesn't matter; a null text, like one without letters, gets the
 share of toxic rows in the sample as its score; every row is scored alone, so
@@ -28,8 +29,10 @@ from habitmart.llm.tables import texts_of, with_arrow_columns
 #: Lengths of the character n-grams, and into how many buckets they are hashed.
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
-#: Words without any vector that every text's mean includes, so that few words don't decide alone.
-BLANK_WORDS = 10
+#: Distinct words in a phrase, and words without any vector that each phrase's mean includes.
+PHRASE_WORDS, BLANK_WORDS = 4, 4
+#: N-grams in a smaller share of the sampled texts have no vector: they would only identify texts.
+LEAST_TEXTS = 0.004
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -42,16 +45,15 @@ class ToxicityModel:
     empty: float
 
 
-def subword_buckets(text: str) -> tuple[np.ndarray, int]:
-    """Buckets of all n-grams inside the text's distinct words, and by how many words to divide."""
+def subword_buckets(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All n-grams inside the text's distinct words: buckets and phrases; and by what to divide each phrase."""
     words = dict.fromkeys(NO_LETTERS.sub(" ", text.lower()).split())
     if not words:
-        return np.empty(0, np.int32), 0
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     plain = f" {' '.join(words)} "
     c = np.frombuffer(plain.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    space = c == 32
-    spaces = np.concatenate([[0], np.cumsum(space)])
-    found = []
+    spaces = np.concatenate([[0], np.cumsum(c == 32)])
+    found, phrases = [], []
     mixed = np.zeros(len(c), np.uint64)
     for n in range(1, max(NGRAMS) + 1):
         if len(c) < n:
@@ -59,28 +61,47 @@ def subword_buckets(text: str) -> tuple[np.ndarray, int]:
         mixed = mixed[: len(c) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + c[n - 1:] + np.uint64(n)
         if n in NGRAMS:
             # A space may be the first or the last character only: it marks a word's edge.
-            inside = spaces[n - 1: len(c)] - spaces[1: len(c) - n + 2]
-            found.append(mixed[inside == 0])
-    hashed = np.concatenate(found) if found else np.empty(0, np.uint64)
+            word = spaces[1: len(c) - n + 2]
+            inside = spaces[n - 1: len(c)] == word
+            found.append(mixed[inside])
+            phrases.append((word[inside] - 1) // PHRASE_WORDS)
+    hashed = np.concatenate(found)
     hashed = (hashed ^ (hashed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (hashed >> np.uint64(64 - 17)).astype(np.int32), len(words) + BLANK_WORDS
+    lengths = np.full(-(-len(words) // PHRASE_WORDS), PHRASE_WORDS + BLANK_WORDS)
+    lengths[-1] -= -len(words) % PHRASE_WORDS
+    return (hashed >> np.uint64(64 - 17)).astype(np.int64), np.concatenate(phrases), lengths
+
+
+def _phrases(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """The text's n-grams phrase by phrase: buckets, their shares of the mean, and where phrases start."""
+    found, phrases, lengths = subword_buckets(text)
+    if not len(lengths):
+        return None
+    both, counts = np.unique(phrases * BUCKETS + found, return_counts=True)
+    phrase = both // BUCKETS
+    starts = np.flatnonzero(np.diff(phrase, prepend=-1))  # a phrase of single letters may have none
+    return both % BUCKETS, (counts / lengths[phrase]).astype(np.float32), np.append(starts, len(both))
 
 
 def train(texts: list[str], toxic: list[int], dimensions: int = 4, steps: int = 550, batch: int = 64, rate: float = 0.02, seed: int = 7) -> ToxicityModel:
-    """Fits vectors and softmax together, by Adam on at least ``steps`` mini-batches."""
+    """Fits vectors and softmax together, by Adam on at least ``steps`` mini-batches.
+
+    Each text takes part with the phrase that is its most toxic one at that moment.
+    """
     rows, labels = [], []
     for text, label in zip(texts, toxic):
-        found, words = subword_buckets(text)
-        if words:
-            buckets, counts = np.unique(found, return_counts=True)
-            rows.append((buckets, (counts / words).astype(np.float32)))
+        phrases = _phrases(text)
+        if phrases and len(phrases[0]):
+            rows.append(phrases)
             labels.append(label)
     share = float(np.clip(np.mean(toxic), 0.0, 1.0)) if len(toxic) else 0.0
     if len({*labels}) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log((share + 1e-3) / (1 - share + 1e-3))), share)
     y = np.array(labels)
+    known = np.bincount(np.concatenate([np.unique(b) for b, _, _ in rows]), minlength=BUCKETS) >= LEAST_TEXTS * len(rows)
+    rows = [(b, s * known[b], starts) for b, s, starts in rows]
     random = np.random.default_rng(seed)
-    vectors = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
+    vectors = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32) * known[:, None]
     softmax = random.normal(0, 0.5, (dimensions, 2)).astype(np.float32)
     bias = np.log(np.array([1 - y.mean(), y.mean()], np.float32))
     first = [np.zeros_like(x) for x in (vectors, softmax, bias)]
@@ -91,16 +112,20 @@ def train(texts: list[str], toxic: list[int], dimensions: int = 4, steps: int =
         order = random.permutation(len(rows))
         for at in range(0, len(order), batch):
             chosen = order[at: at + batch]
-            buckets = np.concatenate([rows[i][0] for i in chosen])
-            shares = np.concatenate([rows[i][1] for i in chosen])
-            starts = np.cumsum([0, *(len(rows[i][0]) for i in chosen[:-1])])
-            means = np.add.reduceat(vectors[buckets] * shares[:, None], starts)
+            toward = softmax[:, 1] - softmax[:, 0]
+            picked = []
+            for buckets, shares, starts in (rows[i] for i in chosen):
+                most = int(np.argmax(np.add.reduceat((vectors[buckets] @ toward) * shares, starts[:-1])))
+                picked.append((buckets[starts[most]: starts[most + 1]], shares[starts[most]: starts[most + 1]]))
+            buckets, shares = (np.concatenate(x) for x in zip(*picked))
+            lengths = [len(b) for b, _ in picked]
+            means = np.add.reduceat(vectors[buckets] * shares[:, None], np.cumsum([0, *lengths[:-1]]))
             logits = means @ softmax + bias
             chance = np.exp(logits - logits.max(axis=1, keepdims=True))
             chance /= chance.sum(axis=1, keepdims=True)
             chance[np.arange(len(chosen)), y[chosen]] -= 1
             error = chance / len(chosen)
-            back = np.repeat(error @ softmax.T, np.diff([*starts, len(buckets)]), axis=0) * shares[:, None]
+            back = np.repeat(error @ softmax.T, lengths, axis=0) * shares[:, None]
             touched, place = np.unique(buckets, return_inverse=True)
             slopes = np.stack([np.bincount(place, back[:, d], len(touched)) for d in range(dimensions)], axis=1)
             step += 1
@@ -114,10 +139,11 @@ def train(texts: list[str], toxic: list[int], dimensions: int = 4, steps: int =
 
 
 def score_text(model: ToxicityModel, text: str) -> float:
-    found, words = subword_buckets(text)
-    if not words:
+    found, phrases, lengths = subword_buckets(text)
+    if not len(lengths):
         return model.empty
-    return float(1 / (1 + np.exp(-np.clip(model.weights[found].sum(dtype=np.float64) / words + model.bias, -30, 30))))
+    most = (np.bincount(phrases, model.weights[found], len(lengths)) / lengths).max()
+    return float(1 / (1 + np.exp(-np.clip(most + model.bias, -30, 30))))
 
 
 def fit(documents: DataFrame, labels: DataFrame, toxic_rows: int = 2000, clean_rows: int = 3000, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
