@@ -17,7 +17,7 @@ language first by name.  If no row declares a language, every result is null.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,25 +44,25 @@ def trigram_buckets(text: str) -> np.ndarray:
     return (mixed >> np.uint64(48)).astype(np.int64)
 
 
+def _count_trigrams(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        for text in batch.column("text"):
+            counts += np.bincount(trigram_buckets(text.as_py()), minlength=BUCKETS)
+    yield pa.RecordBatch.from_pydict({"language": [key[0].as_py()], "counts": [counts]})
+
+
 def fit_text_model(frame: DataFrame, text: str, declared: str, rows: int = 4000) -> tuple[list[str], np.ndarray]:
     """Languages by name and the log probability of each trigram bucket in each.
 
-    Fitted on ``rows`` rows with a declared language, chosen by a hash of the text; their
-    trigrams are counted on the executors.
+    Fitted on ``rows`` different texts with a declared language, those with the smallest
+    hashes; their trigrams are counted on the executors.
     """
-    sample = (
-        frame.where(F.col(declared).isNotNull() & F.col(text).isNotNull())
-        .select(F.lower(F.col(declared)).alias("language"), F.col(text).alias("text"))
-        .orderBy(F.xxhash64("text"), "language").limit(rows)
-    )
-
-    def count(key: tuple, table: pa.Table) -> pa.Table:
-        counts = np.zeros(BUCKETS, np.int64)
-        for text in texts_of(table.column("text")):
-            counts += np.bincount(trigram_buckets(text), minlength=BUCKETS)
-        return pa.table({"language": [key[0].as_py()], "counts": [counts]})
-
-    found = sample.groupBy("language").applyInArrow(count, "language string, counts array<bigint>").toPandas()
+    labelled = frame.where(F.col(declared).isNotNull() & F.col(text).isNotNull()).select(
+        F.lower(F.col(declared)).alias("language"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    highest = labelled.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    sample = labelled.where(F.col("hash") <= F.lit(highest)).groupBy("language", "hash").agg(F.first("text").alias("text"))
+    found = sample.groupBy("language").applyInArrow(_count_trigrams, "language string, counts array<bigint>").toPandas()
     found = found.sort_values("language")
     smoothed = np.stack([np.asarray(x, np.float64) for x in found["counts"]]) + 0.5 if len(found) else np.zeros((0, BUCKETS))
     return list(found["language"]), np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)

@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from habitmart.plans.workspace import run_folder
 
+#: Bytes of an Arrow batch that are worked on at a time.
+PIECE_BYTES = 4 << 20
+
 
 def written(frame: DataFrame, purpose: str) -> DataFrame:
     """``frame``, written to the session's shared folder and read again.
@@ -29,7 +32,8 @@ def with_arrow_columns(
 ) -> DataFrame:
     """``frame`` with the columns that ``compute`` makes of each Arrow batch.
 
-    A column of ``frame`` whose name equals a new one's (letter case aside) is replaced.
+    A column of ``frame`` whose name equals a new one's (letter case aside) is replaced.  A
+    large batch is handed on in pieces, so long texts don't fill the worker's memory.
     """
     new = {f.name.lower() for f in fields}
     kept = [i for i, f in enumerate(frame.schema) if f.name.lower() not in new]
@@ -38,7 +42,9 @@ def with_arrow_columns(
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + compute(batch), names=names)
+            rows = max(1, len(batch) * PIECE_BYTES // max(PIECE_BYTES, batch.nbytes))
+            for piece in (batch.slice(at, rows) for at in range(0, len(batch), rows)):
+                yield pa.RecordBatch.from_arrays([piece.column(i) for i in kept] + compute(piece), names=names)
 
     return frame.mapInArrow(run, schema)
 

@@ -72,15 +72,13 @@ def subword_buckets(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (hashed >> np.uint64(64 - 17)).astype(np.int64), np.concatenate(phrases), lengths
 
 
-def _phrases(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """The text's n-grams phrase by phrase: buckets, their shares of the mean, and where phrases start."""
+def _phrases(text: str, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's known n-grams phrase by phrase: buckets, their shares of the mean, and where phrases start and end."""
     found, phrases, lengths = subword_buckets(text)
-    if not len(lengths):
-        return None
-    both, counts = np.unique(phrases * BUCKETS + found, return_counts=True)
+    both, counts = np.unique((phrases * BUCKETS + found)[known[found]], return_counts=True)
     phrase = both // BUCKETS
-    starts = np.flatnonzero(np.diff(phrase, prepend=-1))  # a phrase of single letters may have none
-    return both % BUCKETS, (counts / lengths[phrase]).astype(np.float32), np.append(starts, len(both))
+    starts = np.flatnonzero(np.diff(phrase, prepend=-1))  # a phrase without known n-grams has none
+    return (both % BUCKETS).astype(np.int32), (counts / lengths[phrase]).astype(np.float32), np.append(starts, len(both))
 
 
 def train(texts: list[str], toxic: list[int], dimensions: int = 4, steps: int = 550, batch: int = 64, rate: float = 0.02, seed: int = 7) -> ToxicityModel:
@@ -88,18 +86,20 @@ def train(texts: list[str], toxic: list[int], dimensions: int = 4, steps: int =
 
     Each text takes part with the phrase that is its most toxic one at that moment.
     """
+    counts = np.zeros(BUCKETS, np.int64)
+    for text in texts:
+        counts[np.unique(subword_buckets(text)[0])] += 1
+    known = counts >= LEAST_TEXTS * len(texts)
     rows, labels = [], []
     for text, label in zip(texts, toxic):
-        phrases = _phrases(text)
-        if phrases and len(phrases[0]):
+        phrases = _phrases(text, known)
+        if len(phrases[0]):
             rows.append(phrases)
             labels.append(label)
     share = float(np.clip(np.mean(toxic), 0.0, 1.0)) if len(toxic) else 0.0
     if len({*labels}) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log((share + 1e-3) / (1 - share + 1e-3))), share)
     y = np.array(labels)
-    known = np.bincount(np.concatenate([np.unique(b) for b, _, _ in rows]), minlength=BUCKETS) >= LEAST_TEXTS * len(rows)
-    rows = [(b, s * known[b], starts) for b, s, starts in rows]
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32) * known[:, None]
     softmax = random.normal(0, 0.5, (dimensions, 2)).astype(np.float32)
