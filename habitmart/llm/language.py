@@ -75,16 +75,16 @@ def _over(total: Column) -> Callable[[Column], Column]:
 def identify(
     frame: DataFrame, text: str, declared: str | None = None, suffix: str | None = None,
     host: str | None = None, domain: str | None = None, model: tuple[list[str], np.ndarray] | None = None,
-    smoothing: float = 5.0,
+    smoothing: float = 5.0, keep_text: bool = False,
 ) -> DataFrame:
     """Adds ``language``, its ``probability`` and ``text_language`` (what the text alone says).
 
     ``declared``, ``suffix``, ``host`` and ``domain`` name columns of strings; one left out is
     no evidence.  ``smoothing`` is the weight, in rows, of the wider group's mix in a narrower
-    group's.  The result is written once, without ``text``.
+    group's.  The result is written once, without ``text`` unless ``keep_text`` is set.
     """
     languages, table = model or fit_text_model(frame, text, declared)
-    kept = [c for c in frame.columns if c != text and c.lower() not in ("language", "probability", "text_language")]
+    kept = [c for c in frame.columns if (keep_text or c != text) and c.lower() not in ("language", "probability", "text_language")]
     if not languages:
         return frame.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"), F.lit(None).cast("string").alias("text_language"))
     shared = frame.sparkSession.sparkContext.broadcast(table)

@@ -73,12 +73,12 @@ def subword_buckets(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _phrases(text: str, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text's known n-grams phrase by phrase: buckets, their shares of the mean, and where phrases start and end."""
+    """The text's known n-grams phrase by phrase, where each phrase starts and ends, and by what to divide it."""
     found, phrases, lengths = subword_buckets(text)
-    both, counts = np.unique((phrases * BUCKETS + found)[known[found]], return_counts=True)
-    phrase = both // BUCKETS
-    starts = np.flatnonzero(np.diff(phrase, prepend=-1))  # a phrase without known n-grams has none
-    return (both % BUCKETS).astype(np.int32), (counts / lengths[phrase]).astype(np.float32), np.append(starts, len(both))
+    found, phrases = found[known[found]], phrases[known[found]]
+    order = np.argsort(phrases, kind="stable")
+    starts = np.flatnonzero(np.diff(phrases[order], prepend=-1))  # phrases without known n-grams are left out
+    return found[order].astype(np.int32), np.append(starts, len(found)), lengths[phrases[order][starts]]
 
 
 def train(texts: list[str], toxic: list[int], dimensions: int = 4, steps: int = 550, batch: int = 64, rate: float = 0.02, seed: int = 7) -> ToxicityModel:
@@ -112,13 +112,14 @@ def train(texts: list[str], toxic: list[int], dimensions: int = 4, steps: int =
         order = random.permutation(len(rows))
         for at in range(0, len(order), batch):
             chosen = order[at: at + batch]
-            toward = softmax[:, 1] - softmax[:, 0]
-            picked = []
-            for buckets, shares, starts in (rows[i] for i in chosen):
-                most = int(np.argmax(np.add.reduceat((vectors[buckets] @ toward) * shares, starts[:-1])))
-                picked.append((buckets[starts[most]: starts[most + 1]], shares[starts[most]: starts[most + 1]]))
-            buckets, shares = (np.concatenate(x) for x in zip(*picked))
-            lengths = [len(b) for b, _ in picked]
+            weights = vectors @ (softmax[:, 1] - softmax[:, 0])
+            picked, parts = [], []
+            for buckets, starts, lengths in (rows[i] for i in chosen):
+                most = int(np.argmax(np.add.reduceat(weights[buckets], starts[:-1]) / lengths))
+                picked.append(buckets[starts[most]: starts[most + 1]])
+                parts.append(1 / lengths[most])
+            lengths = [len(b) for b in picked]
+            buckets, shares = np.concatenate(picked), np.repeat(np.array(parts, np.float32), lengths)
             means = np.add.reduceat(vectors[buckets] * shares[:, None], np.cumsum([0, *lengths[:-1]]))
             logits = means @ softmax + bias
             chance = np.exp(logits - logits.max(axis=1, keepdims=True))
