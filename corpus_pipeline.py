@@ -17,7 +17,7 @@ from habitmart.llm import byte_bpe, language, mixing, ngram_join, queries, toxic
 from habitmart.llm.tables import written
 
 #: A document stays if one language is at least so likely.
-LEAST_LANGUAGE_PROBABILITY = 0.7
+LEAST_LANGUAGE_PROBABILITY = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +31,11 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without any letters go.  A missing or wrong ``lang`` is no reason to.
     """
-    evidence = docs.select(F.xxhash64("doc_id", "text", "source").alias("row"), "text", "lang", "source")
-    found = language.identify(evidence, "text", declared="lang", host="source")
+    others = [c for c in docs.columns if c != "text"]
+    evidence = docs.select(F.struct(*others).alias("row"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    found = language.identify(evidence, "text", declared="declared", host="host", keep_text=True)
     clear = found.where(F.col("text_language").isNotNull() & (F.col("probability") >= LEAST_LANGUAGE_PROBABILITY))
-    return docs.join(clear.select("row").distinct(), F.xxhash64("doc_id", "text", "source") == F.col("row"), "left_semi")
+    return clear.select(*[F.col(c if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
