@@ -114,17 +114,19 @@ def identify(
     of_all = F.array(*[F.lit(n) for n in overall])
     mix = F.array(*[F.lit((n + 1) / (sum(overall) + len(languages))) for n in overall])
     out = rows
+
+    def counted(key: str) -> DataFrame:
+        # Written, so Spark knows its size and moves the rows only for a table too large to send around.
+        counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*votes)
+        return written(counts.select(key, F.array(*[F.col(f"n{i}") for i in each]).alias(f"{key}_n"), total.alias(f"{key}_total")), "language-counts")
+
     for key in ("_declared", "_suffix"):
         if evidence[key]:
             # P(value | language), up to what is the same for all languages.
-            counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*votes).select(
-                key, F.array(*[F.col(f"n{i}") for i in each]).alias(f"{key}_n"))
-            out = out.join(counts, key, "left")
+            out = out.join(counted(key), key, "left")
     for key in ("_domain", "_host"):
         if evidence[key]:
-            counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*votes).select(
-                key, F.array(*[F.col(f"n{i}") for i in each]).alias(f"{key}_n"), total.alias(f"{key}_total"))
-            out = out.join(counts, key, "left")
+            out = out.join(counted(key), key, "left")
             smoothed = F.zip_with(f"{key}_n", mix, lambda n, p: n + smoothing * p)
             smoothed = F.transform(smoothed, _over(F.col(f"{key}_total") + smoothing))
             mix = F.when(F.col(f"{key}_total").isNull(), mix).otherwise(smoothed)
