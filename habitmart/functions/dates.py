@@ -84,10 +84,9 @@ def is_january_fallback(header: Column) -> Column:
 def epoch_ms_to_date(ms: Column) -> Column:
     """UTC calendar date of epoch milliseconds; seconds are ``ms / 1000`` truncated to zero.
 
-    Exact decimal arithmetic, so the session time zone never matters:
+    Whole-number arithmetic, so the session time zone never matters:
     1704067199999 -> 2023-12-31, -1 -> 1970-01-01, -1000 -> 1969-12-31.
     """
-    exact = ms.cast("decimal(20,0)")
-    whole_seconds_ms = exact - exact % 1000
-    days = F.floor(whole_seconds_ms / F.lit(86_400_000).cast("decimal(20,0)"))
+    seconds = F.call_function("div", ms.cast("bigint"), F.lit(1000))
+    days = F.call_function("div", seconds - F.pmod(seconds, F.lit(86_400)), F.lit(86_400))
     return F.date_from_unix_date(days.try_cast("int"))

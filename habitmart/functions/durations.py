@@ -37,8 +37,12 @@ def duration_seconds(text: Column) -> Column:
 
 
 def exact_minutes_sum(minutes: Column) -> Column:
-    """Sum of two-decimal minute values without binary floating-point drift.
+    """Sum of two-decimal minute values without binary floating-point drift, as DOUBLE.
 
-    The values are summed as DECIMAL(18,2) (exact), then returned as DOUBLE.
+    The values are summed as DECIMAL(28,2).  A junk cell such as ``99999999999999999999999999h``
+    doesn't fit; such values are added as doubles, so they neither stop a total nor vanish.
     """
-    return F.sum(minutes.cast("decimal(18,2)")).cast("double")
+    fits = F.abs(minutes) < 1e26
+    exact = F.sum(F.when(fits, minutes).cast("decimal(28,2)")).cast("double")
+    beyond = F.sum(F.when(~fits, minutes.cast("double")))
+    return F.when(beyond.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + beyond)

@@ -89,7 +89,10 @@ def scale_habit_value(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_habits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged habit extract (Parquet) of every owner's newest backup, read back."""
+    """Staged habit extract (Parquet) of every owner's newest backup, read back.
+
+    The number of extracted rows is written beside it.
+    """
     folder = run_folder(spark, "ingest")
     return ingest_plan.ingest_habits(spark, _tables(spark, base_dir), f"{folder}/raw_habits").extract
 
@@ -129,9 +132,16 @@ def normalize_polish_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_usage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged usage extract (Parquet) of every owner's newest export, read back."""
+    """Staged usage extract (Parquet) of every owner's newest export, read back.
+
+    Written beside it: rows before and after the positive filter, and the quarantine list of
+    exports that can't feed the extract, such as those without a device column.
+    """
     folder = run_folder(spark, "ingest")
-    return ingest_plan.ingest_usage(spark, _tables(spark, base_dir), f"{folder}/raw_usage").extract
+    tables = _tables(spark, base_dir)
+    unusable = quality.quarantine_unreadable_snapshots(tables).where(F.col("source") == snap.USAGE_SOURCE)
+    unusable.write.parquet(f"{folder}/quarantine")
+    return ingest_plan.ingest_usage(spark, tables, f"{folder}/raw_usage").extract
 
 
 # -- mart ---------------------------------------------------------------------------------
@@ -181,13 +191,14 @@ def build_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mart_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the three mart tables, written as an audit table and read back."""
     t = _tables(spark, base_dir)
     params = MartParams()
-    return mart_row_count_frame(
+    return _written(spark, mart_row_count_frame(
         usage_ops.fact_usage(usage_ops.ingest_usage(t)),
         habit_ops.fact_habits(habit_ops.ingest_habits(t), params.divider),
         calendar_plan.dim_calendar(spark, params.start, params.end),
-    )
+    ), "mart-audit")
 
 
 def habit_extract_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,7 +218,8 @@ def validate_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_unreadable_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quarantine_unreadable_snapshots(_tables(spark, base_dir))
+    """Chosen snapshots that can't feed the mart, written as a quarantine list and read back."""
+    return _written(spark, quality.quarantine_unreadable_snapshots(_tables(spark, base_dir)), "quarantine")
 
 
 def backup_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,14 +300,14 @@ def usage_by_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     usage, _ = _facts(spark, base_dir)
     params = MartParams()
     calendar = calendar_plan.dim_calendar(spark, params.start, params.end)
-    return analysis.usage_by_calendar(usage, calendar, (params.end - params.start).days)
+    return analysis.usage_by_calendar(usage, calendar)
 
 
 def owner_month_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     usage, habits = _facts(spark, base_dir)
     params = MartParams()
     calendar = calendar_plan.dim_calendar(spark, params.start, params.end)
-    return analysis.owner_month_overview(usage, habits, calendar, (params.end - params.start).days)
+    return analysis.owner_month_overview(usage, habits, calendar)
 
 
 def daily_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -430,10 +442,13 @@ def mart_restart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def staged_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Usage extract staged as CSV (habit extract staged beside it) and read back typed."""
+    """Both extracts staged as CSV and read back typed; returns the usage extract."""
     folder = run_folder(spark, "staged")
     tables = _tables(spark, base_dir)
-    ingest_plan.ingest_habits(spark, tables, f"{folder}/raw_habits.csv", "csv")
+    habits = ingest_plan.ingest_habits(spark, tables, f"{folder}/raw_habits.csv", "csv")
+    read, written = habits.extract.count(), habits.counts["extracted_rows"]
+    if read != written:
+        raise ValueError(f"the staged habit extract has {read} rows; {written} were written")
     return ingest_plan.ingest_usage(spark, tables, f"{folder}/raw_usage.csv", "csv").extract
 
 

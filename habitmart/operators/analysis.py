@@ -9,7 +9,6 @@ Design notes for scale:
 * Correlations and done/not-done means use per-owner sufficient statistics (counts and
   sums over the days a habit was logged plus the owner's day totals) instead of expanding
   every habit over every day.
-* The calendar is broadcast: its size is fixed by the bounds, not by the data.
 """
 
 from __future__ import annotations
@@ -23,31 +22,25 @@ from habitmart.functions import exact_minutes_sum, monday_of
 from habitmart.functions.calendar import POLISH_WEEKDAYS, weekday_number
 from habitmart.plans.calendar import DEFAULT_END, DEFAULT_START
 
-# Largest calendar we broadcast: 1M days is far beyond any real bound (~2,700 years).
-MAX_BROADCAST_CALENDAR_DAYS = 1_000_000
-
 
 def _in_calendar(date: Column, start: dt.date, end: dt.date) -> Column:
     return (date >= F.lit(start)) & (date < F.lit(end))
 
 
 def _exact_avg(col: Column) -> Column:
-    return (F.sum(col.cast("decimal(18,2)")) / F.count(col)).cast("double")
+    return exact_minutes_sum(col) / F.count(col)
 
 
-def usage_by_calendar(fact_usage: DataFrame, calendar: DataFrame, n_calendar_days: int) -> DataFrame:
+def usage_by_calendar(fact_usage: DataFrame, calendar: DataFrame) -> DataFrame:
     """Minutes and entries per owner, year, month and app, through the calendar."""
     cal = calendar.select("date", "rok", "miesiac")
-    if n_calendar_days <= MAX_BROADCAST_CALENDAR_DAYS:
-        cal = F.broadcast(cal)
     return fact_usage.join(cal, "date", "inner").groupBy("owner_id", "rok", "miesiac", "aplikacja").agg(
         exact_minutes_sum(F.col("usage_minutes")).alias("total_minutes"),
         F.count(F.lit(1)).cast("bigint").alias("n_entries"),
     )
 
 
-def owner_month_overview(fact_usage: DataFrame, fact_habits: DataFrame, calendar: DataFrame,
-                         n_calendar_days: int) -> DataFrame:
+def owner_month_overview(fact_usage: DataFrame, fact_habits: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per owner and calendar month: screen time, apps used, done habit-days and the top app.
 
     Usage is first summed per (owner, month, app) with map-side partial aggregation, so the
@@ -57,14 +50,12 @@ def owner_month_overview(fact_usage: DataFrame, fact_habits: DataFrame, calendar
     distinct (habit, day) pairs with a positive result.  Only days inside the calendar count.
     """
     cal = calendar.select("date", "rok", "miesiac")
-    if n_calendar_days <= MAX_BROADCAST_CALENDAR_DAYS:
-        cal = F.broadcast(cal)
     month = ["owner_id", "rok", "miesiac"]
     app = F.col("aplikacja")
     per_app = fact_usage.join(cal, "date", "inner").groupBy(*month, "aplikacja").agg(
-        F.sum(F.col("usage_minutes").cast("decimal(18,2)")).alias("t"))
+        exact_minutes_sum(F.col("usage_minutes")).alias("t"))
     usage = per_app.groupBy(*month).agg(
-        F.sum("t").cast("double").alias("total_minutes"),
+        exact_minutes_sum(F.col("t")).alias("total_minutes"),
         F.count(app).cast("bigint").alias("n_apps"),
         F.min(F.when(app.isNotNull(), F.struct((-F.col("t")).alias("neg_t"), app.alias("app")))).alias("top"),
     )
@@ -79,7 +70,7 @@ def owner_month_overview(fact_usage: DataFrame, fact_habits: DataFrame, calendar
         F.coalesce(F.col("n_apps"), F.lit(0).cast("bigint")).alias("n_apps"),
         F.coalesce(F.col("done_habit_days"), F.lit(0).cast("bigint")).alias("done_habit_days"),
         F.col("top.app").alias("top_app"),
-        (-F.col("top.neg_t")).cast("double").alias("top_app_minutes"),
+        (-F.col("top.neg_t")).alias("top_app_minutes"),
     )
 
 
@@ -125,9 +116,9 @@ def _habit_names(fact_habits: DataFrame) -> DataFrame:
 
 
 def _habit_day_values(fact_habits: DataFrame) -> DataFrame:
-    """(owner, habit, date) -> x = sum of non-NULL result values (0 when all are NULL)."""
+    """(owner, habit, date) -> x = exact sum of non-NULL result values (0 when all are NULL)."""
     return fact_habits.where(F.col("date").isNotNull()).groupBy("owner_id", "habit_name", "date").agg(
-        F.coalesce(F.sum("result_value"), F.lit(0.0)).alias("x")
+        F.coalesce(F.sum(F.col("result_value").cast("decimal(28,9)")).cast("double"), F.lit(0.0)).alias("x")
     )
 
 
@@ -139,30 +130,34 @@ def _null_safe_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 
 def _pearson(days: DataFrame, fact_habits: DataFrame, n_name: str) -> DataFrame:
-    """Pearson r per owner and habit over ``days`` (owner_id, date, y), x = 0 on unlogged days."""
+    """Pearson r per owner and habit over ``days`` (owner_id, date, y), x = 0 on unlogged days.
+
+    Only logged days are joined; the unlogged ones, all at x = 0, are merged in with the formula
+    for the centred moments of two groups.  Centred moments stay precise where sums of squares
+    of large amounts would cancel out.
+    """
     ystats = days.groupBy("owner_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("y").alias("ymean"), F.var_pop("y").alias("yvar"),
         F.min("y").alias("ymin"), F.max("y").alias("ymax"),
     )
     logged = _habit_day_values(fact_habits).join(days, ["owner_id", "date"], "inner")
     xstats = logged.groupBy("owner_id", "habit_name").agg(
-        F.count(F.lit(1)).alias("k"),
-        F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        F.count(F.lit(1)).alias("k"), F.avg("x").alias("xmean"), F.avg("y").alias("ylogged"),
+        F.var_pop("x").alias("xvar"), F.covar_pop("x", "y").alias("cov"),
         F.min("x").alias("xmin"), F.max("x").alias("xmax"),
     )
     base = _habit_names(fact_habits).join(ystats, "owner_id", "left")
     s = _null_safe_join(base, xstats, "left")
     n = F.coalesce(F.col("n"), F.lit(0).cast("bigint"))
     k = F.coalesce(F.col("k"), F.lit(0))
-    sx, sxx, sxy = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("sx", "sxx", "sxy"))
     x_const = F.when(k == n, F.col("xmin") == F.col("xmax")).otherwise(
         (k == 0) | ((F.col("xmin") == 0) & (F.col("xmax") == 0)))
     y_const = F.col("ymin") == F.col("ymax")
-    num = n * sxy - sx * F.col("sy")
-    den = F.sqrt((n * sxx - sx * sx) * (n * F.col("syy") - F.col("sy") * F.col("sy")))
-    r = F.when((n >= 2) & ~x_const & ~y_const, num / den)
+    share = k / n  # of the days that are logged
+    xvar = share * (F.col("xvar") + F.col("xmean") * F.col("xmean") * (1 - share))
+    cov = share * (F.col("cov") + F.col("xmean") * (F.col("ylogged") - F.col("ymean")))
+    r = F.try_divide(cov, F.sqrt(xvar) * F.sqrt("yvar"))
+    r = F.when((n >= 2) & ~x_const & ~y_const, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     return s.select("owner_id", "habit_name", n.alias(n_name), r.alias("r"))
 
 
@@ -191,12 +186,12 @@ def _done_versus_not(d: DataFrame, fact_habits: DataFrame, keys: list[str], how:
     is ever expanded over every day.
     """
     totals = d.groupBy("owner_id", *keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.sum(F.col("y").cast("decimal(18,2)")).alias("sy"))
+        F.count(F.lit(1)).cast("bigint").alias("n"), exact_minutes_sum(F.col("y")).alias("sy"))
     done = fact_habits.where((F.col("result_value") > 0) & F.col("date").isNotNull()).select(
         "owner_id", "habit_name", "date").distinct()
     done_stats = done.join(d, ["owner_id", "date"], "inner").groupBy("owner_id", "habit_name", *keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_done"),
-        F.sum(F.col("y").cast("decimal(18,2)")).alias("s_done"),
+        exact_minutes_sum(F.col("y")).alias("s_done"),
     )
     base = _habit_names(fact_habits).join(totals, "owner_id", how)
     if keys:
@@ -211,9 +206,9 @@ def _done_versus_not(d: DataFrame, fact_habits: DataFrame, keys: list[str], how:
     zero = F.lit(0).cast("bigint")
     n_done = F.coalesce(F.col("n_done"), zero)
     n_not = F.coalesce(F.col("n"), zero) - n_done
-    s_done = F.coalesce(F.col("s_done"), F.lit(0).cast("decimal(28,2)"))
-    mean_done = F.when(n_done > 0, (s_done / n_done).cast("double"))
-    mean_not = F.when(n_not > 0, ((F.col("sy") - s_done) / n_not).cast("double"))
+    s_done = F.coalesce(F.col("s_done"), F.lit(0.0))
+    mean_done = F.when(n_done > 0, s_done / n_done)
+    mean_not = F.when(n_not > 0, F.round(F.col("sy") - s_done, 2) / n_not)
     return s.select(
         "owner_id", "habit_name", *keys, n_done.alias("n_done"), n_not.alias("n_not"),
         mean_done.alias("mean_done"), mean_not.alias("mean_not"), (mean_done - mean_not).alias("diff"),
@@ -274,11 +269,11 @@ def weekday_usage_profile(timeline: DataFrame) -> DataFrame:
 
 def device_share(fact_usage: DataFrame) -> DataFrame:
     per_device = fact_usage.groupBy("owner_id", "urzadzenie").agg(
-        F.sum(F.col("usage_minutes").cast("decimal(18,2)")).alias("t"))
-    owner_total = per_device.groupBy("owner_id").agg(F.sum("t").alias("owner_t"))
+        exact_minutes_sum(F.col("usage_minutes")).alias("t"))
+    owner_total = per_device.groupBy("owner_id").agg(exact_minutes_sum(F.col("t")).alias("owner_t"))
     return per_device.join(owner_total, "owner_id").select(
-        "owner_id", "urzadzenie", F.col("t").cast("double").alias("total_minutes"),
-        F.when(F.col("owner_t") != 0, (F.col("t") / F.col("owner_t")).cast("double")).alias("share"),
+        "owner_id", "urzadzenie", F.col("t").alias("total_minutes"),
+        F.when(F.col("owner_t") != 0, F.col("t") / F.col("owner_t")).alias("share"),
     )
 
 

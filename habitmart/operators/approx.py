@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitmart.functions import exact_minutes_sum
 from habitmart.operators.analysis import daily_usage_per_owner
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -52,8 +53,8 @@ def approx_heavy_hitter_apps(fact_usage: DataFrame, min_share: float = 0.01) ->
     value, with no join.
     """
     per_app = fact_usage.groupBy("aplikacja").agg(
-        F.sum(F.col("usage_minutes").cast("decimal(18,2)")).alias("t"))
-    all_t = per_app.select(F.sum("t")).scalar()
-    share = (F.col("t") / all_t).cast("double")
+        exact_minutes_sum(F.col("usage_minutes")).alias("t"))
+    all_t = per_app.select(exact_minutes_sum(F.col("t"))).scalar()
+    share = F.try_divide("t", all_t)
     return per_app.where((all_t > 0) & (share >= min_share)).select(
-        "aplikacja", F.col("t").cast("double").alias("total_minutes"), share.alias("share"))
+        "aplikacja", F.col("t").alias("total_minutes"), share.alias("share"))

@@ -3,7 +3,7 @@
 ``ingest_habits`` and ``ingest_usage`` write the staged extract (Parquet by default, CSV
 as a plain-text hand-off) and return it read back, which also cuts the lineage between the
 ingest and the mart build.  Counts are collected with observations on the write itself, so
-reporting costs no second pass over the data.
+reporting costs no second pass over the data; they are written to ``<staged path>_report``.
 """
 
 from __future__ import annotations
@@ -25,6 +25,13 @@ class IngestResult:
     counts: dict
 
 
+def _reported(spark: SparkSession, counts: dict, staged_path: str) -> dict:
+    """``counts``, also written beside the extract as a table (measure, row_count)."""
+    rows = spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "measure string, row_count bigint")
+    rows.coalesce(1).write.parquet(f"{staged_path}_report")
+    return counts
+
+
 def ingest_habits(spark: SparkSession, tables: SnapshotTables, staged_path: str,
                   fmt: str = "parquet") -> IngestResult:
     """Newest backup per owner -> active habits joined to repetitions -> staged extract."""
@@ -34,7 +41,7 @@ def ingest_habits(spark: SparkSession, tables: SnapshotTables, staged_path: str,
         F.count(F.lit(1)).alias("extracted_rows"),
     )
     stage(extract, staged_path, fmt)
-    return IngestResult(read_staged(spark, staged_path, "habits", fmt), dict(obs.get))
+    return IngestResult(read_staged(spark, staged_path, "habits", fmt), _reported(spark, dict(obs.get), staged_path))
 
 
 def ingest_usage(spark: SparkSession, tables: SnapshotTables, staged_path: str,
@@ -49,5 +56,5 @@ def ingest_usage(spark: SparkSession, tables: SnapshotTables, staged_path: str,
     cells = cells.observe(before, F.count(F.lit(1)).alias("rows_before"))
     kept = usage_ops.positive_usage(cells).observe(after, F.count(F.lit(1)).alias("rows_after"))
     stage(kept, staged_path, fmt)
-    counts = {**before.get, **after.get}
+    counts = _reported(spark, {**before.get, **after.get}, staged_path)
     return IngestResult(read_staged(spark, staged_path, "usage", fmt), counts)

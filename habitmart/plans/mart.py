@@ -53,6 +53,10 @@ def mart_frames(spark: SparkSession, raw_usage: DataFrame, raw_habits: DataFrame
     }
 
 
+#: The published row-count audit.
+AUDIT_TABLE = "row_count_audit"
+
+
 def audit_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """The row-count audit: one row per mart table (three rows, built on the driver)."""
     return spark.createDataFrame([(name, int(counts[name])) for name in MART_TABLES], AUDIT_SCHEMA)
@@ -61,7 +65,7 @@ def audit_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 def build_mart(spark: SparkSession, raw_usage: DataFrame, raw_habits: DataFrame, store: MartStore,
                params: MartParams = MartParams(), stop_after: int | None = None,
                extra: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Write, clean up, publish; return the audit ``(table_name, row_count)``.
+    """Write, clean up, publish; return the audit ``(table_name, row_count)``, itself published.
 
     ``extra`` tables (such as the quarantine list) are written in the same version and
     published together with the mart, outside the audit.  ``stop_after`` stops the job after
@@ -76,9 +80,11 @@ def build_mart(spark: SparkSession, raw_usage: DataFrame, raw_habits: DataFrame,
         counts[name] = store.write(name, frame, version)
     for name, frame in (extra or {}).items():
         store.write(name, frame, version)
+    audit = audit_frame(spark, counts)
+    store.write(AUDIT_TABLE, audit, version)
     store.drop(LEGACY_TABLE, version)
     store.publish(version)
-    return audit_frame(spark, counts)
+    return audit
 
 
 def mart_row_counts(fact_usage_rows: DataFrame, fact_habit_rows: DataFrame, calendar: DataFrame) -> DataFrame:

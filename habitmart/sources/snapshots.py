@@ -43,26 +43,10 @@ class SnapshotTables:
         )
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Use every core on a small input.
-
-    A Parquet file splits at row-group boundaries, so a small table can arrive as one
-    partition and leave all per-row work (unpivots, parsing) to one task.  Such a scan is
-    redistributed round-robin to the default parallelism; a large scan already has at least
-    that many splits and is returned unchanged, without a shuffle.
-    """
-    target = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < target:
-        return frame.repartition(target)
-    return frame
-
-
 def read_snapshot_tables(spark: SparkSession, base_dir: str) -> SnapshotTables:
     """Read the four snapshot tables stored as ``<base_dir>/<name>.parquet``."""
     base = base_dir.rstrip("/")
     frames = {name: spark.read.parquet(f"{base}/{name}.parquet") for name in SNAPSHOT_TABLES}
-    for big in ("backup_repetitions", "export_rows"):
-        frames[big] = spread(frames[big])
     return SnapshotTables(**frames)
 
 

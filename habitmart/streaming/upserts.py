@@ -35,9 +35,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType, TimestampType
 
-from habitmart.functions import polish_header_date
+from habitmart.functions import exact_minutes_sum, polish_header_date
 from habitmart.operators import habits as habit_ops
 from habitmart.operators import usage as usage_ops
 from habitmart.operators.quality import day_headers
@@ -240,7 +240,7 @@ def habit_upsert(spark: SparkSession, root: str, content: SnapshotTables, divide
 ORDER_KEY = (StructType().add("modification_time", TimestampType()).add("path", StringType())
              .add("file_id", LongType()))
 DAY_SCHEMA = (StructType().add("owner_id", LongType()).add("date", DateType()).add("k", ORDER_KEY)
-              .add("total", DecimalType(28, 2)).add("n_rows", LongType()))
+              .add("total", DoubleType()).add("n_rows", LongType()))
 
 
 class DailyTotals:
@@ -259,11 +259,11 @@ class DailyTotals:
             F.col("date").isNotNull()).distinct()
         totals = usage_ops.usage_cells(usage_ops.unpivot_usage(sheet)).where(F.col("usage_minutes") > 0).groupBy(
             "file_id", "date").agg(
-            F.sum(F.col("usage_minutes").cast("decimal(18,2)")).cast("decimal(28,2)").alias("total"),
+            exact_minutes_sum(F.col("usage_minutes")).alias("total"),
             F.count(F.lit(1)).cast("bigint").alias("n_rows"))
         days = covered.join(totals, ["file_id", "date"], "left").join(arrivals, "file_id").select(
             "owner_id", "date", "k",
-            F.coalesce(F.col("total"), F.lit(0).cast("decimal(28,2)")).alias("total"),
+            F.coalesce(F.col("total"), F.lit(0.0)).alias("total"),
             F.coalesce(F.col("n_rows"), F.lit(0).cast("bigint")).alias("n_rows"))
         self.log.write(DAYS, days, batch_id, self.log.new_attempt())
 
@@ -272,7 +272,7 @@ class DailyTotals:
         days = self.log.read(DAYS, DAY_SCHEMA)
         best = days.groupBy("owner_id", "date").agg(F.max_by(F.struct("total", "n_rows"), "k").alias("b"))
         return best.where(F.col("b.n_rows") > 0).select(
-            "owner_id", "date", F.col("b.total").cast("double").alias("total_minutes"))
+            "owner_id", "date", F.col("b.total").alias("total_minutes"))
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:

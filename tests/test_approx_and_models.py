@@ -1,5 +1,6 @@
 """Approximate reports against exact brute force; models against a direct fit."""
 
+import datetime as dt
 import math
 import os
 
@@ -8,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from habitmart import jobs
+from habitmart.operators import models
+from habitmart.schemas import FACT_HABITS_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +95,37 @@ def test_clusters_and_forecast_cover_every_owner(spark, base):
     per_owner = {r.owner_id: r.n for r in forecast.groupBy("owner_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert set(per_owner) == owners and set(per_owner.values()) == {7}
     assert forecast.where(F.col("forecast_minutes") < 0).count() == 0
+
+
+def _timeline(spark, rows):
+    return spark.createDataFrame([(o, d, float(y), h, y > 0) for o, d, y, h in rows],
+                                 "owner_id long, date date, usage_minutes double, habit_entries long, has_usage boolean")
+
+
+def test_regression_of_unnamed_habits_and_owners_without_habits(spark):
+    first = dt.date(2024, 1, 1)
+    day = [first + dt.timedelta(i) for i in range(4)]
+    timeline = _timeline(spark, [(1, d, 10 + 5 * (i % 2), 0) for i, d in enumerate(day)] + [(2, d, 8, 0) for d in day])
+    habits = spark.createDataFrame([(1, d, None, "Tak/Nie", None, 2.0 * (i % 2)) for i, d in enumerate(day)], FACT_HABITS_SCHEMA)
+    found = {(r.owner_id, r.term): r.coefficient for r in models.habit_usage_regression(timeline, habits).collect()}
+    assert set(found) == {(1, models.INTERCEPT), (1, None), (2, models.INTERCEPT)}
+    assert [round(found[k], 9) for k in ((1, models.INTERCEPT), (1, None), (2, models.INTERCEPT))] == [10, 5, 8]
+
+
+def test_forecast_uses_old_history_and_habits(spark):
+    last = dt.date(2024, 12, 29)
+
+    def forecast(minutes, entries):
+        rows = [(1, last - dt.timedelta(i), minutes(i), entries(i)) for i in range(140)]
+        return [r.forecast_minutes for r in models.usage_forecast(_timeline(spark, rows)).orderBy("date").collect()]
+
+    plain = forecast(lambda i: 60, lambda i: 0)
+    assert [round(m, 6) for m in plain] == [60] * 7
+    assert min(forecast(lambda i: 60 + 60 * (i > 70), lambda i: 0)) > 60  # older than eight weeks
+
+    def minutes(i):
+        return 60 + 30 * (i % 3 == 0)
+
+    some = forecast(minutes, lambda i: int(i % 3 == 0))
+    lately = forecast(minutes, lambda i: int(i % 3 == 0 or i < 10))
+    assert some != lately
