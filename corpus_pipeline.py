@@ -29,12 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in a language that the evidence is clear about.
 
-    Documents without any letters go.  A missing or wrong ``lang`` is no reason to.
+    Documents without any letters go.  A missing or wrong ``lang`` is no reason to; if no
+    document has one, there is nothing to tell languages by and all others stay.
     """
     others = [c for c in docs.columns if c != "text"]
     evidence = docs.select(F.struct(*others).alias("row"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     found = language.identify(evidence, "text", declared="declared", host="host", keep_text=True)
-    clear = found.where(F.col("text_language").isNotNull() & (F.col("probability") >= LEAST_LANGUAGE_PROBABILITY))
+    clear = found.where(F.col("has_letters") & (F.col("language").isNull() | (F.col("probability") >= LEAST_LANGUAGE_PROBABILITY)))
     return clear.select(*[F.col(c if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])
 
 

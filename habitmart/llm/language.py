@@ -11,7 +11,7 @@ Counts take each row's language from its text alone, so a wrong declaration show
 
 Defined results: evidence that is null says nothing; a text without letters leaves the
 decision to the rest; without any evidence the most common language wins; ties go to the
-language first by name.  If no row declares a language, every result is null.
+language first by name.  If no row declares a language, no language is found for any.
 """
 
 from __future__ import annotations
@@ -77,33 +77,34 @@ def identify(
     host: str | None = None, domain: str | None = None, model: tuple[list[str], np.ndarray] | None = None,
     smoothing: float = 5.0, keep_text: bool = False,
 ) -> DataFrame:
-    """Adds ``language``, its ``probability`` and ``text_language`` (what the text alone says).
+    """Adds ``language``, its ``probability``, ``text_language`` (what the text alone says) and ``has_letters``.
 
     ``declared``, ``suffix``, ``host`` and ``domain`` name columns of strings; one left out is
     no evidence.  ``smoothing`` is the weight, in rows, of the wider group's mix in a narrower
     group's.  The result is written once, without ``text`` unless ``keep_text`` is set.
     """
     languages, table = model or fit_text_model(frame, text, declared)
-    kept = [c for c in frame.columns if (keep_text or c != text) and c.lower() not in ("language", "probability", "text_language")]
-    if not languages:
-        return frame.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"), F.lit(None).cast("string").alias("text_language"))
+    kept = [c for c in frame.columns if (keep_text or c != text) and c.lower() not in ("language", "probability", "text_language", "has_letters")]
     shared = frame.sparkSession.sparkContext.broadcast(table)
     column = frame.columns.index(text)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        scores = []
+        scores, letters = [], []
         for x in texts_of(batch.column(column)):
             found = trigram_buckets(x)
             score = shared.value[:, found].sum(axis=1, dtype=np.float64) * min(1.0, EFFECTIVE_TRIGRAMS / max(1, len(found)))
-            scores.append(score - score.max())
-        return [pa.array(scores, pa.list_(pa.float64()))]
+            scores.append(score - score.max(initial=-np.inf))
+            letters.append(len(found) > 0)
+        return [pa.array(scores, pa.list_(pa.float64())), pa.array(letters, pa.bool_())]
 
     evidence = {"_declared": declared, "_suffix": suffix, "_domain": domain, "_host": host}
-    scored = with_arrow_columns(frame, [T.StructField("_text", T.ArrayType(T.DoubleType()))], compute)
+    scored = with_arrow_columns(frame, [T.StructField("_text", T.ArrayType(T.DoubleType())), T.StructField("has_letters", T.BooleanType())], compute)
+    if not languages:
+        return scored.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"), F.lit(None).cast("string").alias("text_language"), "has_letters")
     names = F.array(*[F.lit(x) for x in languages])
-    says = F.when(F.array_min("_text") < 0, F.array_position(F.col("_text"), F.array_max("_text")).cast("int"))
+    says = F.when(F.col("has_letters"), F.array_position(F.col("_text"), F.array_max("_text")).cast("int"))
     rows = written(scored.select(
-        *kept, "_text", says.alias("_says"),
+        *kept, "_text", "has_letters", says.alias("_says"),
         *[(F.lower(F.col(c)) if c else F.lit(None).cast("string")).alias(k) for k, c in evidence.items()]), "language-evidence")
 
     each = range(1, len(languages) + 1)
@@ -141,4 +142,5 @@ def identify(
         F.element_at(names, F.array_position("_log", best).cast("int")).alias("language"),
         (1 / F.aggregate(F.transform("_log", lambda x: F.exp(x - best)), F.lit(0.0), lambda a, b: a + b)).alias("probability"),
         F.when(F.col("_says").isNotNull(), F.element_at(names, F.col("_says"))).alias("text_language"),
+        "has_letters",
     )

@@ -50,6 +50,13 @@ def test_each_stage_does_its_part(spark, folder):
         assert set(map(tuple, frame.collect())) <= whole  # rows come out as they went in
 
 
+@pytest.mark.parametrize("lang", ["en", None])
+def test_documents_with_letters_stay_without_a_second_language(spark, lang):
+    rows = [(i, " ".join(ENGLISH), lang, "s0") for i in range(5)] + [(5, "12 !", lang, "s0"), (6, None, None, None), (7, "window", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_clear_languages(spark, docs, "").collect()} == {0, 1, 2, 3, 4, 7}
+
+
 def test_a_run_ends_in_token_ids(spark, folder):
     found = corpus_pipeline.run(spark, folder)
     assert found.where(F.size("ids") > 0).count() == found.count() > 0
