@@ -44,28 +44,32 @@ def trigram_buckets(text: str) -> np.ndarray:
     return (mixed >> np.uint64(48)).astype(np.int64)
 
 
-def _count_trigrams(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trigram_chances(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(BUCKETS, np.int64)
     for batch in batches:
         for text in batch.column("text"):
             counts += np.bincount(trigram_buckets(text.as_py()), minlength=BUCKETS)
-    yield pa.RecordBatch.from_pydict({"language": [key[0].as_py()], "counts": [counts]})
+    smoothed = counts + 0.5
+    log = np.log(smoothed / smoothed.sum()).astype(np.float32)
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([log], pa.list_(pa.float32()))], names=["language", "log"])
 
 
 def fit_text_model(frame: DataFrame, text: str, declared: str, rows: int = 4000) -> tuple[list[str], np.ndarray]:
     """Languages by name and the log probability of each trigram bucket in each.
 
-    Fitted on ``rows`` different texts with a declared language, those with the smallest
-    hashes; their trigrams are counted on the executors.
+    Fitted on texts with a declared language: of each language, however rare, those with the
+    smallest hashes, at least ``rows`` different ones or all that there are.  Their trigrams
+    are counted on the executors.
     """
     labelled = frame.where(F.col(declared).isNotNull() & F.col(text).isNotNull()).select(
         F.lower(F.col(declared)).alias("language"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
-    highest = labelled.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
-    sample = labelled.where(F.col("hash") <= F.lit(highest)).groupBy("language", "hash").agg(F.first("text").alias("text"))
-    found = sample.groupBy("language").applyInArrow(_count_trigrams, "language string, counts array<bigint>").toPandas()
-    found = found.sort_values("language")
-    smoothed = np.stack([np.asarray(x, np.float64) for x in found["counts"]]) + 0.5 if len(found) else np.zeros((0, BUCKETS))
-    return list(found["language"]), np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
+    sizes = written(labelled.groupBy("language").agg(F.approx_count_distinct("hash", 0.02).alias("texts")), "language-sizes")
+    # Hashes are spread evenly, so a share of their range holds that share of a language's texts.
+    # The margin covers the estimated size and chance.
+    place = F.col("hash") / F.lit(2.0 ** 64) + 0.5
+    sample = labelled.join(sizes, "language").where(place * F.col("texts") <= 1.2 * rows + 50).groupBy("language", "hash").agg(F.first("text").alias("text"))
+    found = sample.groupBy("language").applyInArrow(_trigram_chances, "language string, log array<float>").toPandas().sort_values("language")
+    return list(found["language"]), np.stack(found["log"]) if len(found) else np.zeros((0, BUCKETS), np.float32)
 
 
 def _over(total: Column) -> Callable[[Column], Column]:

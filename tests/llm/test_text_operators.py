@@ -92,6 +92,15 @@ def test_evidence_outweighs_a_wrong_declaration(spark):
     assert found[201]["text_language"] is None and all(0 < r["probability"] <= 1 + 1e-9 for r in found.values())
 
 
+def test_a_rare_language_is_fitted_among_many_texts(spark):
+    english, german = "the and with this from have they would there which", "der und mit dieser von haben sie würde dort welche"
+    rows = [(t, "en") for t in _sentences(english, 3000, 7)] + [(t, "DE") for t in _sentences(german, 3, 8)]
+    languages, table = language.fit_text_model(spark.createDataFrame(rows, "text string, declared string"), "text", "declared", rows=20)
+    assert languages == ["de", "en"]
+    likeliest = [table[:, language.trigram_buckets(t)].sum(axis=1).argmax() for t in (*_sentences(german, 5, 9), *_sentences(english, 5, 9))]
+    assert likeliest == [0] * 5 + [1] * 5
+
+
 def test_languages_without_any_declaration(spark):
     frame = spark.createDataFrame([(1, "some text", None)], "id int, text string, declared string")
     assert language.identify(frame, "text", "declared").first()["language"] is None
