@@ -4,7 +4,8 @@ The markup is stripped and every block of the page becomes a line.  Text in menu
 footers, sidebars, notices, adverts, forms and reader comments counts as no text, and so does
 link text for a line's length.  Lengths are summed over a sliding window of lines.  Where the
 sum surges from nothing the text begins, where it dives to nothing it ends; the stretches
-between that carry the page's text are kept.
+between that carry the page's text are kept.  An ``article`` or ``main`` element that holds
+text outside links is kept whole, with its short sections and linked lines.
 
 Defined results: a null or empty page gives the empty text, as does one without any text
 outside such parts; a page cut off anywhere keeps what came before the cut.
@@ -38,7 +39,7 @@ NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 #: Lines that the sliding window holds.
 WINDOW = 3
-#: A stretch is kept if it has at least this share of the longest stretch's text.
+#: Outside articles, a stretch is kept if it has at least this share of the longest stretch's text.
 LEAST_SHARE = 0.1
 
 
@@ -54,24 +55,26 @@ def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
     return bool(HIDDEN.search(attributes))
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
+def page_lines(html: str) -> list[tuple[str, int, int]]:
     """The page's lines in order, each with the length of its text outside links.
 
-    Parts that hold no main text leave one empty line.
+    The third value numbers the outermost ``article`` or ``main`` element around the line,
+    from 1; it is 0 outside.  Parts that hold no main text leave one empty line.
     """
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, int]] = []
     words: list[str] = []
     linked = 0
     open_tags: list[str] = []
     aside_at = 0  # how many elements were open where the part without main text began, from 1
-    articles = 0
+    wholes = 0  # outermost articles and main elements so far
+    inside = 0  # the number of the open one
     at = 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join("".join(words).split())
         if text:
-            lines.append((text, max(0, len(text) - linked)))
+            lines.append((text, max(0, len(text) - linked), inside))
         words.clear()
         linked = 0
 
@@ -104,14 +107,17 @@ def page_lines(html: str) -> list[tuple[str, int]]:
                     pass
                 if aside_at and len(open_tags) < aside_at:
                     aside_at = 0
-                    lines.append(("", 0))
-                articles = open_tags.count("article")
+                    lines.append(("", 0, 0))
+                if inside and "article" not in open_tags and "main" not in open_tags:
+                    inside = 0
         elif tag not in VOID and not attributes.endswith("/"):
             if tag in ("p", "li") and tag in open_tags[-1:]:
                 open_tags.pop()
             open_tags.append(tag)
-            articles += tag == "article"
-            if not aside_at and _is_aside(tag, attributes, articles > 0):
+            if tag in ("article", "main") and not inside:
+                wholes += 1
+                inside = wholes
+            if not aside_at and _is_aside(tag, attributes, inside > 0):
                 aside_at = len(open_tags)
     if not html[at:].startswith("<"):
         add(html[at:])
@@ -122,7 +128,8 @@ def page_lines(html: str) -> list[tuple[str, int]]:
 def main_text(html: str) -> str:
     """The page's main text, a line for each block."""
     lines = page_lines(html)
-    lengths = [length for _, length in lines]
+    lengths = [length for _, length, _ in lines]
+    wholes = {inside for _, length, inside in lines if inside and length}
     ends = [0]
     for length in lengths:
         ends.append(ends[-1] + length)
@@ -139,8 +146,8 @@ def main_text(html: str) -> str:
     if start is not None:
         stretches.append((start, len(lengths)))
     most = max((ends[b] - ends[a] for a, b in stretches), default=0)
-    kept = [lines[i][0] for a, b in stretches if ends[b] - ends[a] >= LEAST_SHARE * most for i in range(a, b)]
-    return "\n".join(x for x in kept if x)
+    kept = {i for a, b in stretches if ends[b] - ends[a] >= LEAST_SHARE * most for i in range(a, b)}
+    return "\n".join(x for i, (x, _, inside) in enumerate(lines) if x and (i in kept or inside in wholes))
 
 
 def extract_main_text(frame: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

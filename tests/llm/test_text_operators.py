@@ -73,6 +73,16 @@ def test_main_text(spark, page, text):
     assert found.columns == ["page_id", "html", "text"] and found.first()["text"] == text
 
 
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_an_article_is_kept_whole(element):
+    linked = [f'<p><a href="/{i}">Linked {i}</a></p>' for i in range(6)]
+    inner = f"<header><h1><a href='/'>Headline</a></h1></header>{linked[0]}<p>{'long ' * 400}</p>{''.join(linked[1:5])}<aside>Side</aside><p>The end.</p>{linked[5]}"
+    page = f"<ul><li><a href='/x'>Elsewhere</a></li></ul><{element}>{inner}</{element}><div><a href='/y'>More</a></div><div></div><p>Small print</p>"
+    lines = html_text.main_text(page).split("\n")
+    assert lines[:3] == ["Headline", "Linked 0", ("long " * 400).strip()]
+    assert lines[3:9] == ["Linked 1", "Linked 2", "Linked 3", "Linked 4", "The end.", "Linked 5"]
+
+
 def _sentences(words, n, seed):
     pick = random.Random(seed)
     return [" ".join(pick.choices(words.split(), k=20)) for _ in range(n)]
