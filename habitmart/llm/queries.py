@@ -26,7 +26,9 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each page from its text, markup, address and host."""
     pages = html_text.extract_main_text(_table(spark, folder, "pages"), "html", "text")
     host = F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
-    declared = F.regexp_extract(F.substring("html", 1, 4096), r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]{2,3})""", 1)
+    # The page's first html tag, wherever it begins; comments before it may hold others.
+    tag = F.regexp_extract(F.regexp_replace("html", r"(?s)<!--.*?-->", ""), r"(?i)<html(?=[\s>])[^>]*", 0)
+    declared = F.regexp_extract(tag, r"""(?i)\slang\s*=\s*["']?([a-z]{2,3})""", 1)
     evidence = pages.select(
         "page_id", "url", "text", F.nullif(declared, F.lit("")).alias("declared"), F.nullif(host, F.lit("")).alias("host")
     ).select("*", F.regexp_extract("host", r"([^.]+)$", 1).alias("suffix"), F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1).alias("domain"))

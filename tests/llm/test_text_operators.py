@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from habitmart.llm import byte_bpe, html_text, language, licences, toxicity
+from habitmart.llm import byte_bpe, html_text, language, licences, queries, toxicity
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 ODD_TEXTS = [None, "", " ", "\n\n  \t", "a", "<|endoftext|>", "naïve café — 東京 🙂👩‍👩‍👧", "it's  we'll x", "\x00�", "ab" * 40_000, "aaaaaaaaab abababa", "१२३ x² Ⅷ"]
@@ -111,6 +111,14 @@ def test_a_rare_language_is_fitted_among_many_texts(spark):
     assert likeliest == [0] * 5 + [1] * 5
 
 
+def test_a_declaration_after_a_long_comment_counts(spark, tmp_path):
+    notice = f"<!-- <html lang='fr'> {'notice ' * 2000}-->"
+    rows = [(1, "http://a.example/", f"{notice}\n<html class='x' lang='de-AT'><p>Text</p>"), (2, "http://a.example/", "<p>Text</p>")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r["page_id"]: r["declared"] for r in queries.page_languages(spark, str(tmp_path)).collect()}
+    assert found == {1: "de", 2: None}
+
+
 def test_languages_without_any_declaration(spark):
     frame = spark.createDataFrame([(1, "some text", None)], "id int, text string, declared string")
     assert language.identify(frame, "text", "declared").first()["language"] is None
