@@ -1,8 +1,10 @@
 """Structured Streaming jobs that keep the facts current as snapshot files arrive.
 
 Listing rows (the ``snapshot_files`` schema) arrive as files in a landing folder, in any
-order; the decoded content of each file is in the static content tables.  Each micro-batch
-is handled in ``foreachBatch`` and writes a log under ``root``:
+order; the decoded content of each file lands in the content tables before its listing row.
+A handler takes a function that opens those tables and calls it in every batch, so it sees
+content added since the stream started; tables opened beforehand do where nothing is added.
+Each micro-batch is handled in ``foreachBatch`` and writes a log under ``root``:
 
 * ``winners/batch_id=N``: per owner, the arriving candidate of batch N that beats the owner's
   chosen file so far (newest ``modification_time``, then greatest path);
@@ -132,12 +134,20 @@ WINNER_SCHEMA = (StructType().add("owner_id", LongType()).add("file_id", LongTyp
                  .add("modification_time", TimestampType()).add("path", StringType()))
 
 
+#: The content tables, or a function that opens them as they are when it is called.
+Content = SnapshotTables | Callable[[], SnapshotTables]
+
+
+def _opened(content: Content) -> SnapshotTables:
+    return content() if callable(content) else content
+
+
 # -- per-owner fact upserts ---------------------------------------------------------------
 class FactUpsert:
     """``foreachBatch`` handler: newer snapshots replace all of their owner's fact rows."""
 
     def __init__(self, spark: SparkSession, root: str, discover: Callable[[DataFrame], DataFrame],
-                 facts_of: Callable[[SnapshotTables], DataFrame], content: SnapshotTables, fact_schema: StructType):
+                 facts_of: Callable[[SnapshotTables], DataFrame], content: Content, fact_schema: StructType):
         self.log = BatchLog(spark, root, WINNERS)
         self.discover = discover
         self.facts_of = facts_of
@@ -187,7 +197,7 @@ class FactUpsert:
                                F.col("k.modification_time").alias("modification_time"),
                                F.col("k.path").alias("path"))
         winning_listing = batch.join(winners.select("file_id"), "file_id", "left_semi")
-        rows = self.facts_of(self.content.restrict_files(winning_listing))
+        rows = self.facts_of(_opened(self.content).restrict_files(winning_listing))
         attempt = self.log.new_attempt()
         self.log.write(ROWS, rows, batch_id, attempt)
         self.log.write(WINNERS, winners, batch_id, attempt)
@@ -218,7 +228,7 @@ class FactUpsert:
         return self.log.spark.read.schema(self.fact_schema).parquet(f"{base}/{FACTS}")
 
 
-def usage_upsert(spark: SparkSession, root: str, content: SnapshotTables) -> FactUpsert:
+def usage_upsert(spark: SparkSession, root: str, content: Content) -> FactUpsert:
     from habitmart.schemas import FACT_USAGE_SCHEMA
 
     return FactUpsert(
@@ -227,7 +237,7 @@ def usage_upsert(spark: SparkSession, root: str, content: SnapshotTables) -> Fac
     )
 
 
-def habit_upsert(spark: SparkSession, root: str, content: SnapshotTables, divider: float = habit_ops.DEFAULT_DIVIDER) -> FactUpsert:
+def habit_upsert(spark: SparkSession, root: str, content: Content, divider: float = habit_ops.DEFAULT_DIVIDER) -> FactUpsert:
     from habitmart.schemas import FACT_HABITS_SCHEMA
 
     return FactUpsert(
@@ -246,13 +256,13 @@ DAY_SCHEMA = (StructType().add("owner_id", LongType()).add("date", DateType()).a
 class DailyTotals:
     """``foreachBatch`` handler keeping per-day totals of the newest export covering each day."""
 
-    def __init__(self, spark: SparkSession, root: str, content: SnapshotTables):
+    def __init__(self, spark: SparkSession, root: str, content: Content):
         self.log = BatchLog(spark, root, DAYS)
         self.content = content
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = discover_exports(batch).select("owner_id", "file_id", newest_first_key().alias("k"))
-        sheet = usage_ops.first_sheet(self.content.export_rows).join(
+        sheet = usage_ops.first_sheet(_opened(self.content).export_rows).join(
             arrivals.select("file_id"), "file_id", "left_semi").where(
             usage_ops.has_header(F.col("cells"), usage_ops.DEVICE_HEADER))
         covered = day_headers(sheet).select("file_id", polish_header_date(F.col("header")).alias("date")).where(

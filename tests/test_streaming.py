@@ -1,13 +1,15 @@
 """Streaming handlers: replayed and late batches, driven directly with static batches."""
 
 import os
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from habitmart.operators import habits as habit_ops
 from habitmart.operators import usage as usage_ops
 from habitmart.sources.snapshots import read_snapshot_tables
-from habitmart.streaming import DailyTotals, habit_upsert, usage_upsert
+from habitmart.streaming import DailyTotals, habit_upsert, listing_stream, run_stream, usage_upsert
 
 
 def _rows(df):
@@ -66,3 +68,26 @@ def test_daily_totals_follow_newest_export_per_day(spark, scratch, data_root):
     history = usage_history_upsert(tables).groupBy("owner_id", "date").agg(
         F.sum(F.col("usage_minutes").cast("decimal(18,2)")).cast("double").alias("total_minutes"))
     assert _rows(handler.current_totals()) == _rows(history)
+
+
+@pytest.mark.parametrize("make, current", [(usage_upsert, "current_facts"), (DailyTotals, "current_totals")])
+def test_content_added_after_the_stream_has_started(spark, scratch, data_root, make, current):
+    tables = read_snapshot_tables(spark, os.path.join(data_root, "sf0.001"))
+    listing = tables.snapshot_files.where(F.col("source") == "usage")
+    for rest in range(2):
+        listing.where(F.col("file_id") % 2 == rest).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    where = f"{scratch}/export_rows"
+    tables.export_rows.limit(0).write.parquet(where)
+    handler = make(spark, f"{scratch}/out", lambda: replace(tables, export_rows=spark.read.parquet(where)))
+    batches = []
+
+    def arrive(batch, batch_id):
+        tables.export_rows.join(batch.select("file_id"), "file_id", "left_semi").select(*tables.export_rows.columns).write.mode("append").parquet(where)
+        handler(batch, batch_id)
+        batches.append(batch_id)
+
+    run_stream(listing_stream(spark, f"{scratch}/landing", listing.schema), arrive, f"{scratch}/checkpoint").awaitTermination()
+    whole = make(spark, f"{scratch}/whole", tables)
+    whole(listing, 0)
+    found = _rows(getattr(handler, current)())
+    assert len(batches) == 2 and found and found == _rows(getattr(whole, current)())
