@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitmart.llm import byte_bpe, html_text, language, licences, mixing, ngram_join, sharding, top_scores, toxicity, vector_links
+from habitmart.llm import byte_bpe, divergence, html_text, language, licences, mixing, ngram_join, packing, sharding, top_scores, toxicity, vector_links
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
 TOXIC_FROM = 0.7
 
 
@@ -96,3 +97,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches, by inner product, of every fiftieth embedding among all others."""
     return top_scores.top_scores(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, "vec_id", "embedding")
+
+
+def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The place of each piece of each document in training sequences of at most 4,096 tokens."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
+    return packing.pack_documents(_table(spark, folder, "documents"), vocabulary).withColumn("piece", F.col("piece").cast("int"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the wording of each source differs from that of its language and of the other sources."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
