@@ -22,6 +22,7 @@ document has a piece; rows that repeat a key are documents of their own.
 from __future__ import annotations
 
 import functools
+import json
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -41,6 +42,9 @@ from habitmart.llm.words import word_lists
 KEPT_WORDS, KEPT_BYTES = 1 << 20, 64
 #: Words that are tokenized in one call.
 WORDS_AT_ONCE = 2000
+#: A normalizer that composes characters, evens out white space and makes lower case.
+LOWER_CASE = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]}
 
 
 class _WordTokens(dict):
@@ -56,8 +60,13 @@ class _WordTokens(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = self.ascii_tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        parts = json.loads(definition)
+        if parts["normalizer"] == LOWER_CASE:
+            # ASCII words need no more than lower case, which Python does much faster.
+            self.ascii_tokenizer = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
+            self.ascii_tokenizer.encode_special_tokens = True
 
     def learn(self, words: list[bytes]) -> None:
         if len(self) > KEPT_WORDS:  # frequent words were met first, so the first half stays
@@ -65,9 +74,17 @@ class _WordTokens(dict):
             self.clear()
             self.update(kept)
         new = [w for w in set(words) if w not in self]
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            some = new[at: at + WORDS_AT_ONCE]
-            found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in some], is_pretokenized=True, add_special_tokens=False)
+        if self.ascii_tokenizer is self.tokenizer:
+            self._learn(new, [w.decode("utf-8", "replace") for w in new], self.tokenizer)
+        else:
+            plain, other = [w for w in new if w.isascii()], [w for w in new if not w.isascii()]
+            self._learn(plain, [w.decode("ascii").lower() for w in plain], self.ascii_tokenizer)
+            self._learn(other, [w.decode("utf-8", "replace") for w in other], self.tokenizer)
+
+    def _learn(self, words: list[bytes], texts: list[str], tokenizer) -> None:
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at: at + WORDS_AT_ONCE]
+            found = tokenizer.encode(texts[at: at + WORDS_AT_ONCE], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
             ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1))).tolist()
             self.update((w, ids[a:b]) for w, a, b in zip(some, ends, ends[1:]))
