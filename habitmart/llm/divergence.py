@@ -35,8 +35,10 @@ from habitmart.llm.words import word_lists
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 #: Counted terms, or rows of a skyband, that a task holds before it hands on or reduces them.
 HELD = 1 << 20
-#: Cells of a matrix of shares, terms by sources.
-CELLS = 1 << 22
+#: Least cells of a matrix of shares, terms by sources.
+CELLS = 1 << 17
+#: Rows that a skyband's search compares with the kept ones at a time.
+COMPARED = 256
 TOTAL_SHARE = 10**9
 
 COUNTS = "lang string, source string, term binary, n long, docs long"
@@ -80,14 +82,18 @@ def skyband(rows: pa.Table, k: int) -> pa.Table:
     place = np.empty(len(rows), np.int64)
     place[pc.sort_indices(rows["term"]).to_numpy()] = np.arange(len(rows))
     totals = rows["total"].to_numpy()
-    kept = np.empty((2, len(rows)), np.int64)
+    kept, m = np.empty((2, len(rows)), np.int64), 0
     chosen = []
     # Only rows before a row can dominate it, and k of them that are kept do if any k do.
-    for i, (total, at) in enumerate(zip(totals.tolist(), place.tolist())):
-        m = len(chosen)
-        if m < k or np.count_nonzero((kept[0, :m] <= total) & (kept[1, :m] < at)) < k:
-            kept[:, m] = total, at
-            chosen.append(i)
+    for start in range(0, len(rows), COMPARED):
+        total, at = totals[start: start + COMPARED], place[start: start + COMPARED]
+        above = ((kept[0, :m] <= total[:, None]) & (kept[1, :m] < at[:, None])).sum(axis=1)
+        before = m
+        for i in np.flatnonzero(above < k).tolist():
+            if above[i] + np.count_nonzero((kept[0, before:m] <= total[i]) & (kept[1, before:m] < at[i])) < k:
+                kept[:, m] = total[i], at[i]
+                m += 1
+                chosen.append(start + i)
     return rows.take(pa.array(chosen, pa.int64()))
 
 
@@ -158,7 +164,9 @@ def source_divergence(frame: DataFrame, text: str = "text", lang: str = "lang",
         "q", _share(F.col("total"), F.col("lang_words") + F.col("terms")))
     p, q = F.col("p"), F.col("q")
 
-    blocks = F.ceil(F.col("terms") * F.col("sources") / CELLS).cast("int")
+    # A block has more cells than pairs, so its sums are fewer than the shares that it reads.
+    cells_each = F.greatest(F.lit(CELLS), 4 * F.col("sources") * F.col("sources"))
+    blocks = F.ceil(F.col("terms") * F.col("sources") / cells_each).cast("int")
     left = shares.select("lang", F.pmod(F.xxhash64("term"), blocks).cast("int").alias("block"), "source", "term", "p")
     right = groups.select("lang", F.explode(F.sequence(F.lit(0), F.greatest(blocks - 1, F.lit(0)))).alias("block"), "source", _share(1, size).alias("p"))
     sums = left.groupBy("lang", "block").cogroup(right.groupBy("lang", "block")).applyInArrow(_pair_sums, "lang string, source string, item string, value long")
