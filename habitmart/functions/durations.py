@@ -23,7 +23,8 @@ def duration_minutes(text: Column) -> Column:
     h = _unit_amount(lowered, "h", "double")
     m = _unit_amount(lowered, "m", "double")
     s = _unit_amount(lowered, "s", "double")
-    return F.coalesce(F.round(h * 60.0 + m + s / 60.0, 2), F.lit(0.0))
+    # Most cells of a sheet are "0s"; they need no search.
+    return F.when(text == "0s", F.lit(0.0)).otherwise(F.coalesce(F.round(h * 60.0 + m + s / 60.0, 2), F.lit(0.0)))
 
 
 def duration_seconds(text: Column) -> Column:

@@ -28,6 +28,7 @@ from habitmart.plans.mart import (
     mart_row_counts as mart_row_count_frame,
 )
 from habitmart.plans.store import MartStore
+from habitmart.plans.usage_history import UsageHistory
 from habitmart.plans.workspace import run_folder
 from habitmart.sources import snapshots as snap
 
@@ -170,24 +171,27 @@ def fact_habits(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read(FACT_HABITS_TABLE)
 
 
+def _built_mart(spark: SparkSession, base_dir: str) -> tuple[DataFrame, MartStore]:
+    """Ingest both sources, build and publish the mart: (row-count audit, its store)."""
+    folder = run_folder(spark, "mart")
+    raw_usage, raw_habits = _raw_extracts(spark, base_dir, f"{folder}/staged")
+    store = MartStore(spark, f"{folder}/mart")
+    return build_mart_tables(spark, raw_usage, raw_habits, store), store
+
+
 def dim_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish ``dim_calendar`` (replacing it) and return its published rows."""
-    store = MartStore(spark, run_folder(spark, "mart"))
-    params = MartParams()
-    store.replace(CALENDAR_TABLE, calendar_plan.dim_calendar(spark, params.start, params.end))
-    return store.read(CALENDAR_TABLE)
+    """The calendar that a mart run over the snapshots publishes."""
+    return _built_mart(spark, base_dir)[1].read(CALENDAR_TABLE)
 
 
 def date_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    params = MartParams()
-    return calendar_plan.date_series(spark, params.start, params.end)
+    """The days of the calendar that a mart run over the snapshots publishes."""
+    return dim_calendar(spark, base_dir).select(F.col("date").alias("datum"))
 
 
 def build_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest both sources, build and publish the mart, return its row-count audit."""
-    folder = run_folder(spark, "mart")
-    raw_usage, raw_habits = _raw_extracts(spark, base_dir, f"{folder}/staged")
-    return build_mart_tables(spark, raw_usage, raw_habits, MartStore(spark, f"{folder}/mart"))
+    return _built_mart(spark, base_dir)[0]
 
 
 def mart_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -421,7 +425,10 @@ def export_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def usage_history_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.usage_history_upsert(_tables(spark, base_dir))
+    """All exports merged into a new usage history; later merges take in only what is new."""
+    merged = UsageHistory(spark, run_folder(spark, "usage-history"))
+    merged.merge(_tables(spark, base_dir))
+    return merged.read()
 
 
 # -- whole runs -------------------------------------------------------------------------

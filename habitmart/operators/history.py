@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitmart.functions import polish_header_date
+from habitmart.functions import duration_minutes, polish_header_date
 from habitmart.operators.quality import day_headers
-from habitmart.operators.usage import first_sheet, has_header, unpivot_usage, usage_cells, DEVICE_HEADER
+from habitmart.operators.usage import DEVICE_HEADER, app_cell, device_cell, first_sheet, has_header
 from habitmart.sources.snapshots import SnapshotTables, discover_backups, discover_exports, newest_first_key
 
 
@@ -72,34 +72,30 @@ def export_coverage_gaps(tables: SnapshotTables) -> DataFrame:
     )
 
 
-def candidate_usage_cells(tables: SnapshotTables) -> DataFrame:
-    """Every candidate export with a device column, read like the newest one, before filtering."""
-    cand = discover_exports(tables.snapshot_files).select("file_id")
-    sheet = first_sheet(tables.export_rows).join(cand, "file_id", "left_semi")
-    return usage_cells(unpivot_usage(sheet))
-
-
 def day_deciders(tables: SnapshotTables) -> DataFrame:
-    """(owner_id, date) -> file_id of the newest candidate export with that day column."""
+    """(file_id, owner_id, days): the day columns of each export that no newer export covers.
+
+    ``days`` holds each such column's position and date.  Headers are parsed once for each
+    file, not for each cell.
+    """
     files = discover_exports(tables.snapshot_files)
     sheet = first_sheet(tables.export_rows).join(files.select("file_id"), "file_id", "left_semi").where(
         has_header(F.col("cells"), DEVICE_HEADER))
-    dates = day_headers(sheet).select("file_id", polish_header_date(F.col("header")).alias("date")).where(
-        F.col("date").isNotNull()).distinct()
-    ranked = dates.join(files, "file_id").groupBy("owner_id", "date").agg(
-        F.max(newest_first_key()).alias("best"))
-    return ranked.select("owner_id", "date", F.col("best.file_id").alias("file_id"))
-
-
-def usage_history_upsert(tables: SnapshotTables) -> DataFrame:
-    """Usage history where the newest export covering a day decides that day."""
-    cells = candidate_usage_cells(tables).where(F.col("usage_minutes") > 0).where(F.col("date").isNotNull())
-    return cells.join(day_deciders(tables), ["owner_id", "date", "file_id"], "left_semi").select(
-        "owner_id", "date", "aplikacja", "urzadzenie", "usage_minutes", "file_id")
-
-
-def merge_usage_history(history: DataFrame, tables: SnapshotTables, changed_owners: DataFrame) -> DataFrame:
-    """Merge step: recompute only ``changed_owners`` and keep everyone else's rows."""
-    owners = changed_owners.select("owner_id").distinct()
-    scoped = tables.restrict_files(tables.snapshot_files.join(owners, "owner_id", "left_semi"))
-    return history.join(owners, "owner_id", "left_anti").unionByName(usage_history_upsert(scoped))
+    columns = day_headers(sheet).select("file_id", "position", polish_header_date(F.col("header")).alias("date"))
+    dated = columns.where(F.col("date").isNotNull()).join(files, "file_id")
+    newest = Window.partitionBy("owner_id", "date")  # as many rows as files that cover the day
+    deciding = dated.withColumn("best", F.max(newest_first_key()).over(newest)).where(F.col("best.file_id") == F.col("file_id"))
+    return deciding.groupBy("file_id", "owner_id").agg(F.collect_list(F.struct("position", "date")).alias("days"))
+
+
+def usage_history(tables: SnapshotTables) -> DataFrame:
+    """Usage history where the newest export covering a day decides that day.
+
+    Only the cells of deciding days are taken out of the sheets.
+    """
+    rows = first_sheet(tables.export_rows).select("file_id", "cells").join(day_deciders(tables), "file_id")
+    cells = F.col("cells")
+    days = rows.select("owner_id", app_cell(cells).alias("aplikacja"), device_cell(cells).alias("urzadzenie"), "file_id",
+                       F.explode(F.transform("days", lambda d: F.struct(d["date"].alias("date"), F.get(cells, d["position"].cast("int") - 1)["cell"].alias("cell")))).alias("day"))
+    minutes = days.select("owner_id", "day.date", "aplikacja", "urzadzenie", duration_minutes(F.col("day.cell")).alias("usage_minutes"), "file_id")
+    return minutes.where(F.col("usage_minutes") > 0)

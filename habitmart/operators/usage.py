@@ -112,20 +112,24 @@ def unpivot_usage(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def with_minutes(unpivoted: DataFrame) -> DataFrame:
+    return unpivoted.withColumn("usage_minutes", duration_minutes(F.col("duration_raw")))
+
+
 def usage_cells(unpivoted: DataFrame) -> DataFrame:
     """Unpivoted cells with their parsed date and minutes (before the positive filter)."""
-    return unpivoted.withColumn("date", polish_header_date(F.col("raw_date"))).withColumn(
-        "usage_minutes", duration_minutes(F.col("duration_raw"))
-    )
+    return with_minutes(unpivoted).withColumn("date", polish_header_date(F.col("raw_date")))
 
 
 def positive_usage(cells_with_minutes: DataFrame) -> DataFrame:
-    return cells_with_minutes.where(F.col("usage_minutes") > 0).select(*USAGE_COLUMNS)
+    """Cells with usage; only their dates are parsed, most cells being empty."""
+    kept = cells_with_minutes.where(F.col("usage_minutes") > 0)
+    return kept.withColumn("date", polish_header_date(F.col("raw_date"))).select(*USAGE_COLUMNS)
 
 
 def ingest_usage(tables: SnapshotTables) -> DataFrame:
     """Positive daily minutes per app and device from each owner's newest export."""
-    return positive_usage(usage_cells(unpivot_usage(chosen_first_sheet(tables))))
+    return positive_usage(with_minutes(unpivot_usage(chosen_first_sheet(tables))))
 
 
 def fact_usage(raw_usage: DataFrame) -> DataFrame:

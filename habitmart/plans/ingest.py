@@ -52,7 +52,7 @@ def ingest_usage(spark: SparkSession, tables: SnapshotTables, staged_path: str,
     """
     before = Observation("usage_before")
     after = Observation("usage_after")
-    cells = usage_ops.usage_cells(usage_ops.unpivot_usage(usage_ops.chosen_first_sheet(tables)))
+    cells = usage_ops.with_minutes(usage_ops.unpivot_usage(usage_ops.chosen_first_sheet(tables)))
     cells = cells.observe(before, F.count(F.lit(1)).alias("rows_before"))
     kept = usage_ops.positive_usage(cells).observe(after, F.count(F.lit(1)).alias("rows_after"))
     stage(kept, staged_path, fmt)

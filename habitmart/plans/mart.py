@@ -1,9 +1,9 @@
 """The star schema: ``fact_stayfree``, ``fact_habits`` and ``dim_calendar``.
 
-``build_mart`` writes the three tables as one new version of a :class:`MartStore`,
-hides the obsolete ``master_table``, and publishes everything at once.  If the job stops
-midway, readers still see the previous complete mart; running it again writes a fresh
-version and publishes the same tables an uninterrupted run would.
+``build_mart`` writes the three tables as one run of a :class:`MartStore` and publishes them
+at once, which also removes the obsolete ``master_table``.  If the job stops midway, readers
+still see the previous complete mart; running it again publishes the same tables an
+uninterrupted run would.
 """
 
 from __future__ import annotations
@@ -67,23 +67,22 @@ def build_mart(spark: SparkSession, raw_usage: DataFrame, raw_habits: DataFrame,
                extra: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write, clean up, publish; return the audit ``(table_name, row_count)``, itself published.
 
-    ``extra`` tables (such as the quarantine list) are written in the same version and
-    published together with the mart, outside the audit.  ``stop_after`` stops the job after
+    ``extra`` tables (such as the quarantine list) are published together with the mart,
+    outside the audit.  ``stop_after`` stops the job after
     that many mart tables are written, before publishing.
     """
     check_divider(params.divider)
-    version = store.new_version()
+    run = store.new_run()
     counts: dict[str, int] = {}
     for i, (name, frame) in enumerate(mart_frames(spark, raw_usage, raw_habits, params).items()):
         if stop_after is not None and i >= stop_after:
             raise StopRequested(f"stopped after {i} of {len(MART_TABLES)} tables")
-        counts[name] = store.write(name, frame, version)
+        counts[name] = run.write(name, frame)
     for name, frame in (extra or {}).items():
-        store.write(name, frame, version)
+        run.write(name, frame)
     audit = audit_frame(spark, counts)
-    store.write(AUDIT_TABLE, audit, version)
-    store.drop(LEGACY_TABLE, version)
-    store.publish(version)
+    run.write(AUDIT_TABLE, audit)
+    store.publish(run, drop=(LEGACY_TABLE,))
     return audit
 
 

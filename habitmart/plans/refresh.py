@@ -1,16 +1,15 @@
 """Incremental refresh of the mart: rebuild only owners whose newest snapshot changed.
 
-A manifest table, published with the facts, records each owner's chosen file per source
-and the mart parameters it was built with.  A refresh:
+The facts are stored by owner bucket (:class:`OwnerTable`).  A manifest records each owner's
+chosen file per source and the mart parameters it was built with.  A refresh:
 
-1. chooses the newest snapshots of the current listing and compares them with the
-   manifest of the previous run (a join on ``(owner_id, source)``, one row per owner);
-2. rebuilds the facts of changed owners only: the published facts minus those owners'
-   rows, plus rows extracted from their newly chosen files;
-3. writes the facts, then the new manifest last, and publishes them in one step.
+1. chooses the newest snapshots of the current listing and compares them with the manifest;
+2. reads the content of changed owners' newly chosen files and replaces those owners' rows;
+   buckets without a changed owner aren't touched;
+3. publishes the new manifest last, so a refresh that stopped early does the same work again.
 
-Changed mart parameters (divider or calendar bounds) rebuild every owner.  The result
-equals a full rebuild because each owner's rows depend only on that owner's chosen file.
+Changed mart parameters (divider or calendar bounds) rebuild every owner.  The result equals a
+full build because each owner's rows depend only on that owner's chosen file.
 """
 
 from __future__ import annotations
@@ -22,69 +21,58 @@ from habitmart.operators import habits as habit_ops
 from habitmart.operators import usage as usage_ops
 from habitmart.plans.calendar import dim_calendar
 from habitmart.plans.mart import CALENDAR_TABLE, FACT_HABITS_TABLE, FACT_USAGE_TABLE, MartParams
+from habitmart.plans.owner_table import BUCKETS, OwnerTable
 from habitmart.plans.store import MartStore
+from habitmart.schemas import FACT_HABITS_SCHEMA, FACT_USAGE_SCHEMA
 from habitmart.sources.snapshots import HABITS_SOURCE, USAGE_SOURCE, SnapshotTables, candidate_snapshots, latest_snapshot
 
 MANIFEST_TABLE = "snapshot_manifest"
 
 
-def params_fingerprint(params: MartParams) -> str:
-    return f"divider={params.divider!r};start={params.start.isoformat()};end={params.end.isoformat()}"
-
-
-def _changed_owners(status: DataFrame, previous: DataFrame | None, source: str) -> DataFrame:
-    """Owners of ``source`` to rebuild: chosen file differs from the previous run's, or vanished."""
-    now = status.where(F.col("source") == source)
-    rebuilt = now.where(F.col("action") == "rebuilt").select("owner_id")
-    if previous is None:
-        return rebuilt
-    gone = previous.where(F.col("source") == source).select("owner_id").join(
-        now.select("owner_id"), "owner_id", "left_anti")
-    return rebuilt.unionByName(gone)
-
-
-def refresh_mart(spark: SparkSession, tables: SnapshotTables, store: MartStore,
-                 params: MartParams = MartParams()) -> DataFrame:
-    """Bring the mart in ``store`` up to date with ``tables``; return the manifest rows.
-
-    Returned columns: ``owner_id, source, file_id, action`` with action ``kept`` (chosen
-    file unchanged, rows reused) or ``rebuilt``.
-    """
-    fingerprint = params_fingerprint(params)
-    chosen = latest_snapshot(candidate_snapshots(tables.snapshot_files)).select("owner_id", "source", "file_id")
-    have_mart = all(store.table_path(t) is not None for t in (FACT_USAGE_TABLE, FACT_HABITS_TABLE, MANIFEST_TABLE))
-    previous = store.read(MANIFEST_TABLE) if have_mart else None
-    same_params = previous is not None and previous.where(
-        F.col("params") != F.lit(fingerprint)).limit(1).count() == 0
-    if not same_params:
-        previous = None
-    if previous is None:
-        status = chosen.withColumn("action", F.lit("rebuilt"))
-    else:
-        prev = previous.select("owner_id", "source", F.col("file_id").alias("prev_file_id"))
-        status = chosen.join(prev, ["owner_id", "source"], "left").select(
-            "owner_id", "source", "file_id",
-            F.when(F.col("prev_file_id") == F.col("file_id"), F.lit("kept")).otherwise(F.lit("rebuilt")).alias("action"),
-        )
-
-    def scoped(source: str) -> SnapshotTables:
-        owners = _changed_owners(status, previous, source)
-        files = tables.snapshot_files.join(owners, "owner_id", "left_semi")
-        return tables.restrict_files(files)
-
-    new_usage = usage_ops.fact_usage(usage_ops.ingest_usage(scoped(USAGE_SOURCE)))
-    new_habits = habit_ops.fact_habits(habit_ops.ingest_habits(scoped(HABITS_SOURCE)), params.divider)
-    if previous is not None:
-        usage_out = _changed_owners(status, previous, USAGE_SOURCE)
-        habits_out = _changed_owners(status, previous, HABITS_SOURCE)
-        new_usage = store.read(FACT_USAGE_TABLE).join(usage_out, "owner_id", "left_anti").unionByName(new_usage)
-        new_habits = store.read(FACT_HABITS_TABLE).join(habits_out, "owner_id", "left_anti").unionByName(new_habits)
-
-    version = store.new_version()
-    store.write(FACT_USAGE_TABLE, new_usage, version)
-    store.write(FACT_HABITS_TABLE, new_habits, version)
-    if previous is None or store.table_path(CALENDAR_TABLE) is None:
-        store.write(CALENDAR_TABLE, dim_calendar(spark, params.start, params.end), version)
-    store.write(MANIFEST_TABLE, status.withColumn("params", F.lit(fingerprint)), version)
-    store.publish(version)
-    return store.read(MANIFEST_TABLE).select("owner_id", "source", "file_id", "action")
+class RefreshedMart:
+    """A mart under ``root`` that refreshes bring up to date."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.spark = spark
+        self.store = MartStore(spark, f"{root.rstrip('/')}/manifest")
+        self.facts = {
+            USAGE_SOURCE: OwnerTable(spark, f"{root.rstrip('/')}/{FACT_USAGE_TABLE}", FACT_USAGE_SCHEMA, buckets),
+            HABITS_SOURCE: OwnerTable(spark, f"{root.rstrip('/')}/{FACT_HABITS_TABLE}", FACT_HABITS_SCHEMA, buckets),
+        }
+
+    def read(self, name: str) -> DataFrame:
+        table = {FACT_USAGE_TABLE: self.facts[USAGE_SOURCE], FACT_HABITS_TABLE: self.facts[HABITS_SOURCE]}.get(name, self.store)
+        return table.read() if isinstance(table, OwnerTable) else table.read(name)
+
+    def refresh(self, tables: SnapshotTables, params: MartParams = MartParams()) -> DataFrame:
+        """Bring the mart up to date with ``tables``; return the manifest.
+
+        Returned columns: ``owner_id, source, file_id, action`` with action ``kept`` (chosen
+        file unchanged, rows reused) or ``rebuilt``.
+        """
+        fingerprint = f"divider={params.divider!r};start={params.start.isoformat()};end={params.end.isoformat()}"
+        published = self.store.current()
+        before = published.read(MANIFEST_TABLE) if MANIFEST_TABLE in published.tables else None
+        if before is not None and not before.where(F.col("params") != fingerprint).isEmpty():
+            before = None
+        chosen = latest_snapshot(candidate_snapshots(tables.snapshot_files)).select("owner_id", "source", "file_id")
+        known = chosen.limit(0) if before is None else before.select("owner_id", "source", "file_id")
+        # The owners that have lost all their files stand here without one until the end.
+        compared = chosen.join(known.withColumnRenamed("file_id", "known"), ["owner_id", "source"], "full_outer").select(
+            "owner_id", "source", "file_id", F.when(F.col("file_id") == F.col("known"), "kept").otherwise("rebuilt").alias("action"))
+        run = self.store.new_run()
+        run.write("compared", compared)
+        status = self.spark.read.parquet(run.tables.pop("compared"))
+
+        facts_of = {
+            USAGE_SOURCE: lambda t: usage_ops.fact_usage(usage_ops.ingest_usage(t)),
+            HABITS_SOURCE: lambda t: habit_ops.fact_habits(habit_ops.ingest_habits(t), params.divider),
+        }
+        for source, table in self.facts.items():
+            changed = status.where((F.col("source") == source) & (F.col("action") == "rebuilt"))
+            table.replace(facts_of[source](tables.only_files(changed)), None if before is None else changed)
+        if before is None:
+            run.write(CALENDAR_TABLE, dim_calendar(self.spark, params.start, params.end))
+        run.write(MANIFEST_TABLE, status.where(F.col("file_id").isNotNull()).withColumn("params", F.lit(fingerprint)))
+        self.store.publish(run)
+        return self.store.read(MANIFEST_TABLE).select("owner_id", "source", "file_id", "action")

@@ -1,121 +1,110 @@
-"""A mart folder whose tables are replaced atomically for readers.
+"""A mart whose tables are replaced atomically for readers.
 
-Each write of a table goes to a fresh version folder ``<root>/<table>/v=<n>``; nothing is
-overwritten in place.  A run publishes by creating the marker ``<root>/_published/v=<n>``
-after all of its tables are written.  Readers resolve the highest published version
-``P`` and read, for each table, its highest version ``<= P``.  A run stopped midway leaves
-only unpublished folders, which readers never see, so old and new tables never mix.  A run
-may rewrite only some tables; the others keep their newest *published* version.
+A run writes its tables into a new folder with a random name and publishes them by replacing
+one small file, which names the folder of each table.  A reader looks at that file once and
+opens all tables from what it says, so it never mixes two runs and never sees a table that is
+only half written; a run that stops early has changed nothing for anyone.
 
-File-system access goes through the Hadoop ``FileSystem`` of the session, so the root may
-be any URI the cluster can write (HDFS, object stores, a shared mount).
+File access goes through the session's Hadoop file system, so the root may be any address that
+the cluster can write to.  Writers of different tables take turns; the last of several writers
+of the same tables wins as a whole.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_PUBLISHED = "_published"
-_DROPPED = "_DROPPED"
+
+def read_pointer(spark: SparkSession, path: str) -> str | None:
+    """The text that :func:`write_pointer` last put at ``path``."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return None
+    stream = files.open(target)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_pointer(spark: SparkSession, path: str, text: str) -> None:
+    """Replace the small file at ``path``; readers find the old text or the new one."""
+    context = spark.sparkContext
+    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    target, fresh = hadoop.Path(path), hadoop.Path(f"{path}-{uuid.uuid4().hex}")
+    files = target.getFileSystem(conf)
+    stream = files.create(fresh, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = context._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(files.getUri(), conf).rename(files.makeQualified(fresh), files.makeQualified(target), options)
+
+
+class Run:
+    """Tables of one run, not visible to readers until they are published."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.tables: dict[str, str] = {}
+
+    def write(self, name: str, frame: DataFrame) -> int:
+        """Write a table; return its number of rows."""
+        counted = Observation()
+        frame.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{self.folder}/{name}")
+        self.tables[name] = f"{self.folder}/{name}"
+        return int(counted.get["n"])
+
+
+class PublishedMart:
+    """The tables that were published when this was opened."""
+
+    def __init__(self, spark: SparkSession, tables: dict[str, str]):
+        self.spark = spark
+        self.tables = tables
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise FileNotFoundError(f"the mart has no published table {name!r}")
+        return self.spark.read.parquet(self.tables[name])
 
 
 class MartStore:
-    """Versioned Parquet tables under one root folder."""
+    """Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    # -- versions ---------------------------------------------------------------------
-    def _versions(self, folder: str) -> list[int]:
-        path = self._Path(f"{self.root}/{folder}")
-        if not self._fs.exists(path):
-            return []
-        out = []
-        for status in self._fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v="):
-                try:
-                    out.append(int(name[2:]))
-                except ValueError:
-                    continue
-        return sorted(out)
-
-    def published_version(self) -> int | None:
-        versions = self._versions(_PUBLISHED)
-        return versions[-1] if versions else None
-
-    def _table_names(self) -> list[str]:
-        root = self._Path(self.root)
-        if not self._fs.exists(root):
-            return []
-        return sorted(
-            s.getPath().getName() for s in self._fs.listStatus(root)
-            if s.isDirectory() and not s.getPath().getName().startswith("_")
-        )
-
-    def new_version(self) -> int:
-        """A version number no earlier attempt (published or not) has used."""
-        used = self._versions(_PUBLISHED)
-        for name in self._table_names():
-            used += self._versions(name)
-        return (max(used) + 1) if used else 1
-
-    def _table_version(self, name: str) -> int | None:
-        """Newest version of ``name`` written by a run that published."""
-        published = set(self._versions(_PUBLISHED))
-        candidates = [v for v in self._versions(name) if v in published]
-        return candidates[-1] if candidates else None
-
-    def table_path(self, name: str) -> str | None:
-        """Folder of the published content of ``name``, or None if absent or dropped."""
-        version = self._table_version(name)
-        if version is None:
-            return None
-        folder = f"{self.root}/{name}/v={version}"
-        if self._fs.exists(self._Path(f"{folder}/{_DROPPED}")):
-            return None
-        return folder
+        self._pointer = f"{self.root}/published.json"
+
+    def current(self) -> PublishedMart:
+        """What is published now; tables read from it belong together."""
+        return PublishedMart(self.spark, json.loads(read_pointer(self.spark, self._pointer) or "{}"))
 
     def tables(self) -> list[str]:
-        return [n for n in self._table_names() if self.table_path(n) is not None]
+        return sorted(self.current().tables)
 
-    # -- reading and writing ----------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        path = self.table_path(name)
-        if path is None:
-            raise FileNotFoundError(f"mart table {name!r} is not published under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def write(self, name: str, frame: DataFrame, version: int) -> int:
-        """Write ``frame`` as version ``version`` of ``name`` (unpublished); return its row count."""
-        obs = Observation(f"rows_{name}_{version}")
-        frame.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
-            f"{self.root}/{name}/v={version}"
-        )
-        return int(obs.get["n"])
-
-    def drop(self, name: str, version: int) -> bool:
-        """Hide ``name`` from version ``version`` on, if it is currently published."""
-        if self.table_path(name) is None:
-            return False
-        folder = self._Path(f"{self.root}/{name}/v={version}")
-        self._fs.mkdirs(folder)
-        self._fs.create(self._Path(f"{self.root}/{name}/v={version}/{_DROPPED}"), False).close()
-        return True
-
-    def publish(self, version: int) -> None:
-        """Make every table written as ``version`` visible at once."""
-        self._fs.mkdirs(self._Path(f"{self.root}/{_PUBLISHED}"))
-        self._fs.create(self._Path(f"{self.root}/{_PUBLISHED}/v={version}"), False).close()
+        return self.current().read(name)
+
+    def new_run(self) -> Run:
+        return Run(f"{self.root}/run-{uuid.uuid4().hex}")
+
+    def publish(self, run: Run, drop: tuple[str, ...] = ()) -> None:
+        """Show all tables of ``run`` at once, and no longer those named in ``drop``."""
+        kept = {name: path for name, path in self.current().tables.items() if name not in drop}
+        write_pointer(self.spark, self._pointer, json.dumps(kept | run.tables, indent=1))
 
     def replace(self, name: str, frame: DataFrame) -> int:
-        """Replace one table as a whole; readers see the old or the new content, never a mix."""
-        version = self.new_version()
-        count = self.write(name, frame, version)
-        self.publish(version)
+        """Replace one table as a whole; return its number of rows."""
+        run = self.new_run()
+        count = run.write(name, frame)
+        self.publish(run)
         return count

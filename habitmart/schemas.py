@@ -28,6 +28,9 @@ RAW_USAGE_SCHEMA = StructType([
 
 FACT_USAGE_SCHEMA = RAW_USAGE_SCHEMA
 
+#: Usage facts and the export that decided their day.
+USAGE_HISTORY_SCHEMA = StructType([*FACT_USAGE_SCHEMA.fields, StructField("file_id", LongType())])
+
 FACT_HABITS_SCHEMA = StructType([
     StructField("owner_id", LongType()),
     StructField("date", DateType()),

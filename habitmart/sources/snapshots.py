@@ -42,6 +42,18 @@ class SnapshotTables:
             export_rows=self.export_rows.join(ids, "file_id", "left_semi"),
         )
 
+    def only_files(self, files: DataFrame) -> "SnapshotTables":
+        """The same tables with only the files named in ``files``, for jobs on a few of them.
+
+        Content is appended as files arrive, so the range of their ids is passed on to the
+        scans, which skip what lies outside it.
+        """
+        low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
+        near = F.col("file_id").between(low, high)
+        return SnapshotTables(*(t.where(near) for t in (
+            self.snapshot_files, self.backup_habits, self.backup_repetitions, self.export_rows,
+        ))).restrict_files(self.snapshot_files.where(near).join(files.select("file_id"), "file_id", "left_semi"))
+
 
 def read_snapshot_tables(spark: SparkSession, base_dir: str) -> SnapshotTables:
     """Read the four snapshot tables stored as ``<base_dir>/<name>.parquet``."""

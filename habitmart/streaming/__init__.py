@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep facts current as snapshot files arrive."""
 
 from habitmart.streaming.upserts import (
-    BatchLog,
     DailyTotals,
     FactUpsert,
     habit_upsert,
@@ -10,4 +9,4 @@ from habitmart.streaming.upserts import (
     usage_upsert,
 )
 
-__all__ = ["BatchLog", "DailyTotals", "FactUpsert", "habit_upsert", "listing_stream", "run_stream", "usage_upsert"]
+__all__ = ["DailyTotals", "FactUpsert", "habit_upsert", "listing_stream", "run_stream", "usage_upsert"]

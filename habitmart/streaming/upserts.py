@@ -1,37 +1,18 @@
 """Structured Streaming jobs that keep the facts current as snapshot files arrive.
 
-Listing rows (the ``snapshot_files`` schema) arrive as files in a landing folder, in any
-order; the decoded content of each file lands in the content tables before its listing row.
-A handler takes a function that opens those tables and calls it in every batch, so it sees
-content added since the stream started; tables opened beforehand do where nothing is added.
-Each micro-batch is handled in ``foreachBatch`` and writes a log under ``root``:
-
-* ``winners/batch_id=N``: per owner, the arriving candidate of batch N that beats the owner's
-  chosen file so far (newest ``modification_time``, then greatest path);
-* ``rows/batch_id=N``: the fact rows of those winners.
-
-Each call of the handler writes a new attempt folder under the batch id and never touches
-older ones; a batch counts once an attempt's ``winners`` folder is complete (written last,
-marked by ``_SUCCESS``), and readers take one complete attempt per batch, so a batch
-replayed after a crash is neither lost nor counted twice.  Structured Streaming's
-checkpoint makes sure no batch is skipped.  Current facts are the
-rows of each owner's latest winning batch: an upsert per owner with O(batch) writes, never a
-rewrite of the whole table.
-
-``FactUpsert.compact`` folds every complete batch into one published table (the current
-facts plus each owner's current winner) under ``compacted/upto=N/attempt=<id>``.  Readers
-then start from the newest complete compaction and read only the batches after it, so the
-cost of a read stops growing with the length of the log.  Batches are kept, so a batch
-replayed after a compaction is decided from a compaction that folds only earlier batches.
-
-The daily totals job logs, per arriving export and covered day, the day's total and the
-export's order key; the total of a day is the one of the newest export covering it, so a
-late older file never changes anything.
+Listing rows (the ``snapshot_files`` schema) arrive as files in a landing folder, in any order;
+the decoded content of each file lands in the content tables before its listing row.  A handler
+takes a function that opens those tables and calls it in every batch, so it sees content added
+since the stream started; tables opened beforehand do where nothing is added.
+
+Each micro-batch is handled in ``foreachBatch``.  State and results are tables by owner bucket
+(:class:`OwnerTable`), and a batch replaces the rows of just the owners whom its files concern.
+Files that the owner's newest one beats change nothing, so a batch replayed after a crash, or an
+older file that comes late, leaves the tables as they are.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,25 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType, TimestampType
 
-from habitmart.functions import exact_minutes_sum, polish_header_date
+from habitmart.functions import duration_minutes, exact_minutes_sum, polish_header_date
 from habitmart.operators import habits as habit_ops
 from habitmart.operators import usage as usage_ops
 from habitmart.operators.quality import day_headers
-from habitmart.sources.snapshots import (
-    HABITS_SOURCE,
-    USAGE_SOURCE,
-    SnapshotTables,
-    discover_backups,
-    discover_exports,
-    newest_first_key,
-)
-
-WINNERS = "winners"
-ROWS = "rows"
-DAYS = "days"
-COMPACTED = "compacted"
-FACTS = "facts"
-_SUCCESS = "_SUCCESS"
+from habitmart.plans.owner_table import BUCKETS, OwnerTable
+from habitmart.schemas import FACT_HABITS_SCHEMA, FACT_USAGE_SCHEMA
+from habitmart.sources.snapshots import SnapshotTables, discover_backups, discover_exports, newest_first_key
+
+#: The content tables, or a function that opens them as they are when it is called.
+Content = SnapshotTables | Callable[[], SnapshotTables]
+
+NEWEST_SCHEMA = (StructType().add("owner_id", LongType()).add("file_id", LongType())
+                 .add("modification_time", TimestampType()).add("path", StringType()))
 
 
 def listing_stream(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -66,171 +41,56 @@ def listing_stream(spark: SparkSession, landing: str, schema: StructType, files_
             .parquet(landing))
 
 
-# -- the batch log ------------------------------------------------------------------------
-class BatchLog:
-    """Batch-numbered output under ``<root>/<part>/batch_id=N/attempt=<id>``.
-
-    Every call of a batch handler is an *attempt* with its own folders, so nothing is ever
-    overwritten or deleted.  An attempt is complete once its ``commit_part`` folder (written
-    last) has ``_SUCCESS``.  A replayed batch computes the same output as its first attempt,
-    so readers may take any complete attempt; they take the greatest attempt id.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, commit_part: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.commit_part = commit_part
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def new_attempt(self) -> str:
-        return uuid.uuid4().hex
-
-    def path(self, part: str, batch_id: int, attempt: str) -> str:
-        return f"{self.root}/{part}/batch_id={batch_id}/attempt={attempt}"
-
-    def write(self, part: str, frame: DataFrame, batch_id: int, attempt: str) -> None:
-        frame.write.mode("errorifexists").parquet(self.path(part, batch_id, attempt))
-
-    def _children(self, folder: str, prefix: str) -> list[str]:
-        path = self._Path(folder)
-        if not self._fs.exists(path):
-            return []
-        return [s.getPath().getName()[len(prefix):] for s in self._fs.listStatus(path)
-                if s.getPath().getName().startswith(prefix)]
-
-    def _complete(self, base: str, prefix: str, marker: str) -> dict[int, str]:
-        out = {}
-        for key in self._children(base, prefix):
-            done = [a for a in self._children(f"{base}/{prefix}{key}", "attempt=")
-                    if self._fs.exists(self._Path(f"{base}/{prefix}{key}/attempt={a}/{marker}"))]
-            if done:
-                out[int(key)] = max(done)
-        return out
-
-    def complete_batches(self) -> dict[int, str]:
-        """batch id -> the complete attempt readers use."""
-        return self._complete(f"{self.root}/{self.commit_part}", "batch_id=", _SUCCESS)
-
-    def compaction_path(self, upto: int, attempt: str) -> str:
-        return f"{self.root}/{COMPACTED}/upto={upto}/attempt={attempt}"
-
-    def complete_compactions(self) -> dict[int, str]:
-        """Last folded batch id -> the complete attempt of that compaction."""
-        return self._complete(f"{self.root}/{COMPACTED}", "upto=", f"{self.commit_part}/{_SUCCESS}")
-
-    def read(self, part: str, schema: StructType, batches: dict[int, str] | None = None) -> DataFrame:
-        """Rows of complete batches (all by default) with a ``batch_id`` column."""
-        chosen = self.complete_batches() if batches is None else batches
-        with_id = StructType(list(schema.fields)).add("batch_id", LongType()).add("attempt", StringType())
-        if not chosen:
-            return self.spark.createDataFrame([], with_id).drop("attempt")
-        paths = [self.path(part, b, a) for b, a in sorted(chosen.items())]
-        return self.spark.read.schema(with_id).option("basePath", f"{self.root}/{part}").parquet(*paths).drop("attempt")
-
-
-WINNER_SCHEMA = (StructType().add("owner_id", LongType()).add("file_id", LongType())
-                 .add("modification_time", TimestampType()).add("path", StringType()))
-
-
-#: The content tables, or a function that opens them as they are when it is called.
-Content = SnapshotTables | Callable[[], SnapshotTables]
+def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Process everything available now in micro-batches, then stop (restartable)."""
+    return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def _opened(content: Content) -> SnapshotTables:
     return content() if callable(content) else content
 
 
-# -- per-owner fact upserts ---------------------------------------------------------------
 class FactUpsert:
     """``foreachBatch`` handler: newer snapshots replace all of their owner's fact rows."""
 
     def __init__(self, spark: SparkSession, root: str, discover: Callable[[DataFrame], DataFrame],
-                 facts_of: Callable[[SnapshotTables], DataFrame], content: Content, fact_schema: StructType):
-        self.log = BatchLog(spark, root, WINNERS)
+                 facts_of: Callable[[SnapshotTables], DataFrame], content: Content, fact_schema: StructType,
+                 buckets: int = BUCKETS):
         self.discover = discover
         self.facts_of = facts_of
         self.content = content
-        self.fact_schema = fact_schema
-
-    def _state(self, before: int | None = None) -> tuple[str | None, dict[int, str]]:
-        """Newest compaction folding only batches below ``before`` (any if None), and the
-        complete batches after it (below ``before``)."""
-        batches = {b: a for b, a in self.log.complete_batches().items() if before is None or b < before}
-        comps = {u: a for u, a in self.log.complete_compactions().items() if before is None or u < before}
-        if not comps:
-            return None, batches
-        upto = max(comps)
-        return self.log.compaction_path(upto, comps[upto]), {b: a for b, a in batches.items() if b > upto}
-
-    def _winners(self, base: str | None, newer: dict[int, str]) -> DataFrame:
-        """Each owner's current winner: the newest of the compacted and the newer winners."""
-        log = self.log.read(WINNERS, WINNER_SCHEMA, newer).drop("batch_id")
-        if base is not None:
-            log = log.unionByName(self.log.spark.read.schema(WINNER_SCHEMA).parquet(f"{base}/{WINNERS}"))
-        return log.groupBy("owner_id").agg(F.max(newest_first_key()).alias("k")).select(
-            "owner_id", "k.file_id", "k.modification_time", "k.path")
-
-    def _facts(self, base: str | None, newer: dict[int, str]) -> DataFrame:
-        names = self.fact_schema.fieldNames()
-        winners = self.log.read(WINNERS, WINNER_SCHEMA, newer)
-        latest = winners.groupBy("owner_id").agg(F.max("batch_id").alias("batch_id"))
-        rows = self.log.read(ROWS, self.fact_schema, newer)
-        fresh = rows.join(latest, ["owner_id", "batch_id"], "left_semi").select(*names)
-        if base is None:
-            return fresh
-        kept = self.log.spark.read.schema(self.fact_schema).parquet(f"{base}/{FACTS}").join(
-            latest.select("owner_id"), "owner_id", "left_anti")
-        return kept.select(*names).unionByName(fresh)
-
-    def _chosen_before(self, batch_id: int) -> DataFrame:
-        winners = self._winners(*self._state(batch_id))
-        return winners.select("owner_id", newest_first_key().alias("current"))
+        self.facts = OwnerTable(spark, f"{root}/facts", fact_schema, buckets)
+        self.newest = OwnerTable(spark, f"{root}/newest", NEWEST_SCHEMA, buckets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = self.discover(batch)
-        best = arrivals.groupBy("owner_id").agg(F.max(newest_first_key()).alias("k"))
-        beats = best.join(self._chosen_before(batch_id), "owner_id", "left").where(
-            F.col("current").isNull() | (F.col("k") > F.col("current")))
-        winners = beats.select("owner_id", F.col("k.file_id").alias("file_id"),
-                               F.col("k.modification_time").alias("modification_time"),
-                               F.col("k.path").alias("path"))
-        winning_listing = batch.join(winners.select("file_id"), "file_id", "left_semi")
-        rows = self.facts_of(_opened(self.content).restrict_files(winning_listing))
-        attempt = self.log.new_attempt()
-        self.log.write(ROWS, rows, batch_id, attempt)
-        self.log.write(WINNERS, winners, batch_id, attempt)
+        batch = batch.persist()  # a few listing rows, used several times
+        arrived = self.discover(batch).groupBy("owner_id").agg(F.max(newest_first_key()).alias("k"))
+        current = self.newest.of_owners(arrived).select("owner_id", newest_first_key().alias("current"))
+        newer = arrived.join(current, "owner_id", "left").where(F.col("current").isNull() | (F.col("k") > F.col("current")))
+        newer = newer.select("owner_id", "k.file_id", "k.modification_time", "k.path").persist()
+        # Their rows are read before ``newest`` is replaced, which comes last: a crash between
+        # the two repeats the first.
+        facts = self.facts_of(_listed(_opened(self.content), batch).only_files(newer))
+        self.facts.replace(facts, newer)
+        self.newest.replace(newer, newer)
+        newer.unpersist()
+        batch.unpersist()
 
     def current_facts(self) -> DataFrame:
-        """Fact rows of each owner's latest winning batch (through the newest compaction)."""
-        return self._facts(*self._state())
-
-    def compact(self) -> str | None:
-        """Fold every complete batch into one facts table and one winners table.
-
-        Returns the compaction's folder (None while the log is empty).  The facts are written
-        first and the winners last; the winners' ``_SUCCESS`` makes the compaction visible.
-        """
-        base, newer = self._state()
-        if not newer:
-            return base
-        path = self.log.compaction_path(max(newer), self.log.new_attempt())
-        self._facts(base, newer).write.mode("errorifexists").parquet(f"{path}/{FACTS}")
-        self._winners(base, newer).write.mode("errorifexists").parquet(f"{path}/{WINNERS}")
-        return path
-
-    def compacted_facts(self) -> DataFrame:
-        """The published table of the newest compaction (empty before the first one)."""
-        base, _ = self._state()
-        if base is None:
-            return self.log.spark.createDataFrame([], self.fact_schema)
-        return self.log.spark.read.schema(self.fact_schema).parquet(f"{base}/{FACTS}")
+        return self.facts.read()
 
+    def compact(self) -> None:
+        """Even out the files of the facts after many small batches."""
+        self.facts.compact()
 
-def usage_upsert(spark: SparkSession, root: str, content: Content) -> FactUpsert:
-    from habitmart.schemas import FACT_USAGE_SCHEMA
 
+def _listed(content: SnapshotTables, batch: DataFrame) -> SnapshotTables:
+    """The content seen through the arriving listing rows."""
+    return SnapshotTables(batch, content.backup_habits, content.backup_repetitions, content.export_rows)
+
+
+def usage_upsert(spark: SparkSession, root: str, content: Content) -> FactUpsert:
     return FactUpsert(
         spark, root, discover_exports,
         lambda t: usage_ops.fact_usage(usage_ops.ingest_usage(t)), content, FACT_USAGE_SCHEMA,
@@ -238,8 +98,6 @@ def usage_upsert(spark: SparkSession, root: str, content: Content) -> FactUpsert
 
 
 def habit_upsert(spark: SparkSession, root: str, content: Content, divider: float = habit_ops.DEFAULT_DIVIDER) -> FactUpsert:
-    from habitmart.schemas import FACT_HABITS_SCHEMA
-
     return FactUpsert(
         spark, root, discover_backups,
         lambda t: habit_ops.fact_habits(habit_ops.ingest_habits(t), divider), content, FACT_HABITS_SCHEMA,
@@ -256,42 +114,27 @@ DAY_SCHEMA = (StructType().add("owner_id", LongType()).add("date", DateType()).a
 class DailyTotals:
     """``foreachBatch`` handler keeping per-day totals of the newest export covering each day."""
 
-    def __init__(self, spark: SparkSession, root: str, content: Content):
-        self.log = BatchLog(spark, root, DAYS)
+    def __init__(self, spark: SparkSession, root: str, content: Content, buckets: int = BUCKETS):
         self.content = content
+        self.days = OwnerTable(spark, f"{root}/days", DAY_SCHEMA, buckets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = discover_exports(batch).select("owner_id", "file_id", newest_first_key().alias("k"))
-        sheet = usage_ops.first_sheet(_opened(self.content).export_rows).join(
-            arrivals.select("file_id"), "file_id", "left_semi").where(
+        batch = batch.persist()
+        arrived = discover_exports(batch).select("owner_id", "file_id", newest_first_key().alias("k"))
+        sheet = usage_ops.first_sheet(_listed(_opened(self.content), batch).only_files(arrived).export_rows).where(
             usage_ops.has_header(F.col("cells"), usage_ops.DEVICE_HEADER))
-        covered = day_headers(sheet).select("file_id", polish_header_date(F.col("header")).alias("date")).where(
-            F.col("date").isNotNull()).distinct()
-        totals = usage_ops.usage_cells(usage_ops.unpivot_usage(sheet)).where(F.col("usage_minutes") > 0).groupBy(
-            "file_id", "date").agg(
-            exact_minutes_sum(F.col("usage_minutes")).alias("total"),
-            F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-        days = covered.join(totals, ["file_id", "date"], "left").join(arrivals, "file_id").select(
-            "owner_id", "date", "k",
-            F.coalesce(F.col("total"), F.lit(0.0)).alias("total"),
-            F.coalesce(F.col("n_rows"), F.lit(0).cast("bigint")).alias("n_rows"))
-        self.log.write(DAYS, days, batch_id, self.log.new_attempt())
+        covered = day_headers(sheet).select("file_id", "position", polish_header_date(F.col("header")).alias("date")).where(
+            F.col("date").isNotNull())
+        minutes = usage_ops.unpivot_usage(sheet).withColumn("usage_minutes", duration_minutes(F.col("duration_raw"))).where(F.col("usage_minutes") > 0)
+        columns = minutes.groupBy("file_id", "position").agg(
+            exact_minutes_sum(F.col("usage_minutes")).alias("total"), F.count(F.lit(1)).alias("n_rows"))
+        days = covered.join(columns, ["file_id", "position"], "left").groupBy("file_id", "date").agg(
+            F.coalesce(exact_minutes_sum(F.col("total")), F.lit(0.0)).alias("total"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"))
+        known = self.days.of_owners(arrived).unionByName(days.join(arrived, "file_id").select(*DAY_SCHEMA.names))
+        best = known.groupBy("owner_id", "date").agg(F.max_by(F.struct("k", "total", "n_rows"), "k").alias("b"))
+        self.days.replace(best.select("owner_id", "date", "b.*"), arrived)
+        batch.unpersist()
 
     def current_totals(self) -> DataFrame:
         """(owner_id, date, total_minutes) of days whose deciding export has usage rows."""
-        days = self.log.read(DAYS, DAY_SCHEMA)
-        best = days.groupBy("owner_id", "date").agg(F.max_by(F.struct("total", "n_rows"), "k").alias("b"))
-        return best.where(F.col("b.n_rows") > 0).select(
-            "owner_id", "date", F.col("b.total").alias("total_minutes"))
-
-
-def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
-    """Process everything available now in micro-batches, then stop (restartable)."""
-    return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-__all__ = [
-    "BatchLog", "DailyTotals", "FactUpsert", "HABITS_SOURCE", "USAGE_SOURCE",
-    "habit_upsert", "listing_stream", "run_stream", "usage_upsert",
-]
+        return self.days.read().where(F.col("n_rows") > 0).select("owner_id", "date", F.col("total").alias("total_minutes"))

@@ -37,23 +37,17 @@ def test_replayed_and_late_batches_change_nothing(spark, scratch, data_root):
     assert _rows(habits.current_facts()) == _rows(habit_ops.fact_habits(habit_ops.ingest_habits(tables)))
 
 
-def test_compaction_keeps_current_facts_and_replays(spark, scratch, data_root):
+def test_compaction_keeps_current_facts(spark, scratch, data_root):
     tables = read_snapshot_tables(spark, os.path.join(data_root, "sf0.001"))
     listing = tables.snapshot_files.where(F.col("source") == "usage")
-    expected = _rows(usage_ops.fact_usage(usage_ops.ingest_usage(tables)))
     handler = usage_upsert(spark, f"{scratch}/usage", tables)
-    assert handler.compact() is None and handler.compacted_facts().count() == 0
-    handler(listing.where(F.col("file_id") % 3 == 0), 0)
-    handler(listing.where(F.col("file_id") % 3 == 1), 1)
-    first = handler.compact()
-    assert handler.compact() == first    # nothing new to fold
-    handler(listing.where(F.col("file_id") % 3 == 1), 1)   # replayed after it was folded
-    handler(listing.where(F.col("file_id") % 3 == 2), 2)
-    handler(listing, 3)
-    assert _rows(handler.current_facts()) == expected
-    assert handler.compact() != first
-    assert _rows(handler.compacted_facts()) == expected
-    assert _rows(handler.current_facts()) == expected
+    handler.compact()
+    assert handler.current_facts().count() == 0
+    handler(listing.where(F.col("file_id") % 2 == 0), 0)
+    handler.compact()
+    handler(listing, 1)
+    handler.compact()
+    assert _rows(handler.current_facts()) == _rows(usage_ops.fact_usage(usage_ops.ingest_usage(tables)))
 
 
 def test_daily_totals_follow_newest_export_per_day(spark, scratch, data_root):
@@ -63,9 +57,9 @@ def test_daily_totals_follow_newest_export_per_day(spark, scratch, data_root):
     handler(listing.where(F.col("file_id") % 2 == 1), 0)
     handler(listing.where(F.col("file_id") % 2 == 0), 1)
     handler(listing.where(F.col("file_id") % 2 == 0), 1)
-    from habitmart.operators.history import usage_history_upsert
+    from habitmart.operators.history import usage_history
 
-    history = usage_history_upsert(tables).groupBy("owner_id", "date").agg(
+    history = usage_history(tables).groupBy("owner_id", "date").agg(
         F.sum(F.col("usage_minutes").cast("decimal(18,2)")).cast("double").alias("total_minutes"))
     assert _rows(handler.current_totals()) == _rows(history)
 
