@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 def _unit_amount(lowered: Column, unit: str, as_type: str) -> Column:
     digits = F.regexp_extract(lowered, f"([0-9]+){unit}", 1)
-    return F.coalesce(digits.try_cast(as_type), F.lit(0).cast(as_type))
+    zero = F.lit(0).cast(as_type)
+    # Looking for the letter is much cheaper than the search for an amount.
+    return F.when(lowered.contains(unit), F.coalesce(digits.try_cast(as_type), zero)).otherwise(zero)
 
 
 def duration_minutes(text: Column) -> Column:

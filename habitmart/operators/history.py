@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitmart.functions import duration_minutes, polish_header_date
+from habitmart.functions import polish_header_date
 from habitmart.operators.quality import day_headers
-from habitmart.operators.usage import DEVICE_HEADER, app_cell, device_cell, first_sheet, has_header
+from habitmart.operators.usage import DEVICE_HEADER, app_cell, device_cell, first_sheet, has_header, with_minutes
 from habitmart.sources.snapshots import SnapshotTables, discover_backups, discover_exports, newest_first_key
 
 
@@ -93,9 +93,10 @@ def usage_history(tables: SnapshotTables) -> DataFrame:
 
     Only the cells of deciding days are taken out of the sheets.
     """
-    rows = first_sheet(tables.export_rows).select("file_id", "cells").join(day_deciders(tables), "file_id")
+    # The sheets are the large side: they are dealt out and streamed, never held or broadcast.
+    rows = first_sheet(tables.export_rows).select("file_id", "cells").join(day_deciders(tables).hint("shuffle_hash"), "file_id")
     cells = F.col("cells")
-    days = rows.select("owner_id", app_cell(cells).alias("aplikacja"), device_cell(cells).alias("urzadzenie"), "file_id",
-                       F.explode(F.transform("days", lambda d: F.struct(d["date"].alias("date"), F.get(cells, d["position"].cast("int") - 1)["cell"].alias("cell")))).alias("day"))
-    minutes = days.select("owner_id", "day.date", "aplikacja", "urzadzenie", duration_minutes(F.col("day.cell")).alias("usage_minutes"), "file_id")
-    return minutes.where(F.col("usage_minutes") > 0)
+    taken = F.transform("days", lambda d: F.struct(d["date"].alias("date"), F.get(cells, d["position"].cast("int") - 1)["cell"].alias("cell")))
+    days = rows.select("owner_id", app_cell(cells).alias("aplikacja"), device_cell(cells).alias("urzadzenie"), "file_id", F.explode(taken).alias("day"))
+    minutes = with_minutes(days.select("owner_id", "day.date", "aplikacja", "urzadzenie", "file_id", F.col("day.cell").alias("duration_raw")))
+    return minutes.where(F.col("usage_minutes") > 0).select("owner_id", "date", "aplikacja", "urzadzenie", "usage_minutes", "file_id")

@@ -112,8 +112,17 @@ def unpivot_usage(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def _computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """``frame`` with a column that comes out of a generator.
+
+    A filter on it then isn't moved below, where the value would be computed a second time, and
+    for rows that other filters drop.
+    """
+    return frame.select("*", F.explode(F.array(value)).alias(name))
+
+
 def with_minutes(unpivoted: DataFrame) -> DataFrame:
-    return unpivoted.withColumn("usage_minutes", duration_minutes(F.col("duration_raw")))
+    return _computed_once(unpivoted, "usage_minutes", duration_minutes(F.col("duration_raw")))
 
 
 def usage_cells(unpivoted: DataFrame) -> DataFrame:
@@ -124,7 +133,7 @@ def usage_cells(unpivoted: DataFrame) -> DataFrame:
 def positive_usage(cells_with_minutes: DataFrame) -> DataFrame:
     """Cells with usage; only their dates are parsed, most cells being empty."""
     kept = cells_with_minutes.where(F.col("usage_minutes") > 0)
-    return kept.withColumn("date", polish_header_date(F.col("raw_date"))).select(*USAGE_COLUMNS)
+    return _computed_once(kept, "date", polish_header_date(F.col("raw_date"))).select(*USAGE_COLUMNS)
 
 
 def ingest_usage(tables: SnapshotTables) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType, TimestampType
 
-from habitmart.functions import duration_minutes, exact_minutes_sum, polish_header_date
+from habitmart.functions import exact_minutes_sum, polish_header_date
 from habitmart.operators import habits as habit_ops
 from habitmart.operators import usage as usage_ops
 from habitmart.operators.quality import day_headers
@@ -125,7 +125,7 @@ class DailyTotals:
             usage_ops.has_header(F.col("cells"), usage_ops.DEVICE_HEADER))
         covered = day_headers(sheet).select("file_id", "position", polish_header_date(F.col("header")).alias("date")).where(
             F.col("date").isNotNull())
-        minutes = usage_ops.unpivot_usage(sheet).withColumn("usage_minutes", duration_minutes(F.col("duration_raw"))).where(F.col("usage_minutes") > 0)
+        minutes = usage_ops.with_minutes(usage_ops.unpivot_usage(sheet)).where(F.col("usage_minutes") > 0)
         columns = minutes.groupBy("file_id", "position").agg(
             exact_minutes_sum(F.col("usage_minutes")).alias("total"), F.count(F.lit(1)).alias("n_rows"))
         days = covered.join(columns, ["file_id", "position"], "left").groupBy("file_id", "date").agg(
