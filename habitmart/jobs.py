@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitmart.operators import analysis, approx, history, models
+from habitmart.operators import analysis, approx, dimensions, history, models
 from habitmart.operators import habits as habit_ops
 from habitmart.operators import quality
 from habitmart.operators import usage as usage_ops
 from habitmart.plans import calendar as calendar_plan
-from habitmart.plans import full_build
+from habitmart.plans import audit_history, full_build, inbox
 from habitmart.plans import ingest as ingest_plan
 from habitmart.plans.mart import (
     CALENDAR_TABLE,
@@ -30,6 +30,7 @@ from habitmart.plans.mart import (
 from habitmart.plans.store import MartStore
 from habitmart.plans.usage_history import UsageHistory
 from habitmart.plans.workspace import run_folder
+from habitmart.sources import decoders
 from habitmart.sources import snapshots as snap
 
 
@@ -216,6 +217,55 @@ def usage_reduction_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _published(spark: SparkSession, name: str, frame: DataFrame) -> DataFrame:
+    """``frame`` published as a mart table, and its published rows."""
+    store = MartStore(spark, run_folder(spark, "mart"))
+    store.replace(name, frame)
+    return store.read(name)
+
+
+def dim_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish ``dim_app``: one name for all spellings of an app."""
+    return _published(spark, "dim_app", dimensions.dim_app(_facts(spark, base_dir)[0]))
+
+
+def dim_habit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish ``dim_habit``: each habit's versions and when they held."""
+    return _published(spark, "dim_habit", dimensions.dim_habit(_tables(spark, base_dir)))
+
+
+def mart_audit_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of both fact tables as a build would have found them at the start of each month."""
+    return _written(spark, audit_history.mart_audit_history(_tables(spark, base_dir)), "audit-history")
+
+
+def decode_backup_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both tables of all raw backup files in one; unreadable files are listed beside it."""
+    decoded = _decoded(spark, base_dir, snap.HABITS_SOURCE, decoders.decode_backups)
+    habits = decoders.backup_habits(decoded).withColumn("table_name", F.lit("habits"))
+    both = habits.unionByName(decoders.backup_repetitions(decoded).withColumn("table_name", F.lit("repetitions")), allowMissingColumns=True)
+    return both.select("file_id", "owner_id", "table_name", *(n for n, _ in decoders.HABIT_COLUMNS + decoders.REPETITION_COLUMNS))
+
+
+def decode_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cells of all raw export files; unreadable files are listed beside it."""
+    decoded = _decoded(spark, base_dir, snap.USAGE_SOURCE, decoders.decode_exports)
+    return usage_ops.explode_cells(decoders.export_rows(decoded), "file_id", "owner_id", "sheet_no", "row_no")
+
+
+def _decoded(spark: SparkSession, base_dir: str, source: str, decode) -> DataFrame:
+    files = spark.read.parquet(f"{base_dir.rstrip('/')}/raw_snapshots.parquet").where(F.col("source") == source)
+    decoded = _written(spark, decode(files), f"decoded-{source}")
+    _written(spark, decoded.where("error IS NOT NULL").select("file_id", "owner_id", "error"), f"undecoded-{source}")
+    return decoded
+
+
+def inbox_to_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take the raw files that have arrived into the mart; what each chosen file gave it."""
+    arrived = spark.read.parquet(f"{base_dir.rstrip('/')}/raw_snapshots.parquet")
+    return inbox.take_in(spark, _tables(spark, base_dir), arrived, MartStore(spark, run_folder(spark, "mart")))
+
+
 # -- quality ------------------------------------------------------------------------------
 def validate_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.validate_exports(_tables(spark, base_dir).export_rows)
@@ -330,6 +380,15 @@ def habit_effect_on_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.habit_effect_on_usage(*_timeline(spark, base_dir))
 
 
+def habit_effect_across_owners(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.habit_effect_across_owners(*_timeline(spark, base_dir))
+
+
+def habit_goal_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
+    params = MartParams()
+    return habit_ops.habit_goal_attainment(_tables(spark, base_dir), params.start, params.end, params.divider)
+
+
 def habit_usage_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.habit_usage_by_weekday(*_timeline(spark, base_dir))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from habitmart.functions import exact_minutes_sum, monday_of
 from habitmart.functions.calendar import POLISH_WEEKDAYS, weekday_number
+from habitmart.functions.names import with_name_key
 from habitmart.plans.calendar import DEFAULT_END, DEFAULT_START
 
 
@@ -220,6 +221,19 @@ def habit_effect_on_usage(timeline: DataFrame, fact_habits: DataFrame) -> DataFr
     return _done_versus_not(usage_days(timeline), fact_habits, [], "left")
 
 
+def habit_effect_across_owners(timeline: DataFrame, fact_habits: DataFrame) -> DataFrame:
+    """Mean difference in screen time that goes with a habit, over all owners who have it.
+
+    Spellings of a name are one habit.  Every owner with days both with and without the habit
+    has one difference, so each weighs the same; ``std_error`` says how far to trust the mean.
+    """
+    keyed = with_name_key(fact_habits, "habit_name", "habit_key")
+    effects = habit_effect_on_usage(timeline, keyed.select("owner_id", "date", F.col("habit_key").alias("habit_name"), "result_value"))
+    return effects.where(F.col("diff").isNotNull()).groupBy(F.col("habit_name").alias("habit_key")).agg(
+        F.count(F.lit(1)).alias("n_owners"), F.avg("diff").alias("mean_diff"),
+        (F.stddev_samp("diff") / F.sqrt(F.count(F.lit(1)))).alias("std_error"))
+
+
 def habit_usage_by_weekday(timeline: DataFrame, fact_habits: DataFrame) -> DataFrame:
     """Per owner, habit and weekday: mean minutes on done versus not-done usage days.
 

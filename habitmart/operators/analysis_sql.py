@@ -7,7 +7,7 @@ Spark code computes without building those grids.
 
 from habitmart.operators.usage_sql import usage_ctes
 from habitmart.plans.mart_sql import MART_CTE
-from habitmart.sources.snapshots_sql import CANDIDATES_CTE, SHEET0_HEADERS_CTE
+from habitmart.sources.snapshots_sql import CANDIDATES_CTE, SHEET0_HEADERS_CTE, name_key_sql
 
 _EXACT = "CAST(sum(CAST({c} AS DECIMAL(18,2))) AS DOUBLE)"
 
@@ -118,6 +118,19 @@ pairs AS (
 ),
 {_pearson_sql('pairs', 'n_pairs')}"""
 
+HABIT_EFFECT_ACROSS_OWNERS_SQL = f"""
+WITH {TIMELINE_CTE},
+keyed AS (SELECT owner_id, date, result_value, {name_key_sql('habit_name')} AS habit_key FROM fact_habits WHERE habit_name IS NOT NULL),
+grid AS (
+    SELECT k.owner_id, k.habit_key, d.y, EXISTS (
+        SELECT 1 FROM keyed x WHERE x.owner_id = k.owner_id AND x.habit_key = k.habit_key AND x.date = d.date AND x.result_value > 0) AS done
+    FROM (SELECT DISTINCT owner_id, habit_key FROM keyed) k JOIN usage_days d USING (owner_id)
+),
+effects AS (SELECT habit_key, avg(y) FILTER (WHERE done) - avg(y) FILTER (WHERE NOT done) AS diff FROM grid GROUP BY owner_id, habit_key)
+SELECT habit_key, count(diff) AS n_owners, avg(diff) AS mean_diff, stddev_samp(diff) / sqrt(count(diff)) AS std_error
+FROM effects GROUP BY habit_key HAVING count(diff) > 0
+"""
+
 HABIT_EFFECT_ON_USAGE_SQL = f"""
 WITH {TIMELINE_CTE},
 grid AS (

@@ -7,10 +7,12 @@ files never join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitmart.functions import epoch_ms_to_date
+from habitmart.functions import epoch_ms_to_date, monday_of
 from habitmart.sources.snapshots import HABITS_SOURCE, SnapshotTables, chosen_files
 
 YES_NO_LABEL = "Tak/Nie"
@@ -117,3 +119,29 @@ def fact_habits(raw_history: DataFrame, divider: float = DEFAULT_DIVIDER) -> Dat
         "habit_unit",
         result_value(t, F.col("habit_value"), divider).alias("result_value"),
     )
+
+
+def habit_goal_attainment(tables: SnapshotTables, start: dt.date, end: dt.date, divider: float = DEFAULT_DIVIDER) -> DataFrame:
+    """For each active habit and week, from its first to its last entry: was the goal reached?
+
+    A day is done if one of its entries has a positive result that also reaches the target
+    amount, where a measurable habit has one.  The goal is the habit's frequency on a week;
+    without a usable frequency there is none.  Only days in ``[start, end)`` count.
+    """
+    goal = ["name", "type", "freq_num", "freq_den", "target_value"]
+    habits = filter_active_habits(in_chosen_backups(tables.backup_habits, tables)).select("owner_id", "file_id", F.col("id").alias("habit"), *goal)
+    entries = scan_backup_repetitions(tables).select("file_id", "habit", epoch_ms_to_date(F.col("timestamp")).alias("date"), "value")
+    entries = entries.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).join(habits, ["file_id", "habit"])
+    result = result_value(F.col("type"), F.col("value"), divider)
+    reaches = F.when(F.col("type") == 1, result >= F.coalesce("target_value", result)).otherwise(True)
+    keys = ["owner_id", F.col("habit").alias("id"), "name", "freq_num", "freq_den"]
+    weeks = entries.groupBy(*keys, monday_of(F.col("date")).alias("logged")).agg(
+        F.count_distinct(F.when((result > 0) & reaches, F.col("date"))).alias("done"))
+
+    # Each week with entries also gives the empty weeks before the next one that has some.
+    following = F.lead("logged").over(Window.partitionBy("owner_id", "id").orderBy("logged"))
+    last = F.coalesce(F.date_sub(following, 7), F.col("logged"))
+    filled = weeks.withColumn("last", last).select("*", F.explode(F.sequence("logged", "last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    done = F.when(F.col("week_start") == F.col("logged"), F.col("done")).otherwise(F.lit(0).cast("long"))
+    goal_days = F.try_divide(7.0 * F.col("freq_num"), F.col("freq_den"))
+    return filled.select("owner_id", "id", "name", "week_start", done.alias("done_days"), goal_days.alias("goal_days"), (done >= goal_days).alias("met"))

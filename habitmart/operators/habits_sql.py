@@ -67,3 +67,25 @@ HABIT_EXTRACT_COUNT_SQL = f"""
 WITH {RAW_HABITS_CTE}
 SELECT count(*) AS extracted_rows, count(DISTINCT owner_id) AS owners FROM raw_habits
 """
+
+HABIT_GOAL_ATTAINMENT_SQL = f"""
+WITH {CANDIDATES_CTE},
+entries AS (
+    SELECT h.*, {epoch_date_sql('r."timestamp"')} AS date,
+           CASE WHEN h.type = 0 THEN CAST(r.value AS DOUBLE) WHEN h.type = 1 THEN r.value / 1000.0::DOUBLE ELSE 0.0 END AS result_value
+    FROM backup_repetitions r
+    JOIN (SELECT * FROM backup_habits WHERE {_CHOSEN_BACKUP} AND archived = 0) h ON r.file_id = h.file_id AND r.habit = h.id
+),
+logged AS (SELECT *, CAST(date_trunc('week', date) AS DATE) AS monday FROM entries WHERE date >= DATE '2018-01-01' AND date < DATE '2027-01-01'),
+grid AS (
+    SELECT owner_id, id, any_value(name) AS name, 7.0::DOUBLE * any_value(freq_num) / nullif(any_value(freq_den), 0) AS goal_days,
+           unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY))::DATE AS week_start
+    FROM logged GROUP BY owner_id, id
+),
+done AS (
+    SELECT owner_id, id, monday AS week_start, count(DISTINCT date) AS n FROM logged
+    WHERE result_value > 0 AND (type IS DISTINCT FROM 1 OR target_value IS NULL OR result_value >= target_value) GROUP BY ALL
+)
+SELECT owner_id, id, name, week_start, coalesce(n, 0) AS done_days, goal_days, coalesce(n, 0) >= goal_days AS met
+FROM grid LEFT JOIN done USING (owner_id, id, week_start)
+"""

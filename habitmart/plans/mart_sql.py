@@ -1,7 +1,7 @@
 """DuckDB reference SQL for the mart tables and their audit (see ``mart.py``)."""
 
 from habitmart.operators.habits_sql import HABIT_CTES
-from habitmart.operators.usage_sql import UNPIVOT_CTE, USAGE_CTES
+from habitmart.operators.usage_sql import UNPIVOT_CTE, USAGE_CTES, usage_ctes
 from habitmart.sources.snapshots_sql import CANDIDATES_CTE
 
 DATE_SERIES_SQL = """
@@ -38,3 +38,29 @@ UNION ALL SELECT 'dim_calendar', (SELECT count(*) FROM calendar)
 
 BUILD_MART_SQL = f"WITH {MART_CTE}\n{_AUDIT}"
 MART_ROW_COUNTS_SQL = BUILD_MART_SQL
+
+# One choice of files per month, each from scratch.
+MART_AUDIT_HISTORY_SQL = f"""
+WITH {CANDIDATES_CTE},
+{usage_ctes('TRUE')},
+builds AS (
+    SELECT unnest(generate_series(date_trunc('month', min(modification_time)) + INTERVAL 1 MONTH,
+                                  date_trunc('month', max(modification_time)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS b FROM candidates
+),
+used AS (
+    SELECT b, owner_id, source, arg_max(file_id, (modification_time, path)) AS file_id
+    FROM builds JOIN candidates ON modification_time < b GROUP BY b, owner_id, source
+),
+file_rows AS (
+    SELECT file_id, 'fact_stayfree' AS table_name, count(*) AS n FROM usage_cells WHERE usage_minutes > 0 GROUP BY file_id
+    UNION ALL
+    SELECT r.file_id, 'fact_habits', count(*) FROM backup_repetitions r
+    JOIN backup_habits h ON r.file_id = h.file_id AND r.habit = h.id AND h.archived = 0 GROUP BY r.file_id
+),
+counts AS (SELECT b, table_name, sum(n) AS n, count(*) AS owners FROM used JOIN file_rows USING (file_id) GROUP BY b, table_name),
+audit AS (
+    SELECT CAST(b AS DATE) AS build_date, table_name, coalesce(n, 0)::BIGINT AS row_count, coalesce(owners, 0) AS n_owners
+    FROM builds CROSS JOIN (VALUES ('fact_stayfree'), ('fact_habits')) t(table_name) LEFT JOIN counts USING (b, table_name)
+)
+SELECT *, row_count - lag(row_count) OVER (PARTITION BY table_name ORDER BY build_date) AS change FROM audit
+"""

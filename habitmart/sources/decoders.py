@@ -21,7 +21,9 @@ import csv
 import io
 import re
 import sqlite3
+import sys
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -119,8 +121,15 @@ def _read_table(con: sqlite3.Connection, table: str, columns) -> list[dict]:
 
 def decode_sqlite(content: bytes) -> tuple[list[dict], list[dict]]:
     """``habits`` and ``repetitions`` rows of one SQLite database held in memory."""
+    if not content:
+        raise ValueError("no content")
     data = bytearray(content)
-    if len(data) >= 20 and data[:16] == b"SQLite format 3\x00" and (data[18], data[19]) == (2, 2):
+    if data[:16] != b"SQLite format 3\x00" or len(data) < 100:
+        raise ValueError("no SQLite database")
+    page_bytes, pages = int.from_bytes(data[16:18], "big"), int.from_bytes(data[28:32], "big")
+    if data[24:28] == data[92:96] and pages * (65536 if page_bytes == 1 else page_bytes) > len(data):
+        raise ValueError("cut short")
+    if (data[18], data[19]) == (2, 2):
         data[18], data[19] = 1, 1           # WAL file: open the main file in rollback mode
     con = sqlite3.connect(":memory:")
     try:
@@ -166,48 +175,57 @@ def backup_repetitions(decoded: DataFrame) -> DataFrame:
 
 
 # -- CSV exports -----------------------------------------------------------------------------
-_CELL = pa.struct([("header", pa.string()), ("cell", pa.string())])
-EXPORT_ARROW_SCHEMA = pa.schema([
-    ("file_id", pa.int64()), ("owner_id", pa.int64()), ("sheet_no", pa.int64()), ("row_no", pa.int64()),
-    ("cells", pa.list_(_CELL)),
-])
+_SHEET = pa.list_(pa.list_(pa.struct([("header", pa.string()), ("cell", pa.string())])))
+EXPORT_ARROW_SCHEMA = pa.schema([("file_id", pa.int64()), ("owner_id", pa.int64()), ("sheet", _SHEET), ("error", pa.string())])
+EXPORT_SPARK_SCHEMA = "file_id bigint, owner_id bigint, sheet array<array<struct<header: string, cell: string>>>, error string"
+
+
+def _csv_lines(text: str) -> list[list[str]]:
+    csv.field_size_limit(sys.maxsize)
+    try:
+        return list(csv.reader(io.StringIO(text, newline=""), strict=True))
+    except csv.Error as problem:
+        if "unexpected end" in str(problem):  # the file stops inside a quoted cell
+            raise
+        return list(csv.reader(io.StringIO(text, newline="")))
 
 
 def decode_csv_sheet(content: bytes) -> list[list[dict]]:
-    """Data rows of a CSV export as lists of ``{header, cell}``; blank header or cell -> NULL."""
-    text = content.decode("utf-8-sig")
-    rows = list(csv.reader(io.StringIO(text, newline="")))
-    if not rows:
-        return []
-    headers = [h if h != "" else None for h in rows[0]]
-    out = []
-    for row in rows[1:]:
-        if not any(cell != "" for cell in row):
-            continue
-        cells = list(row) + [""] * (len(headers) - len(row))
-        out.append([{"header": h, "cell": (c if c != "" else None)} for h, c in zip(headers, cells)])
-    return out
+    """Data rows of a CSV export as lists of ``{header, cell}``; blank header or cell -> NULL.
+
+    Empty lines are skipped; cells missing at the end of a line are NULL.
+    """
+    if not content:
+        raise ValueError("no content")
+    lines = [line for line in _csv_lines(content.decode("utf-8-sig")) if line]
+    headers = [h or None for h in lines[0]] if lines else []
+    return [[{"header": h, "cell": c or None} for h, c in zip_longest(headers, line[: len(headers)])] for line in lines[1:]]
 
 
 def _decode_export_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = batch.to_pydict()
-        out = {name: [] for name in EXPORT_ARROW_SCHEMA.names}
-        for file_id, owner_id, content in zip(rows["file_id"], rows["owner_id"], rows["content"]):
+        for row in range(len(batch)):
+            file_id, owner_id, content = (column[row].as_py() for column in batch.columns)
             try:
-                sheet = decode_csv_sheet(content or b"")
-            except (UnicodeDecodeError, csv.Error):
-                sheet = []
-            for row_no, cells in enumerate(sheet, start=1):
-                out["file_id"].append(file_id)
-                out["owner_id"].append(owner_id)
-                out["sheet_no"].append(0)
-                out["row_no"].append(row_no)
-                out["cells"].append(cells)
-        yield pa.RecordBatch.from_pydict(out, schema=EXPORT_ARROW_SCHEMA)
+                sheet, error = decode_csv_sheet(content), None
+            except (ValueError, csv.Error) as problem:
+                sheet, error = [], f"{type(problem).__name__}: {problem}"
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([value], field.type) for value, field in zip((file_id, owner_id, sheet, error), EXPORT_ARROW_SCHEMA)],
+                schema=EXPORT_ARROW_SCHEMA)
+
+
+def decode_exports(files: DataFrame) -> DataFrame:
+    """One row per CSV file: its decoded sheet, or an error."""
+    return files.select("file_id", "owner_id", "content").mapInArrow(_decode_export_batches, EXPORT_SPARK_SCHEMA)
+
+
+def export_rows(decoded: DataFrame) -> DataFrame:
+    """The ``export_rows`` table from :func:`decode_exports` output (sheet 0, 1-based row numbers)."""
+    return decoded.select("file_id", "owner_id", F.posexplode("sheet").alias("at", "cells")).select(
+        "file_id", "owner_id", F.lit(0).cast("long").alias("sheet_no"), (F.col("at") + 1).cast("long").alias("row_no"), "cells")
 
 
 def decode_csv_exports(files: DataFrame) -> DataFrame:
-    """The ``export_rows`` table of CSV exports (sheet 0, 1-based row numbers)."""
-    csv_files = files.where(F.lower(F.col("path")).endswith(".csv"))
-    return csv_files.select("file_id", "owner_id", "content").mapInArrow(_decode_export_batches, EXPORT_SPARK_SCHEMA)
+    """The ``export_rows`` table of the files that are named as CSV."""
+    return export_rows(decode_exports(files.where(F.lower(F.col("path")).endswith(".csv"))))

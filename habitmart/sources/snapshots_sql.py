@@ -39,6 +39,11 @@ SELECT owner_id, source, file_id, path, modification_time FROM chosen
 """
 
 
+def name_key_sql(name: str) -> str:
+    """NFC, lower case, runs of white space as one space, none at the ends."""
+    return f"trim(regexp_replace(lower(nfc_normalize({name})), '[\\s\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]+', ' ', 'g'))"
+
+
 def epoch_date_sql(ms: str) -> str:
     """UTC date of epoch milliseconds, seconds truncated toward zero."""
     return f"(DATE '1970-01-01' + CAST(floor(({ms} - {ms} % 1000) / 86400000.0) AS INTEGER))"

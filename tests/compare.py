@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return round(v, 9)
     if isinstance(v, bool):
         return v
     if isinstance(v, dt.datetime):
@@ -37,7 +37,7 @@ def _norm(v):
     if isinstance(v, (int,)):
         return float(v) if abs(v) < 2**53 else v
     if hasattr(v, "__float__"):
-        return round(float(v), 6)
+        return round(float(v), 9)
     return v
 
 

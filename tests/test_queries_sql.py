@@ -8,7 +8,7 @@ import os
 import pytest
 
 from habitmart import jobs
-from habitmart.operators import analysis_sql, habits_sql, quality_sql, usage_sql
+from habitmart.operators import analysis_sql, dimensions_sql, habits_sql, quality_sql, usage_sql
 from habitmart.plans import mart_sql
 from habitmart.sources import snapshots_sql
 from tests.compare import diff
@@ -40,6 +40,11 @@ CASES = {
     "replace_mart_table": mart_sql.FACT_USAGE_SQL,
     "dim_calendar": mart_sql.DIM_CALENDAR_SQL,
     "date_series": mart_sql.DATE_SERIES_SQL,
+    "dim_app": dimensions_sql.DIM_APP_SQL,
+    "dim_habit": dimensions_sql.DIM_HABIT_SQL,
+    "habit_effect_across_owners": analysis_sql.HABIT_EFFECT_ACROSS_OWNERS_SQL,
+    "habit_goal_attainment": habits_sql.HABIT_GOAL_ATTAINMENT_SQL,
+    "mart_audit_history": mart_sql.MART_AUDIT_HISTORY_SQL,
     "build_mart": mart_sql.BUILD_MART_SQL,
     "snapshots_to_mart": mart_sql.BUILD_MART_SQL,
     "mart_restart": mart_sql.BUILD_MART_SQL,
