@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 
@@ -83,6 +84,33 @@ def test_an_article_is_kept_whole(element):
     assert lines[3:9] == ["Linked 1", "Linked 2", "Linked 3", "Linked 4", "The end.", "Linked 5"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="layout has-sidebar"><article><p>Main text here</p></article></div>', "Main text here"),
+    ('<div class="sidebar"><main><p>In</p></main><nav>Menu</nav></div>', "In"),
+    ('<article><p>In</p></article><div class="related"><article>Teaser</article></div>', "In"),
+    ('<p class="notice">Note<p>Main text here</p><p>More</p>', "Main text here\nMore"),
+    ('<div><p class="ad">Buy now<div>Main text here</div><p>More</p></div>', "Main text here\nMore"),
+    ('<ul><li class="ad">Buy<li>Item</ul><table><tr class="notice"><td>Note<tr><td>Cell<td>Two</table>', "Item\nCell\nTwo"),
+    ('<article><h2 id="related-work">Related work</h2><div class="share-price">12 EUR</div></article>', "Related work\n12 EUR"),
+    ('<div><h1><a href="/">Headline</a></h1><p>Text</p></div>', "Headline\nText"),
+    (f"<p>Intro</p>{'<p><a>1</a></p>' * 3}<p>{'long ' * 300}</p>", "Intro\n" + ("long " * 300).strip()),
+    ('<p>One <span class="ad">buy <span>this</span> now</span> two</p>', "One two"),
+    ("<b>One<p>two</b> three</p><p>four", "One\ntwo three\nfour"),
+])
+def test_markup_around_the_text_takes_none_of_it(page, text):
+    assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<tr><td>x", "<div>a", "<span>a", "<a href=x>b", "<li><ul>", "<div class=ad>a", "</b></p>"])
+def test_unclosed_elements_take_time_in_proportion(piece):
+    seconds = []
+    for n in (5_000, 40_000):
+        start = time.process_time()
+        html_text.main_text("<p><table><tr><td>" + piece * n)
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 30 * seconds[0] + 0.5  # 64 times if it grew with the square
+
+
 def _sentences(words, n, seed):
     pick = random.Random(seed)
     return [" ".join(pick.choices(words.split(), k=20)) for _ in range(n)]
