@@ -31,6 +31,15 @@ from habitmart.llm.tables import texts_of, with_arrow_columns, written
 BUCKETS = 1 << 16
 #: Trigrams of a text are not independent; all together count as this many at most.
 EFFECTIVE_TRIGRAMS = 40.0
+#: Two-letter codes of languages (ISO 639-1).  Other declarations are no languages to fit, so
+#: the model has a bounded size whatever the data declare.
+LANGUAGE_CODES = """
+aa ab ae af ak am an ar as av ay az ba be bg bh bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz
+ee el en eo es et eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu
+ja jv ka kg ki kj kk kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my
+na nb nd ne ng nl nn no nr nv ny oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw
+ta te tg th ti tk tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+""".split()
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -61,8 +70,9 @@ def fit_text_model(frame: DataFrame, text: str, declared: str, rows: int = 4000)
     smallest hashes, at least ``rows`` different ones or all that there are.  Their trigrams
     are counted on the executors.
     """
-    labelled = frame.where(F.col(declared).isNotNull() & F.col(text).isNotNull()).select(
-        F.lower(F.col(declared)).alias("language"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    code = F.regexp_extract(F.lower(F.col(declared)), "^([a-z]{2})(?:[-_]|$)", 1)  # "en" of "en-GB"
+    labelled = frame.where(code.isin(*LANGUAGE_CODES) & F.col(text).isNotNull()).select(
+        code.alias("language"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
     sizes = written(labelled.groupBy("language").agg(F.approx_count_distinct("hash", 0.02).alias("texts")), "language-sizes")
     # Hashes are spread evenly, so a share of their range holds that share of a language's texts.
     # The margin covers the estimated size and chance.

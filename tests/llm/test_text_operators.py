@@ -56,6 +56,29 @@ def test_licences_by_sentences_and_rules(spark):
     assert rows[1][1][span["start"]:span["end"]] == "Released under the MIT License"
 
 
+@pytest.mark.parametrize("text, found", [
+    ("SPDX-License-Identifier: MIT\nint x;", ["MIT"]), ("This project is licensed under the MIT License - see LICENSE", ["MIT"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]), ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"]),
+])
+def test_short_licence_notices(text, found):
+    assert licences.licences_of([s for s, _, _ in licences.known_sentences(text)]) == found
+
+
+def test_bsd_with_a_named_holder():
+    sentences = {i: s for s, i in licences.SENTENCES.items()}
+    text = ". ".join(sentences[i] for i in ("bsd-grant", "bsd-source", "bsd-binary")) + ". "
+    last = sentences["bsd-endorse"].replace("anyone", "Example Inc.")
+    known = licences.known_sentences(text + last + ".")
+    assert licences.licences_of([s for s, _, _ in known]) == ["BSD-3-Clause"] and not licences.unknown_sentences(text + last + ".", known)
+
+
+def test_long_texts_about_licences_take_time_in_proportion():
+    for text in ("license " * 120_000, "licensed under " * 60_000, "The licence. " * 80_000):
+        start = time.process_time()
+        found = licences.unknown_sentences(text, licences.known_sentences(text))
+        assert time.process_time() - start < 30 and len(found) == 1 and len(found[0]) in (len(text) - 1, len("The licence"))
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><p>no";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies.</div>
 <article><header><h1>A  title</h1></header><p>First&nbsp;text &amp; more<br>here.<p>Second <b>bold</b> text.
@@ -130,6 +153,12 @@ def test_evidence_outweighs_a_wrong_declaration(spark):
     assert found[201]["text_language"] is None and all(0 < r["probability"] <= 1 + 1e-9 for r in found.values())
 
 
+def test_declarations_that_are_no_languages_are_not_fitted(spark):
+    rows = [("the river", "en-GB"), ("der fluss", "de")] + [("junk", f"x{i}") for i in range(1000)]
+    languages, table = language.fit_text_model(spark.createDataFrame(rows, "text string, declared string"), "text", "declared")
+    assert languages == ["de", "en"] and len(table) == 2
+
+
 def test_a_rare_language_is_fitted_among_many_texts(spark):
     english, german = "the and with this from have they would there which", "der und mit dieser von haben sie würde dort welche"
     rows = [(t, "en") for t in _sentences(english, 3000, 7)] + [(t, "DE") for t in _sentences(german, 3, 8)]
