@@ -18,6 +18,7 @@ from habitmart.operators import usage as usage_ops
 from habitmart.plans import calendar as calendar_plan
 from habitmart.plans import audit_history, full_build, inbox
 from habitmart.plans import ingest as ingest_plan
+from habitmart.plans.erasure import ErasableMart
 from habitmart.plans.mart import (
     CALENDAR_TABLE,
     FACT_HABITS_TABLE,
@@ -217,10 +218,13 @@ def usage_reduction_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _published(spark: SparkSession, name: str, frame: DataFrame) -> DataFrame:
-    """``frame`` published as a mart table, and its published rows."""
+def _published(spark: SparkSession, name: str, frame: DataFrame, **reports: DataFrame) -> DataFrame:
+    """``frame`` and its ``reports`` published as mart tables; the published rows of ``frame``."""
     store = MartStore(spark, run_folder(spark, "mart"))
-    store.replace(name, frame)
+    run = store.new_run()
+    for table, rows in {name: frame, **reports}.items():
+        run.write(table, rows)
+    store.publish(run)
     return store.read(name)
 
 
@@ -234,6 +238,12 @@ def dim_habit(spark: SparkSession, base_dir: str) -> DataFrame:
     return _published(spark, "dim_habit", dimensions.dim_habit(_tables(spark, base_dir)))
 
 
+def fact_unlocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish ``fact_unlocks``: how often each app was opened per day, and the cells that don't say."""
+    t = _tables(spark, base_dir)
+    return _published(spark, "fact_unlocks", history.fact_unlocks(t), unreadable_unlocks=history.unreadable_unlocks(t))
+
+
 def mart_audit_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of both fact tables as a build would have found them at the start of each month."""
     return _written(spark, audit_history.mart_audit_history(_tables(spark, base_dir)), "audit-history")
@@ -389,6 +399,11 @@ def habit_goal_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
     return habit_ops.habit_goal_attainment(_tables(spark, base_dir), params.start, params.end, params.divider)
 
 
+def habit_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    params = MartParams()
+    return habit_ops.habit_survival(_tables(spark, base_dir), params.start, params.end, params.divider)
+
+
 def habit_usage_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.habit_usage_by_weekday(*_timeline(spark, base_dir))
 
@@ -466,8 +481,27 @@ def owner_usage_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.owner_usage_clusters(_written_timeline(spark, base_dir))
 
 
+def _covered_days_and_habits(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(minutes of every day that some export covers, fact_habits)."""
+    t, params = _tables(spark, base_dir), MartParams()
+    habits = habit_ops.fact_habits(habit_ops.ingest_habits(t), params.divider)
+    return _written(spark, history.covered_day_minutes(t, params.start, params.end), "covered-days"), habits
+
+
 def usage_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return models.usage_forecast(_written_timeline(spark, base_dir))
+    params = MartParams()
+    timeline = models.known_timeline(*_covered_days_and_habits(spark, base_dir), params.start, params.end)
+    return models.usage_forecast(_written(spark, timeline, "timeline"))
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast a known week for each owner; published with the mean errors of the forecast."""
+    params = MartParams()
+    covered, habits = _covered_days_and_habits(spark, base_dir)
+    tested = models.with_test_week(covered)
+    timeline = _written(spark, models.timeline_before_test(tested, habits, params.start, params.end), "timeline")
+    backtest = _written(spark, models.forecast_backtest(tested, timeline), "backtest")
+    return _published(spark, "forecast_backtest", backtest, forecast_errors=models.forecast_errors(backtest))
 
 
 # -- history across all snapshots ---------------------------------------------------------
@@ -479,6 +513,12 @@ def habit_renames(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.habit_renames(_tables(spark, base_dir))
 
 
+def snapshot_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which old backups and exports could be deleted; nothing is deleted here."""
+    params = MartParams()
+    return history.snapshot_cleanup(_tables(spark, base_dir), params.start, params.end)
+
+
 def export_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.export_coverage_gaps(_tables(spark, base_dir))
 
@@ -496,6 +536,13 @@ def snapshots_to_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     return full_build.snapshots_to_mart(spark, _tables(spark, base_dir), run_folder(spark, "mart"))
 
 
+def erase_owner(spark: SparkSession, base_dir: str, owner_id: int = 7700000000001) -> DataFrame:
+    """Build every table of the mart, then erase one owner from all of them; the rows this took."""
+    mart = ErasableMart(spark, run_folder(spark, "mart"))
+    mart.refresh(_tables(spark, base_dir))
+    return mart.erase(owner_id)
+
+
 def mart_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """A build stopped after its first table, then run again: the restarted run's audit."""
     root = run_folder(spark, "mart")

@@ -7,7 +7,7 @@ Spark code computes without building those grids.
 
 from habitmart.operators.usage_sql import usage_ctes
 from habitmart.plans.mart_sql import MART_CTE
-from habitmart.sources.snapshots_sql import CANDIDATES_CTE, SHEET0_HEADERS_CTE, name_key_sql
+from habitmart.sources.snapshots_sql import CANDIDATES_CTE, SHEET0_HEADERS_CTE, day_cell_sql, epoch_date_sql, name_key_sql
 
 _EXACT = "CAST(sum(CAST({c} AS DECIMAL(18,2))) AS DOUBLE)"
 
@@ -394,3 +394,49 @@ SELECT u.owner_id, u.date, u.aplikacja, u.urzadzenie, u.usage_minutes, u.file_id
 FROM usage_cells u JOIN decider d ON d.owner_id = u.owner_id AND d.date = u.date AND d.file_id = u.file_id
 WHERE u.usage_minutes > 0
 """
+
+# The second sheets' day columns, each with its file.
+_UNLOCK_COLUMNS = f"""
+{SHEET0_HEADERS_CTE.replace('sheet_no = 0', 'sheet_no = 1')},
+day_columns AS (
+    SELECT c.owner_id, h.file_id, h.position, h.date, (c.modification_time, c.path) AS age FROM headers0 h JOIN candidates c USING (file_id)
+    WHERE {day_cell_sql('h.position', 'h.header')} AND h.date IS NOT NULL
+      AND h.file_id IN (SELECT file_id FROM headers0 WHERE header = 'Urządzenie')
+)"""
+
+FACT_UNLOCKS_SQL = f"""
+WITH {CANDIDATES_CTE}, {_UNLOCK_COLUMNS},
+decider AS (SELECT owner_id, date, arg_max(file_id, age) AS file_id FROM day_columns GROUP BY owner_id, date),
+day_cells AS (
+    SELECT d.owner_id, d.date, e.cells[1].cell AS aplikacja, [c.cell FOR c IN e.cells IF c.header = 'Urządzenie'][1] AS urzadzenie,
+           e.cells[d.position].cell AS cell
+    FROM day_columns d JOIN decider USING (owner_id, date, file_id) JOIN export_rows e ON e.file_id = d.file_id AND e.sheet_no = 1
+)
+SELECT owner_id, date, aplikacja, urzadzenie, try_cast(cell AS BIGINT) AS unlocks
+FROM day_cells WHERE regexp_full_match(cell, '[0-9]+') AND try_cast(cell AS BIGINT) > 0
+"""
+
+# Each item of each file, with a search for a newer file that holds it too.
+SNAPSHOT_CLEANUP_SQL = f"""
+WITH {CANDIDATES_CTE}, {SHEET0_HEADERS_CTE},
+items AS (
+    SELECT DISTINCT r.file_id, r.habit, {epoch_date_sql('r."timestamp"')} AS date
+    FROM backup_repetitions r JOIN backup_habits h ON r.file_id = h.file_id AND r.habit = h.id
+    UNION ALL
+    SELECT DISTINCT file_id, NULL, date FROM headers0
+    WHERE {day_cell_sql('position', 'header')} AND file_id IN (SELECT file_id FROM headers0 WHERE header = 'Urządzenie')
+),
+held AS (
+    SELECT c.owner_id, c.source, i.*, (c.modification_time, c.path) AS age FROM items i JOIN candidates c USING (file_id)
+    WHERE i.date >= DATE '2018-01-01' AND i.date < DATE '2027-01-01'
+),
+newest AS (SELECT owner_id, source, habit, date, max(age) AS age FROM held GROUP BY ALL),
+counts AS (
+    SELECT h.file_id, count(*) AS n_items, count(*) FILTER (WHERE h.age = n.age) AS n_last
+    FROM held h JOIN newest n ON (h.owner_id, h.source, h.date) = (n.owner_id, n.source, n.date) AND h.habit IS NOT DISTINCT FROM n.habit
+    GROUP BY h.file_id
+)
+SELECT file_id, owner_id, source, "length", coalesce(n_items, 0) AS n_items, coalesce(n_last, 0) AS n_last,
+       coalesce(n_items > 0 AND n_last = 0, false) AS deletable
+FROM candidates LEFT JOIN counts USING (file_id)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitmart.functions import epoch_ms_to_date, monday_of
+from habitmart.functions.names import with_name_key
 from habitmart.sources.snapshots import HABITS_SOURCE, SnapshotTables, chosen_files
 
 YES_NO_LABEL = "Tak/Nie"
@@ -145,3 +146,26 @@ def habit_goal_attainment(tables: SnapshotTables, start: dt.date, end: dt.date,
     done = F.when(F.col("week_start") == F.col("logged"), F.col("done")).otherwise(F.lit(0).cast("long"))
     goal_days = F.try_divide(7.0 * F.col("freq_num"), F.col("freq_den"))
     return filled.select("owner_id", "id", "name", "week_start", done.alias("done_days"), goal_days.alias("goal_days"), (done >= goal_days).alias("met"))
+
+
+def habit_survival(tables: SnapshotTables, start: dt.date, end: dt.date, divider: float = DEFAULT_DIVIDER) -> DataFrame:
+    """How long habits are kept up before their owners archive them: a Kaplan-Meier curve per habit name.
+
+    A habit lives from its first to its last done day in ``[start, end)``.  Habits that aren't
+    archived are still kept, so they count as at risk up to their lifetime and never as given up.
+    """
+    told = F.col("archived").isin(0, 1)
+    habits = in_chosen_backups(tables.backup_habits, tables).where(told).dropDuplicates(["file_id", "id"])
+    keyed = with_name_key(habits.select("file_id", F.col("id").alias("habit"), "name", "type", "archived"), "name", "habit_key")
+    entries = tables.backup_repetitions.select("file_id", "habit", epoch_ms_to_date(F.col("timestamp")).alias("date"), "value")
+    done = entries.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).join(keyed, ["file_id", "habit"]).where(
+        result_value(F.col("type"), F.col("value"), divider) > 0)
+    lifetimes = done.groupBy("file_id", "habit", "habit_key", "archived").agg(
+        (F.date_diff(F.max("date"), F.min("date")) + 1).cast("bigint").alias("days"))
+
+    # From here on there is at most one row for each name and lifetime.
+    ends = lifetimes.groupBy("habit_key", "days").agg(F.count(F.lit(1)).alias("ended"), F.sum("archived").alias("given_up"))
+    name = Window.partitionBy("habit_key")
+    at_risk = ends.withColumn("at_risk", F.sum("ended").over(name.orderBy(F.desc("days"))))
+    survival = F.product(1 - F.col("given_up") / F.col("at_risk")).over(name.orderBy("days"))
+    return at_risk.where(F.col("given_up") > 0).select("habit_key", "days", "at_risk", "given_up", survival.alias("survival"))

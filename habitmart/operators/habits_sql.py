@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the habit steps (see ``habits.py``)."""
 
-from habitmart.sources.snapshots_sql import CANDIDATES_CTE, epoch_date_sql
+from habitmart.sources.snapshots_sql import CANDIDATES_CTE, epoch_date_sql, name_key_sql
 
 _CHOSEN_BACKUP = "file_id IN (SELECT file_id FROM chosen WHERE source = 'habits')"
 
@@ -89,3 +89,23 @@ done AS (
 SELECT owner_id, id, name, week_start, coalesce(n, 0) AS done_days, goal_days, coalesce(n, 0) >= goal_days AS met
 FROM grid LEFT JOIN done USING (owner_id, id, week_start)
 """
+
+# At each time a habit was given up, all habits are counted that lived at least as long.
+HABIT_SURVIVAL_SQL = f"""
+WITH {CANDIDATES_CTE},
+entries AS (
+    SELECT h.file_id, h.id, {name_key_sql('h.name')} AS habit_key, h.archived, {epoch_date_sql('r."timestamp"')} AS date
+    FROM backup_repetitions r JOIN backup_habits h ON r.file_id = h.file_id AND r.habit = h.id
+    WHERE h.{_CHOSEN_BACKUP} AND h.archived IN (0, 1) AND h.name IS NOT NULL AND h.type IN (0, 1) AND r.value > 0
+),
+lives AS (
+    SELECT file_id, id, habit_key, archived, max(date) - min(date) + 1 AS days FROM entries
+    WHERE date >= DATE '2018-01-01' AND date < DATE '2027-01-01' GROUP BY ALL
+),
+steps AS (
+    SELECT habit_key, days, count(*) AS given_up,
+           (SELECT count(*) FROM lives l WHERE l.habit_key = g.habit_key AND l.days >= g.days) AS at_risk
+    FROM lives g WHERE archived = 1 GROUP BY habit_key, days
+)
+SELECT habit_key, days, at_risk, given_up, product(1 - given_up / at_risk) OVER (PARTITION BY habit_key ORDER BY days) AS survival FROM steps
+"""

@@ -9,13 +9,24 @@ rows over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitmart.functions import polish_header_date
+from habitmart.functions import epoch_ms_to_date, exact_minutes_sum, polish_header_date
 from habitmart.operators.quality import day_headers
-from habitmart.operators.usage import DEVICE_HEADER, app_cell, device_cell, first_sheet, has_header, with_minutes
-from habitmart.sources.snapshots import SnapshotTables, discover_backups, discover_exports, newest_first_key
+from habitmart.operators.usage import (
+    DEVICE_HEADER,
+    app_cell,
+    device_cell,
+    explode_cells,
+    has_header,
+    is_day_cell,
+    sheet_headers,
+    with_minutes,
+)
+from habitmart.sources.snapshots import SnapshotTables, candidate_snapshots, discover_backups, discover_exports, newest_first_key
 
 
 def consecutive_pairs(files: DataFrame) -> DataFrame:
@@ -72,31 +83,104 @@ def export_coverage_gaps(tables: SnapshotTables) -> DataFrame:
     )
 
 
-def day_deciders(tables: SnapshotTables) -> DataFrame:
+def dated_columns(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
+    """(file_id, position, date): the columns of each candidate export that stand for a real day.
+
+    Sheets without a device column have none.  Headers are parsed once for each file, not for
+    each cell.
+    """
+    files = discover_exports(tables.snapshot_files).select("file_id")
+    usable = (F.col("sheet_no") == sheet_no) & has_header(F.col("cells"), DEVICE_HEADER)
+    sheet = tables.export_rows.where(usable).join(files, "file_id", "left_semi")
+    columns = explode_cells(sheet_headers(sheet), "file_id").where(is_day_cell(F.col("position"), F.col("header")))
+    return columns.select("file_id", "position", polish_header_date(F.col("header")).alias("date")).where(F.col("date").isNotNull())
+
+
+def day_deciders(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
     """(file_id, owner_id, days): the day columns of each export that no newer export covers.
 
-    ``days`` holds each such column's position and date.  Headers are parsed once for each
-    file, not for each cell.
+    ``days`` holds each such column's position and date.
     """
-    files = discover_exports(tables.snapshot_files)
-    sheet = first_sheet(tables.export_rows).join(files.select("file_id"), "file_id", "left_semi").where(
-        has_header(F.col("cells"), DEVICE_HEADER))
-    columns = day_headers(sheet).select("file_id", "position", polish_header_date(F.col("header")).alias("date"))
-    dated = columns.where(F.col("date").isNotNull()).join(files, "file_id")
+    dated = dated_columns(tables, sheet_no).join(discover_exports(tables.snapshot_files), "file_id")
     newest = Window.partitionBy("owner_id", "date")  # as many rows as files that cover the day
     deciding = dated.withColumn("best", F.max(newest_first_key()).over(newest)).where(F.col("best.file_id") == F.col("file_id"))
     return deciding.groupBy("file_id", "owner_id").agg(F.collect_list(F.struct("position", "date")).alias("days"))
 
 
-def usage_history(tables: SnapshotTables) -> DataFrame:
-    """Usage history where the newest export covering a day decides that day.
+def deciding_cells(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
+    """The cells of all days, each from the newest export that covers the day.
 
-    Only the cells of deciding days are taken out of the sheets.
+    Only these cells are taken out of the sheets.
     """
     # The sheets are the large side: they are dealt out and streamed, never held or broadcast.
-    rows = first_sheet(tables.export_rows).select("file_id", "cells").join(day_deciders(tables).hint("shuffle_hash"), "file_id")
+    sheet = tables.export_rows.where(F.col("sheet_no") == sheet_no).select("file_id", "cells")
+    rows = sheet.join(day_deciders(tables, sheet_no).hint("shuffle_hash"), "file_id")
     cells = F.col("cells")
     taken = F.transform("days", lambda d: F.struct(d["date"].alias("date"), F.get(cells, d["position"].cast("int") - 1)["cell"].alias("cell")))
     days = rows.select("owner_id", app_cell(cells).alias("aplikacja"), device_cell(cells).alias("urzadzenie"), "file_id", F.explode(taken).alias("day"))
-    minutes = with_minutes(days.select("owner_id", "day.date", "aplikacja", "urzadzenie", "file_id", F.col("day.cell").alias("duration_raw")))
+    return days.select("owner_id", "day.date", "aplikacja", "urzadzenie", "file_id", "day.cell")
+
+
+def usage_history(tables: SnapshotTables) -> DataFrame:
+    """Usage history where the newest export covering a day decides that day."""
+    minutes = with_minutes(deciding_cells(tables).withColumnRenamed("cell", "duration_raw"))
     return minutes.where(F.col("usage_minutes") > 0).select("owner_id", "date", "aplikacja", "urzadzenie", "usage_minutes", "file_id")
+
+
+def covered_day_minutes(tables: SnapshotTables, start: dt.date, end: dt.date) -> DataFrame:
+    """Minutes of every day in ``[start, end)`` that some export covers, 0 without usage."""
+    owners = discover_exports(tables.snapshot_files).select("file_id", "owner_id")
+    covered = dated_columns(tables).join(owners, "file_id").select("owner_id", "date").where(
+        (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).distinct()
+    minutes = usage_history(tables).groupBy("owner_id", "date").agg(exact_minutes_sum(F.col("usage_minutes")).alias("usage_minutes"))
+    return covered.join(minutes, ["owner_id", "date"], "left").fillna(0.0, ["usage_minutes"])
+
+
+#: The sheet of an export that holds how often each app was opened.
+UNLOCKS_SHEET = 1
+
+
+def _whole_number(cell: Column) -> Column:
+    """A cell of ASCII digits only as a number; NULL for any other cell or a number too large."""
+    return F.when(cell.rlike("^[0-9]+\\z"), cell.try_cast("bigint"))
+
+
+def fact_unlocks(tables: SnapshotTables) -> DataFrame:
+    """How often each app was opened per day, by the newest export that counts the day's unlocks."""
+    counted = deciding_cells(tables, UNLOCKS_SHEET).withColumn("unlocks", _whole_number(F.col("cell")))
+    return counted.where(F.col("unlocks") > 0).select("owner_id", "date", "aplikacja", "urzadzenie", "unlocks")
+
+
+def unreadable_unlocks(tables: SnapshotTables) -> DataFrame:
+    """Day cells of the candidates' unlock sheets that hold something else than a whole number."""
+    files = discover_exports(tables.snapshot_files).select("file_id")
+    usable = (F.col("sheet_no") == UNLOCKS_SHEET) & has_header(F.col("cells"), DEVICE_HEADER)
+    cells = explode_cells(tables.export_rows.where(usable).join(files, "file_id", "left_semi"), "owner_id", "file_id")
+    wrong = is_day_cell(F.col("position"), F.col("header")) & F.col("cell").isNotNull() & _whole_number(F.col("cell")).isNull()
+    return cells.where(wrong).groupBy("owner_id", "file_id", "header", "cell").agg(F.count(F.lit(1)).alias("n_cells"))
+
+
+def snapshot_cleanup(tables: SnapshotTables, start: dt.date, end: dt.date) -> DataFrame:
+    """Which candidate files hold nothing that the owner's newer files of the same kind don't hold.
+
+    A backup holds logged days of habits, an export holds days; only days in ``[start, end)``
+    count.  A file in which nothing was found is never deletable, since it may just be unreadable.
+    """
+    by_age = Window.partitionBy("owner_id", "source").orderBy(newest_first_key())
+    files = candidate_snapshots(tables.snapshot_files).withColumn("age_rank", F.row_number().over(by_age))
+    known = tables.backup_habits.select("file_id", F.col("id").alias("habit"))
+    logged = tables.backup_repetitions.join(known, ["file_id", "habit"], "left_semi").select(
+        "file_id", "habit", epoch_ms_to_date(F.col("timestamp")).alias("date"))
+    covered = dated_columns(tables).select("file_id", F.lit(None).cast("bigint").alias("habit"), "date")
+    found = logged.unionByName(covered).where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+
+    # One group for each thing that was found, with at most as many members as the owner has files.
+    holders = found.join(files.select("file_id", "owner_id", "source", "age_rank"), "file_id").groupBy(
+        "owner_id", "source", "habit", "date").agg(F.collect_set("age_rank").alias("ranks"))
+    held = holders.select("owner_id", "source", F.array_max("ranks").alias("newest"), F.explode("ranks").alias("age_rank"))
+    counts = held.groupBy("owner_id", "source", "age_rank").agg(
+        F.count(F.lit(1)).alias("items"), F.count_if(F.col("newest") == F.col("age_rank")).alias("last"))
+    n_items, n_last = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("items", "last"))
+    return files.join(counts, ["owner_id", "source", "age_rank"], "left").select(
+        "file_id", "owner_id", "source", "length", n_items.alias("n_items"), n_last.alias("n_last"),
+        ((n_items > 0) & (n_last == 0)).alias("deletable"))

@@ -1,9 +1,10 @@
 """Tables stored by hash bucket of the owner, so that a change touches only its owners' buckets.
 
 Each bucket is a Parquet folder.  Replacing the rows of some owners writes the buckets that hold
-them anew, first to a folder of their own and then, with Spark's dynamic partition overwrite, in
-place; the files of all other buckets stay as they are.  While the second step runs, a small file
-names the prepared folder, and whoever opens the table after a crash finishes that step first.
+them anew, first to a second folder and then, with Spark's dynamic partition overwrite, in place;
+the files of all other buckets stay as they are.  While the second step runs, a small file names
+the second folder, and whoever opens the table after a crash finishes that step first.  Each
+replacement overwrites the second folder as a whole, so no earlier version of any row is kept.
 
 A table has one writer at a time.  Its number of buckets is part of its folder's name and should
 be such that a bucket holds about a gigabyte; it stays the same as long as the table lives.
@@ -11,8 +12,6 @@ be such that a bucket holds about a gigabyte; it stays the same as long as the t
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
@@ -24,25 +23,30 @@ BUCKET = "owner_bucket"
 
 
 class OwnerTable:
-    """Rows with an ``owner_id``, which is never null."""
+    """Rows with an ``owner_id``, or another ``key``, which is never null."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, buckets: int = BUCKETS, key: str = "owner_id"):
         self.spark = spark
         self.schema = schema
         self.buckets = buckets
+        self.key = key
         self.folder = f"{root.rstrip('/')}/{buckets}-buckets"
         self._prepared = f"{self.folder}-prepared"
         self._stored = StructType([*schema.fields]).add(BUCKET, IntegerType())
         self._finish()
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64("owner_id"), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def written(self) -> bool:
+        """Whether anything was ever stored, be it no rows."""
+        return read_pointer(self.spark, self._prepared) is not None
 
     def _bucketed(self) -> DataFrame:
-        if read_pointer(self.spark, self._prepared) is None:  # nothing was ever written
+        if not self.written():
             return self.spark.createDataFrame([], self._stored)
         # A row without an owner only says that its bucket was written.
-        return self.spark.read.schema(self._stored).parquet(self.folder).where(F.col("owner_id").isNotNull())
+        return self.spark.read.schema(self._stored).parquet(self.folder).where(F.col(self.key).isNotNull())
 
     def read(self) -> DataFrame:
         return self._bucketed().select(*self.schema.names)
@@ -50,7 +54,7 @@ class OwnerTable:
     def of_owners(self, owners: DataFrame) -> DataFrame:
         """The rows of some owners; only their buckets are read."""
         rows = self._bucketed().where(F.col(BUCKET).isin(self._touched(owners)))
-        return rows.join(owners.select("owner_id").distinct(), "owner_id", "left_semi").select(*self.schema.names)
+        return rows.join(owners.select(self.key).distinct(), self.key, "left_semi").select(*self.schema.names)
 
     def _touched(self, owners: DataFrame) -> list[int]:
         return sorted(r[0] for r in owners.select(self.bucket()).distinct().collect())  # bucket numbers, not owners
@@ -66,10 +70,14 @@ class OwnerTable:
             write_pointer(self.spark, self._prepared, "")
         else:
             touched = self._touched(owners)
-            others = self._bucketed().where(F.col(BUCKET).isin(touched)).join(owners.select("owner_id").distinct(), "owner_id", "left_anti")
+            others = self._bucketed().where(F.col(BUCKET).isin(touched)).join(owners.select(self.key).distinct(), self.key, "left_anti")
             self._swap(others.select(*self.schema.names).unionByName(rows.select(*self.schema.names)), touched)
         return touched
 
+    def remove(self, owners: DataFrame) -> None:
+        """Take all rows of ``owners`` out of every stored file."""
+        self.replace(self.spark.createDataFrame([], self.schema), owners)
+
     def compact(self) -> None:
         """Write every bucket anew, in files of even size."""
         self._swap(self.read(), list(range(self.buckets)))
@@ -78,14 +86,14 @@ class OwnerTable:
         marks = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
         return rows.select(*self.schema.names, self.bucket().alias(BUCKET)).unionByName(marks, allowMissingColumns=True)
 
-    def _write(self, marked: DataFrame, folder: str) -> None:
-        (marked.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _write(self, marked: DataFrame, folder: str, replaced: str = "dynamic") -> None:
+        (marked.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", replaced)
          .partitionBy(BUCKET).parquet(folder))
 
     def _swap(self, rows: DataFrame, touched: list[int]) -> None:
         if touched:
-            prepared = f"{self.folder}-{uuid.uuid4().hex}"
-            self._write(self._marked(rows, touched), prepared)
+            prepared = f"{self.folder}-next"
+            self._write(self._marked(rows, touched), prepared, "static")
             write_pointer(self.spark, self._prepared, prepared)
             self._finish()
 

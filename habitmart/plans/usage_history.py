@@ -8,23 +8,23 @@ merged before, reads all exports of the owners for whom they differ, and replace
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from habitmart.operators.history import usage_history
 from habitmart.plans.owner_table import BUCKETS, OwnerTable
-from habitmart.plans.store import MartStore
 from habitmart.schemas import USAGE_HISTORY_SCHEMA
 from habitmart.sources.snapshots import SnapshotTables, discover_exports
 
-MERGED_TABLE = "merged_exports"
+EXPORT_LIST = StructType([StructField("owner_id", LongType()), StructField("file_id", LongType())])
 
 
 class UsageHistory:
-    """The history table under ``root`` and the list of exports merged into it."""
+    """The history table under ``root`` and the lists of exports found there and merged into it."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
-        self.store = MartStore(spark, f"{root.rstrip('/')}/merged")
+        self.listed = OwnerTable(spark, f"{root.rstrip('/')}/listed_exports", EXPORT_LIST, buckets)
+        self.merged = OwnerTable(spark, f"{root.rstrip('/')}/merged_exports", EXPORT_LIST, buckets)
         self.rows = OwnerTable(spark, f"{root.rstrip('/')}/usage_history", USAGE_HISTORY_SCHEMA, buckets)
 
     def read(self) -> DataFrame:
@@ -32,18 +32,20 @@ class UsageHistory:
 
     def merge(self, tables: SnapshotTables) -> list[int]:
         """Take in what is new in ``tables``; return the owner buckets that were written."""
-        listed = discover_exports(tables.snapshot_files).select("owner_id", "file_id")
-        published = self.store.current()
-        first = MERGED_TABLE not in published.tables
-        run = self.store.new_run()
-        run.write(MERGED_TABLE, listed)
-        if first:
+        self.listed.replace(discover_exports(tables.snapshot_files))
+        now = self.listed.read()
+        if not self.merged.written():
             touched = self.rows.replace(usage_history(tables))
         else:
-            now, before = self.spark.read.parquet(run.tables[MERGED_TABLE]), published.read(MERGED_TABLE)
+            before = self.merged.read()
             changed = now.join(before, ["owner_id", "file_id"], "left_anti").unionByName(before.join(now, ["owner_id", "file_id"], "left_anti"))
             owners = changed.select("owner_id").distinct()
             theirs = tables.only_files(now.join(owners, "owner_id", "left_semi"))
             touched = self.rows.replace(usage_history(theirs), owners)
-        self.store.publish(run)  # last, so a merge that stopped early is done again
+        self.merged.replace(now)  # last, so a merge that stopped early is done again
         return touched
+
+    def remove(self, owners: DataFrame) -> None:
+        """Take all rows of ``owners`` out of every stored file; a merge with their exports adds them again."""
+        for table in (self.rows, self.merged, self.listed):
+            table.remove(owners)

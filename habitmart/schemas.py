@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 RAW_HABITS_SCHEMA = StructType([
@@ -40,6 +41,37 @@ FACT_HABITS_SCHEMA = StructType([
     StructField("result_value", DoubleType()),
 ])
 
+#: Each owner's chosen files, and whether the last refresh kept or rebuilt their rows.
+MANIFEST_SCHEMA = StructType([
+    StructField("owner_id", LongType()),
+    StructField("source", StringType()),
+    StructField("file_id", LongType()),
+    StructField("action", StringType()),
+    StructField("params", StringType()),
+])
+
+DIM_APP_SCHEMA = StructType([
+    StructField("aplikacja", StringType()),
+    StructField("app_key", StringType()),
+    StructField("app_name", StringType()),
+    StructField("entries", LongType()),
+])
+
+DIM_HABIT_SCHEMA = StructType([
+    StructField("owner_id", LongType()),
+    StructField("id", LongType()),
+    StructField("version", LongType()),
+    StructField("name", StringType()),
+    StructField("type", LongType()),
+    StructField("unit", StringType()),
+    StructField("archived", LongType()),
+    StructField("freq_num", LongType()),
+    StructField("freq_den", LongType()),
+    StructField("target_value", DoubleType()),
+    StructField("valid_from", TimestampType()),
+    StructField("valid_to", TimestampType()),
+])
+
 AUDIT_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("row_count", LongType()),

@@ -42,6 +42,12 @@ class SnapshotTables:
             export_rows=self.export_rows.join(ids, "file_id", "left_semi"),
         )
 
+    def without_owners(self, owners: DataFrame) -> "SnapshotTables":
+        """The same tables as if ``owners`` had never taken part."""
+        return SnapshotTables(*(t.join(owners.select("owner_id"), "owner_id", "left_anti") for t in (
+            self.snapshot_files, self.backup_habits, self.backup_repetitions, self.export_rows,
+        )))
+
     def only_files(self, files: DataFrame) -> "SnapshotTables":
         """The same tables with only the files named in ``files``, for jobs on a few of them.
 

@@ -81,6 +81,9 @@ CASES = {
     "backup_diff": analysis_sql.BACKUP_DIFF_SQL,
     "habit_renames": analysis_sql.HABIT_RENAMES_SQL,
     "export_coverage_gaps": analysis_sql.EXPORT_COVERAGE_GAPS_SQL,
+    "snapshot_cleanup": analysis_sql.SNAPSHOT_CLEANUP_SQL,
+    "fact_unlocks": analysis_sql.FACT_UNLOCKS_SQL,
+    "habit_survival": habits_sql.HABIT_SURVIVAL_SQL,
     "usage_history_upsert": analysis_sql.USAGE_HISTORY_UPSERT_SQL,
 }
 
