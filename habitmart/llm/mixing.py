@@ -89,7 +89,7 @@ def mix_sources(
     targets = written(source_targets(sizes, weights, share, most), "mix-targets")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = targets.withColumn("budget", F.col("target") - whole * F.col("source_size"))
-    plan = targets.join(thresholds(measured, budgets), F.col("source").eqNullSafe(F.col("of")), "left").select(
+    plan = targets.join(thresholds(measured, budgets.where(F.col("budget") > 0)), F.col("source").eqNullSafe(F.col("of")), "left").select(
         F.col("source").alias("_of"), "source_size", "target", whole.cast("int").alias("_whole"), F.coalesce("threshold", F.lit(0)).alias("_threshold"))
     added = {"size", "source_size", "target", "copies"}
     kept = reduce(lambda f, c: f.drop(c), [c for c in frame.columns if c.lower() in added], frame)

@@ -54,6 +54,12 @@ def test_shards_are_runs_of_nearly_equal_size(spark):
     assert sharding.shard_by_bytes(frame.limit(0), "size", ["doc_id"], 16).count() == 0
 
 
+def test_texts_without_words_keep_to_the_limit_of_copies(spark):
+    rows = [(i, "" if i % 2 else "one two", source) for source, ids in (("a", range(40)), ("b", range(40, 4000))) for i in ids]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["copies"] for r in found.where("source = 'a'").collect()} == {2}
+
+
 def test_mix_reaches_its_targets(spark):
     pick = random.Random(3)
     shares = {"a": 3000, "b": 300, None: 500, "c": 700, "": 200, "z": 0}
