@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitmart.functions import epoch_ms_to_date, exact_minutes_sum, polish_header_date
+from habitmart.functions.calendar import day_bit, day_span
 from habitmart.operators.quality import day_headers
 from habitmart.operators.usage import (
     DEVICE_HEADER,
@@ -169,17 +170,23 @@ def snapshot_cleanup(tables: SnapshotTables, start: dt.date, end: dt.date) -> Da
     by_age = Window.partitionBy("owner_id", "source").orderBy(newest_first_key())
     files = candidate_snapshots(tables.snapshot_files).withColumn("age_rank", F.row_number().over(by_age))
     known = tables.backup_habits.select("file_id", F.col("id").alias("habit"))
-    logged = tables.backup_repetitions.join(known, ["file_id", "habit"], "left_semi").select(
-        "file_id", "habit", epoch_ms_to_date(F.col("timestamp")).alias("date"))
+
+    The days are kept as the bits of a number for every 64 days, so the daily entries shrink to a
+    few numbers for each habit where they are read.
+    logged = tables.backup_repetitions.select("file_id", "habit", epoch_ms_to_date(F.col("timestamp")).alias("date"))
     covered = dated_columns(tables).select("file_id", F.lit(None).cast("bigint").alias("habit"), "date")
-    found = logged.unionByName(covered).where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-
-    # One group for each thing that was found, with at most as many members as the owner has files.
-    holders = found.join(files.select("file_id", "owner_id", "source", "age_rank"), "file_id").groupBy(
-        "owner_id", "source", "habit", "date").agg(F.collect_set("age_rank").alias("ranks"))
-    held = holders.select("owner_id", "source", F.array_max("ranks").alias("newest"), F.explode("ranks").alias("age_rank"))
-    counts = held.groupBy("owner_id", "source", "age_rank").agg(
-        F.count(F.lit(1)).alias("items"), F.count_if(F.col("newest") == F.col("age_rank")).alias("last"))
+
+    def days_held(found: DataFrame) -> DataFrame:
+        return found.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).groupBy(
+            "file_id", "habit", day_span(F.col("date")).alias("span")).agg(F.bit_or(day_bit(F.col("date"))).alias("days"))
+
+    held = days_held(logged).join(known, ["file_id", "habit"], "left_semi").unionByName(days_held(covered))
+    # One group for each habit and span, with at most as many members as the owner has files.
+    newer = Window.partitionBy("owner_id", "source", "habit", "span").orderBy(F.desc("age_rank")).rowsBetween(Window.unboundedPreceding, -1)
+    held = held.join(files.select("file_id", "owner_id", "source", "age_rank"), "file_id").withColumn(
+        "later", F.coalesce(F.bit_or("days").over(newer), F.lit(0).cast("bigint")))
+    counts = held.groupBy("file_id").agg(
+        F.sum(F.bit_count("days")).alias("items"), F.sum(F.bit_count(F.col("days").bitwiseAND(F.bitwise_not("later")))).alias("last"))
     n_items, n_last = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("items", "last"))
     return files.join(counts, ["owner_id", "source", "age_rank"], "left").select(
         "file_id", "owner_id", "source", "length", n_items.alias("n_items"), n_last.alias("n_last"),
