@@ -23,6 +23,16 @@ def tables(snapshots):
     return snapshots(files, [_habit(2, 1, 1, "Run"), _habit(3, 1, 1, "Run")], logged, _sheet(1, 1, "5 stycznia 2024", "9m", "0s"))
 
 
+def test_content_stays_in_place_when_files_are_chosen(spark, tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the listing were large
+    try:
+        for chosen in (usage.chosen_first_sheet(tables), habits.scan_backup_repetitions(tables)):
+            assert "SortMergeJoin" not in _plan(chosen)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+
 def test_cleanup_gathers_days_before_they_are_compared(tables):
     found = history.snapshot_cleanup(tables, START, END)
     assert {r.file_id: (r.n_items, r.n_last, r.deletable) for r in found.collect()} == {1: (1, 1, False), 2: (2, 1, False), 3: (2, 2, False)}
