@@ -140,21 +140,18 @@ def decode_sqlite(content: bytes) -> tuple[list[dict], list[dict]]:
 
 
 def _decode_backup_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Each file is passed on by itself, so only one is held decoded.
     for batch in batches:
-        rows = batch.to_pydict()
-        out = {name: [] for name in BACKUP_ARROW_SCHEMA.names}
-        for file_id, owner_id, content in zip(rows["file_id"], rows["owner_id"], rows["content"]):
+        for row in range(len(batch)):
+            file_id, owner_id, content = (column[row].as_py() for column in batch.columns)
             try:
                 habits, reps = decode_sqlite(content or b"")
                 error = None
             except (sqlite3.Error, ValueError, OverflowError) as exc:
                 habits, reps, error = [], [], f"{type(exc).__name__}: {exc}"
-            out["file_id"].append(file_id)
-            out["owner_id"].append(owner_id)
-            out["habits"].append(habits)
-            out["repetitions"].append(reps)
-            out["error"].append(error)
-        yield pa.RecordBatch.from_pydict(out, schema=BACKUP_ARROW_SCHEMA)
+            yield pa.RecordBatch.from_pydict(
+                {"file_id": [file_id], "owner_id": [owner_id], "habits": [habits], "repetitions": [reps], "error": [error]},
+                schema=BACKUP_ARROW_SCHEMA)
 
 
 def decode_backups(files: DataFrame) -> DataFrame:

@@ -37,3 +37,10 @@ def test_cleanup_gathers_days_before_they_are_compared(tables):
     found = history.snapshot_cleanup(tables, START, END)
     assert {r.file_id: (r.n_items, r.n_last, r.deletable) for r in found.collect()} == {1: (1, 1, False), 2: (2, 1, False), 3: (2, 2, False)}
     assert "partial_bit_or" in _plan(found)
+
+
+
+def test_backups_are_passed_on_one_by_one():
+    # Made-up bytes that are no database.
+    batch = pa.RecordBatch.from_pydict({"file_id": [1, 2, 3], "owner_id": [1, 1, 1], "content": [b"no", None, b"neither"]})
+    assert [len(b) for b in decoders._decode_backup_batches(iter([batch]))] == [1, 1, 1]
