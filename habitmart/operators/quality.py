@@ -54,34 +54,35 @@ def _count_if(cond: Column) -> Column:
 
 # -- exports ---------------------------------------------------------------------------
 def export_layout(export_rows: DataFrame) -> DataFrame:
-    """Per export file: content, device/total/day columns of sheet 0, rows and sheets."""
+    """Per export file: content, device/total/day columns of sheet 0, rows and sheets.
+
+    Each row gives a few numbers and leaves its cells behind; sheets are summed up, then files.
+    """
     cells = F.col("cells")
     sheet0 = F.col("sheet_no") == 0
     n_days_row = F.size(day_cells(cells)).cast("bigint")
     return export_rows.groupBy("file_id").agg(
         F.first("owner_id").alias("owner_id"),
-        F.coalesce(F.bool_or(sheet0 & has_header(cells, DEVICE_HEADER)), F.lit(False)).alias("has_device"),
-        F.coalesce(F.bool_or(sheet0 & has_header(cells, TOTAL_HEADER)), F.lit(False)).alias("has_total"),
-        F.min(F.when(sheet0, F.struct(F.col("row_no"), n_days_row.alias("n")))).alias("first_row"),
-        F.coalesce(F.bool_or(sheet0 & (n_days_row > 0)), F.lit(False)).alias("has_day"),
-        _count_if(sheet0).alias("n_rows"),
-        F.count_distinct("sheet_no").cast("bigint").alias("n_sheets"),
+        F.coalesce(F.bool_or(sheet0 & F.col("device")), F.lit(False)).alias("has_device"),
+        F.coalesce(F.bool_or(sheet0 & F.col("total")), F.lit(False)).alias("has_total"),
+        F.coalesce(F.max(F.when(sheet0, F.col("first_days"))), F.lit(0)).cast("bigint").alias("n_day_columns"),
+        F.coalesce(F.bool_or(sheet0 & (F.col("most_days") > 0)), F.lit(False)).alias("has_day"),
+        F.sum(F.when(sheet0, F.col("n")).otherwise(0)).cast("bigint").alias("n_rows"),
+        F.count("sheet_no").cast("bigint").alias("n_sheets"),
     )
 
 
 def validate_exports(export_rows: DataFrame) -> DataFrame:
     """Layout check of every decoded export, chosen or not."""
     return export_layout(export_rows).select(
-        "file_id", "owner_id", "has_device", "has_total",
-        F.coalesce(F.col("first_row.n"), F.lit(0)).cast("bigint").alias("n_day_columns"),
-        "n_rows", "n_sheets",
+        "file_id", "owner_id", "has_device", "has_total", "n_day_columns", "n_rows", "n_sheets",
     )
 
 
 def quarantine_unreadable_snapshots(tables: SnapshotTables) -> DataFrame:
     """Chosen files that cannot feed the mart, with the first applicable reason."""
     chosen = latest_snapshot(candidate_snapshots(tables.snapshot_files))
-    chosen_ids = chosen.select("file_id")
+    chosen_ids = F.broadcast(chosen.select("file_id"))  # at most two numbers for each owner
     habit_files = tables.backup_habits.join(chosen_ids, "file_id", "left_semi").select(
         "file_id").distinct().withColumn("has_content", F.lit(True))
     layout = export_layout(tables.export_rows.join(chosen_ids, "file_id", "left_semi")).select(

@@ -23,6 +23,12 @@ def tables(snapshots):
     return snapshots(files, [_habit(2, 1, 1, "Run"), _habit(3, 1, 1, "Run")], logged, _sheet(1, 1, "5 stycznia 2024", "9m", "0s"))
 
 
+@pytest.mark.parametrize("report", [quality.validate_exports, quality.duplicate_sheet_rows])
+def test_reports_group_rows_without_their_cells(tables, report):
+    assert not [line for line in _plan(report(tables.export_rows)).splitlines() if "Aggregate(" in line and "cells#" in line]
+
+
+
 def test_content_stays_in_place_when_files_are_chosen(spark, tables):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the listing were large
     try:
