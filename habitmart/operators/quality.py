@@ -21,6 +21,7 @@ from habitmart.functions import (
 from habitmart.operators.usage import (
     DEVICE_HEADER,
     TOTAL_HEADER,
+    app_cell,
     explode_cells,
     first_sheet,
     has_header,
@@ -59,9 +60,16 @@ def export_layout(export_rows: DataFrame) -> DataFrame:
     Each row gives a few numbers and leaves its cells behind; sheets are summed up, then files.
     """
     cells = F.col("cells")
+    sheets = export_rows.select(
+        "file_id", "owner_id", "sheet_no", "row_no",
+        has_header(cells, DEVICE_HEADER).alias("device"), has_header(cells, TOTAL_HEADER).alias("total"),
+        F.size(day_cells(cells)).cast("bigint").alias("n_days"),
+    ).groupBy("file_id", "sheet_no").agg(
+        F.first("owner_id").alias("owner_id"), F.bool_or("device").alias("device"), F.bool_or("total").alias("total"),
+        F.min_by("n_days", "row_no").alias("first_days"), F.max("n_days").alias("most_days"), F.count(F.lit(1)).alias("n"),
+    )
     sheet0 = F.col("sheet_no") == 0
-    n_days_row = F.size(day_cells(cells)).cast("bigint")
-    return export_rows.groupBy("file_id").agg(
+    return sheets.groupBy("file_id").agg(
         F.first("owner_id").alias("owner_id"),
         F.coalesce(F.bool_or(sheet0 & F.col("device")), F.lit(False)).alias("has_device"),
         F.coalesce(F.bool_or(sheet0 & F.col("total")), F.lit(False)).alias("has_total"),
@@ -101,15 +109,18 @@ def quarantine_unreadable_snapshots(tables: SnapshotTables) -> DataFrame:
 
 
 def duplicate_sheet_rows(export_rows: DataFrame) -> DataFrame:
-    """Groups of equal sheet-0 rows (cell by cell, NULL equal to NULL) within a file."""
-    return first_sheet(export_rows).groupBy("file_id", "cells").agg(
+    """Groups of equal sheet-0 rows (cell by cell, NULL equal to NULL) within a file.
+
+    Rows are compared by the SHA-256 of their cells, which is much shorter than the cells.
+    """
+    digest = F.sha2(F.to_json("cells"), 256)
+    return first_sheet(export_rows).select(
+        "file_id", "row_no", "owner_id", F.unhex(digest).alias("digest"), app_cell(F.col("cells")).alias("aplikacja"),
+    ).groupBy("file_id", "digest", "aplikacja").agg(
         F.min("row_no").alias("first_row_no"),
         F.first("owner_id").alias("owner_id"),
         F.count(F.lit(1)).cast("bigint").alias("n_copies"),
-    ).where(F.col("n_copies") >= 2).select(
-        "file_id", "first_row_no", "owner_id",
-        F.get(F.col("cells"), 0)["cell"].alias("aplikacja"), "n_copies",
-    )
+    ).where(F.col("n_copies") >= 2).select("file_id", "first_row_no", "owner_id", "aplikacja", "n_copies")
 
 
 def total_column_check(export_rows: DataFrame) -> DataFrame:
