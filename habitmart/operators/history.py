@@ -72,7 +72,7 @@ def habit_renames(tables: SnapshotTables) -> DataFrame:
 def export_coverage_gaps(tables: SnapshotTables) -> DataFrame:
     """Runs of days between an owner's first and last covered day that no export covers."""
     cand = discover_exports(tables.snapshot_files).select("file_id")
-    covered = day_headers(tables.export_rows.join(cand, "file_id", "left_semi")).select(
+    covered = day_headers(tables.export_rows).join(cand, "file_id", "left_semi").select(
         "owner_id", polish_header_date(F.col("header")).alias("date")
     ).where(F.col("date").isNotNull()).distinct()
     w = Window.partitionBy("owner_id").orderBy("date")
@@ -92,8 +92,8 @@ def dated_columns(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
     """
     files = discover_exports(tables.snapshot_files).select("file_id")
     usable = (F.col("sheet_no") == sheet_no) & has_header(F.col("cells"), DEVICE_HEADER)
-    sheet = tables.export_rows.where(usable).join(files, "file_id", "left_semi")
-    columns = explode_cells(sheet_headers(sheet), "file_id").where(is_day_cell(F.col("position"), F.col("header")))
+    headers = sheet_headers(tables.export_rows.where(usable)).join(files, "file_id", "left_semi")
+    columns = explode_cells(headers, "file_id").where(is_day_cell(F.col("position"), F.col("header")))
     return columns.select("file_id", "position", polish_header_date(F.col("header")).alias("date")).where(F.col("date").isNotNull())
 
 

@@ -29,6 +29,15 @@ def test_reports_group_rows_without_their_cells(tables, report):
 
 
 
+def test_headers_come_from_the_lowest_row_and_only_that_is_grouped(spark):
+    rows = [(1, 1, 0, 1, [("a", "x")]), (1, 1, 0, 2, [("b", "x")]), (2, 1, 0, 5, [("c", "x")]), (2, 1, 0, 4, [("d", "x")]), (3, 1, 0, 0, [("e", "x")]), (3, 1, 0, 1, [("f", "x")])]
+    sheet = spark.createDataFrame(rows, "file_id long, owner_id long, sheet_no long, row_no long, cells array<struct<header: string, cell: string>>")
+    headers = usage.sheet_headers(sheet)
+    assert {r.file_id: r.cells[0].header for r in headers.collect()} == {1: "a", 2: "d", 3: "e"}
+    assert "BroadcastHashJoin" in _plan(headers)
+
+
+
 def test_content_stays_in_place_when_files_are_chosen(spark, tables):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the listing were large
     try:
