@@ -100,25 +100,29 @@ def dated_columns(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
 def day_deciders(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
     """(file_id, owner_id, days): the day columns of each export that no newer export covers.
 
-    ``days`` holds each such column's position and date.
+    ``days`` maps each such column's position to its date.
     """
     dated = dated_columns(tables, sheet_no).join(discover_exports(tables.snapshot_files), "file_id")
     newest = Window.partitionBy("owner_id", "date")  # as many rows as files that cover the day
     deciding = dated.withColumn("best", F.max(newest_first_key()).over(newest)).where(F.col("best.file_id") == F.col("file_id"))
-    return deciding.groupBy("file_id", "owner_id").agg(F.collect_list(F.struct("position", "date")).alias("days"))
+    return deciding.groupBy("file_id", "owner_id").agg(F.map_from_entries(F.collect_list(F.struct("position", "date"))).alias("days"))
 
 
-def deciding_cells(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
-    """The cells of all days, each from the newest export that covers the day.
+def deciding_cells(tables: SnapshotTables, sheet_no: int = 0, nothing: str = "0s") -> DataFrame:
+    """The filled cells of all days, each from the newest export that covers the day.
 
-    Only these cells are taken out of the sheets.
+    Blank cells and those that say ``nothing``, which are most of a sheet, are left out.
     """
-    # The sheets are the large side: they are dealt out and streamed, never held or broadcast.
-    sheet = tables.export_rows.where(F.col("sheet_no") == sheet_no).select("file_id", "cells")
-    rows = sheet.join(day_deciders(tables, sheet_no).hint("shuffle_hash"), "file_id")
+    # The sheets are the large side: they are dealt out and streamed, never held or broadcast, and
+    # leave behind their headers and empty cells first.
     cells = F.col("cells")
-    taken = F.transform("days", lambda d: F.struct(d["date"].alias("date"), F.get(cells, d["position"].cast("int") - 1)["cell"].alias("cell")))
-    days = rows.select("owner_id", app_cell(cells).alias("aplikacja"), device_cell(cells).alias("urzadzenie"), "file_id", F.explode(taken).alias("day"))
+    placed = F.transform(cells, lambda c, i: F.struct((i + 1).cast("bigint").alias("position"), c["cell"].alias("cell")))
+    filled = F.filter(placed, lambda c: c["cell"] != nothing)
+    sheet = tables.export_rows.where(F.col("sheet_no") == sheet_no).select(
+        "file_id", app_cell(cells).alias("aplikacja"), device_cell(cells).alias("urzadzenie"), filled.alias("filled"))
+    rows = sheet.join(day_deciders(tables, sheet_no).hint("shuffle_hash"), "file_id")
+    dated = F.transform("filled", lambda c: F.struct(F.try_element_at("days", c["position"]).alias("date"), c["cell"].alias("cell")))
+    days = rows.select("owner_id", "aplikacja", "urzadzenie", "file_id", F.explode(F.filter(dated, lambda c: c["date"].isNotNull())).alias("day"))
     return days.select("owner_id", "day.date", "aplikacja", "urzadzenie", "file_id", "day.cell")
 
 
@@ -148,7 +152,7 @@ def _whole_number(cell: Column) -> Column:
 
 def fact_unlocks(tables: SnapshotTables) -> DataFrame:
     """How often each app was opened per day, by the newest export that counts the day's unlocks."""
-    counted = deciding_cells(tables, UNLOCKS_SHEET).withColumn("unlocks", _whole_number(F.col("cell")))
+    counted = deciding_cells(tables, UNLOCKS_SHEET, "0").withColumn("unlocks", _whole_number(F.col("cell")))
     return counted.where(F.col("unlocks") > 0).select("owner_id", "date", "aplikacja", "urzadzenie", "unlocks")
 
 
@@ -166,13 +170,13 @@ def snapshot_cleanup(tables: SnapshotTables, start: dt.date, end: dt.date) -> Da
 
     A backup holds logged days of habits, an export holds days; only days in ``[start, end)``
     count.  A file in which nothing was found is never deletable, since it may just be unreadable.
+
+    The days are kept as the bits of a number for every 64 days, so the daily entries shrink to a
+    few numbers for each habit where they are read.
     """
     by_age = Window.partitionBy("owner_id", "source").orderBy(newest_first_key())
     files = candidate_snapshots(tables.snapshot_files).withColumn("age_rank", F.row_number().over(by_age))
     known = tables.backup_habits.select("file_id", F.col("id").alias("habit"))
-
-    The days are kept as the bits of a number for every 64 days, so the daily entries shrink to a
-    few numbers for each habit where they are read.
     logged = tables.backup_repetitions.select("file_id", "habit", epoch_ms_to_date(F.col("timestamp")).alias("date"))
     covered = dated_columns(tables).select("file_id", F.lit(None).cast("bigint").alias("habit"), "date")
 
@@ -188,6 +192,6 @@ def snapshot_cleanup(tables: SnapshotTables, start: dt.date, end: dt.date) -> Da
     counts = held.groupBy("file_id").agg(
         F.sum(F.bit_count("days")).alias("items"), F.sum(F.bit_count(F.col("days").bitwiseAND(F.bitwise_not("later")))).alias("last"))
     n_items, n_last = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("items", "last"))
-    return files.join(counts, ["owner_id", "source", "age_rank"], "left").select(
+    return files.join(counts, "file_id", "left").select(
         "file_id", "owner_id", "source", "length", n_items.alias("n_items"), n_last.alias("n_last"),
         ((n_items > 0) & (n_last == 0)).alias("deletable"))

@@ -48,6 +48,11 @@ def test_content_stays_in_place_when_files_are_chosen(spark, tables):
 
 
 
+def test_only_filled_cells_are_dealt_out(tables):
+    assert [r.cell for r in history.deciding_cells(tables).collect()] == ["9m"]
+
+
+
 def test_cleanup_gathers_days_before_they_are_compared(tables):
     found = history.snapshot_cleanup(tables, START, END)
     assert {r.file_id: (r.n_items, r.n_last, r.deletable) for r in found.collect()} == {1: (1, 1, False), 2: (2, 1, False), 3: (2, 2, False)}
