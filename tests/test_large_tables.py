@@ -28,7 +28,6 @@ def test_reports_group_rows_without_their_cells(tables, report):
     assert not [line for line in _plan(report(tables.export_rows)).splitlines() if "Aggregate(" in line and "cells#" in line]
 
 
-
 def test_headers_come_from_the_lowest_row_and_only_that_is_grouped(spark):
     rows = [(1, 1, 0, 1, [("a", "x")]), (1, 1, 0, 2, [("b", "x")]), (2, 1, 0, 5, [("c", "x")]), (2, 1, 0, 4, [("d", "x")]), (3, 1, 0, 0, [("e", "x")]), (3, 1, 0, 1, [("f", "x")])]
     sheet = spark.createDataFrame(rows, "file_id long, owner_id long, sheet_no long, row_no long, cells array<struct<header: string, cell: string>>")
@@ -37,7 +36,6 @@ def test_headers_come_from_the_lowest_row_and_only_that_is_grouped(spark):
     assert "BroadcastHashJoin" in _plan(headers)
 
 
-
 def test_content_stays_in_place_when_files_are_chosen(spark, tables):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the listing were large
     try:
@@ -47,18 +45,24 @@ def test_content_stays_in_place_when_files_are_chosen(spark, tables):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-
 def test_only_filled_cells_are_dealt_out(tables):
     assert [r.cell for r in history.deciding_cells(tables).collect()] == ["9m"]
 
 
-
 def test_cleanup_gathers_days_before_they_are_compared(tables):
     found = history.snapshot_cleanup(tables, START, END)
     assert {r.file_id: (r.n_items, r.n_last, r.deletable) for r in found.collect()} == {1: (1, 1, False), 2: (2, 1, False), 3: (2, 2, False)}
     assert "partial_bit_or" in _plan(found)
 
 
+def test_streaks_go_on_from_one_span_of_days_to_the_next(spark):
+    days = [dt.date(1969, 12, 30) + dt.timedelta(n) for n in range(140)] + [dt.date(2024, 1, 1)]
+    facts = spark.createDataFrame([(1, d, "Run", 2.0) for d in days], "owner_id long, date date, habit_name string, result_value double")
+    streak = analysis.habit_streaks(facts).first()
+    assert (streak.longest_streak, streak.longest_start, streak.longest_end) == (140, days[0], days[139])
+    assert (streak.current_streak, streak.last_done) == (1, days[140])
+    assert analysis._done_runs(facts).count() == 5
+
 
 def test_backups_are_passed_on_one_by_one():
     # Made-up bytes that are no database.
