@@ -22,11 +22,12 @@ from habitmart.operators.usage import (
     DEVICE_HEADER,
     TOTAL_HEADER,
     app_cell,
-    explode_cells,
+    day_columns,
     first_sheet,
     has_header,
+    header_columns,
     is_day_cell,
-    sheet_headers,
+    of_lowest_rows,
 )
 from habitmart.plans.calendar import DEFAULT_END, DEFAULT_START
 from habitmart.sources.snapshots import (
@@ -141,27 +142,25 @@ def total_column_check(export_rows: DataFrame) -> DataFrame:
 
 def day_headers(export_rows: DataFrame) -> DataFrame:
     """One row per day-column header of sheet 0 of every export, with its position."""
-    cols = explode_cells(sheet_headers(first_sheet(export_rows)), "file_id", "owner_id")
-    return cols.where(is_day_cell(F.col("position"), F.col("header"))).select(
-        "file_id", "owner_id", "position", "header"
-    )
+    return header_columns(first_sheet(export_rows)).where(is_day_cell(F.col("position"), F.col("header")))
 
 
 def day_header_parse_stats(export_rows: DataFrame) -> DataFrame:
     """Per export: how its day headers parse (valid, January guesses, invalid)."""
-    h = F.col("header")
-    parsed = day_headers(export_rows).select(
-        "file_id", polish_header_date(h).alias("date"), is_january_fallback(h).alias("jan")
-    )
+    headers = F.filter(F.col("cells.header"), lambda h, i: is_day_cell(i + 1, h))
+    parsed = of_lowest_rows(
+        first_sheet(export_rows), dates=F.transform(headers, polish_header_date), n_guessed=F.size(F.filter(headers, is_january_fallback)))
     with_headers = first_sheet(export_rows).select("file_id").distinct()
-    stats = parsed.groupBy("file_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_headers"),
-        F.count("date").cast("bigint").alias("n_valid"),
-        _count_if(F.col("jan")).alias("n_january_fallback"),
-        _count_if(F.col("date").isNull()).alias("n_invalid"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-    )
+    valid = F.filter("dates", lambda date: date.isNotNull())
+    stats = parsed.select(
+        "file_id",
+        F.size("dates").cast("bigint").alias("n_headers"),
+        F.size(valid).cast("bigint").alias("n_valid"),
+        F.col("n_guessed").cast("bigint").alias("n_january_fallback"),
+        (F.size("dates") - F.size(valid)).cast("bigint").alias("n_invalid"),
+        F.array_min("dates").alias("first_date"),
+        F.array_max("dates").alias("last_date"),
+    ).where(F.col("dates").isNotNull())
     zero = F.lit(0).cast("bigint")
     return with_headers.join(stats, "file_id", "left").select(
         "file_id",

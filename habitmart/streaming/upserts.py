@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType, TimestampType
 
-from habitmart.functions import exact_minutes_sum, polish_header_date
+from habitmart.functions import exact_minutes_sum
 from habitmart.operators import habits as habit_ops
 from habitmart.operators import usage as usage_ops
-from habitmart.operators.quality import day_headers
 from habitmart.plans.owner_table import BUCKETS, OwnerTable
 from habitmart.schemas import FACT_HABITS_SCHEMA, FACT_USAGE_SCHEMA
 from habitmart.sources.snapshots import SnapshotTables, discover_backups, discover_exports, newest_first_key
@@ -123,8 +122,7 @@ class DailyTotals:
         arrived = discover_exports(batch).select("owner_id", "file_id", newest_first_key().alias("k"))
         sheet = usage_ops.first_sheet(_listed(_opened(self.content), batch).only_files(arrived).export_rows).where(
             usage_ops.has_header(F.col("cells"), usage_ops.DEVICE_HEADER))
-        covered = day_headers(sheet).select("file_id", "position", polish_header_date(F.col("header")).alias("date")).where(
-            F.col("date").isNotNull())
+        covered = usage_ops.day_columns(sheet).select("file_id", "position", "date")
         minutes = usage_ops.with_minutes(usage_ops.unpivot_usage(sheet)).where(F.col("usage_minutes") > 0)
         columns = minutes.groupBy("file_id", "position").agg(
             exact_minutes_sum(F.col("usage_minutes")).alias("total"), F.count(F.lit(1)).alias("n_rows"))
