@@ -229,8 +229,7 @@ def backup_quality_report(backup_habits: DataFrame, backup_repetitions: DataFram
 def snapshot_time_anomalies(tables: SnapshotTables, end: dt.date = DEFAULT_END) -> DataFrame:
     """Candidate files whose content is dated after their modification time."""
     rep_dates = tables.backup_repetitions.select("file_id", epoch_ms_to_date(F.col("timestamp")).alias("d"))
-    header_dates = day_headers(tables.export_rows).select(
-        "file_id", polish_header_date(F.col("header")).alias("d"))
+    header_dates = day_columns(first_sheet(tables.export_rows)).select("file_id", F.col("date").alias("d"))
     content = rep_dates.unionByName(header_dates).where(F.col("d") < F.lit(end)).groupBy("file_id").agg(
         F.max("d").alias("content_date"))
     files = candidate_snapshots(tables.snapshot_files).select(

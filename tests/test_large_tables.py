@@ -38,6 +38,10 @@ def test_header_statistics_group_dates_instead_of_cells(tables):
     assert [tuple(r) for r in found.collect()] == [(1, 1, 1, 0, 0, dt.date(2024, 1, 5), dt.date(2024, 1, 5))]
 
 
+def test_time_anomalies_group_dates_instead_of_cells(tables):
+    assert not [line for line in _grouped(quality.snapshot_time_anomalies(tables)) if "cells#" in line]
+
+
 def test_headers_come_from_the_lowest_row_and_only_that_is_grouped(spark):
     rows = [(1, 1, 0, 1, [("a", "x")]), (1, 1, 0, 2, [("b", "x")]), (2, 1, 0, 5, [("c", "x")]), (2, 1, 0, 4, [("d", "x")]), (3, 1, 0, 0, [("e", "x")]), (3, 1, 0, 1, [("f", "x")])]
     sheet = spark.createDataFrame(rows, "file_id long, owner_id long, sheet_no long, row_no long, cells array<struct<header: string, cell: string>>")
