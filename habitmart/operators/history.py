@@ -14,17 +14,17 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitmart.functions import epoch_ms_to_date, exact_minutes_sum, polish_header_date
+from habitmart.functions import epoch_ms_to_date, exact_minutes_sum
 from habitmart.functions.calendar import day_bit, day_span
-from habitmart.operators.quality import day_headers
 from habitmart.operators.usage import (
     DEVICE_HEADER,
     app_cell,
+    day_columns,
     device_cell,
     explode_cells,
+    first_sheet,
     has_header,
     is_day_cell,
-    sheet_headers,
     with_minutes,
 )
 from habitmart.sources.snapshots import SnapshotTables, candidate_snapshots, discover_backups, discover_exports, newest_first_key
@@ -72,9 +72,7 @@ def habit_renames(tables: SnapshotTables) -> DataFrame:
 def export_coverage_gaps(tables: SnapshotTables) -> DataFrame:
     """Runs of days between an owner's first and last covered day that no export covers."""
     cand = discover_exports(tables.snapshot_files).select("file_id")
-    covered = day_headers(tables.export_rows).join(cand, "file_id", "left_semi").select(
-        "owner_id", polish_header_date(F.col("header")).alias("date")
-    ).where(F.col("date").isNotNull()).distinct()
+    covered = day_columns(first_sheet(tables.export_rows)).join(cand, "file_id", "left_semi").select("owner_id", "date").distinct()
     w = Window.partitionBy("owner_id").orderBy("date")
     nxt = covered.withColumn("next_date", F.lead("date").over(w))
     gaps = nxt.where(F.datediff("next_date", "date") > 1)
@@ -92,9 +90,7 @@ def dated_columns(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
     """
     files = discover_exports(tables.snapshot_files).select("file_id")
     usable = (F.col("sheet_no") == sheet_no) & has_header(F.col("cells"), DEVICE_HEADER)
-    headers = sheet_headers(tables.export_rows.where(usable)).join(files, "file_id", "left_semi")
-    columns = explode_cells(headers, "file_id").where(is_day_cell(F.col("position"), F.col("header")))
-    return columns.select("file_id", "position", polish_header_date(F.col("header")).alias("date")).where(F.col("date").isNotNull())
+    return day_columns(tables.export_rows.where(usable)).join(files, "file_id", "left_semi").select("file_id", "position", "date")
 
 
 def day_deciders(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
