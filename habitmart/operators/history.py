@@ -98,9 +98,12 @@ def day_deciders(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
 
     ``days`` maps each such column's position to its date.
     """
-    dated = dated_columns(tables, sheet_no).join(discover_exports(tables.snapshot_files), "file_id")
+    # A file's place among its owner's exports is much smaller than what decides it.
+    by_age = Window.partitionBy("owner_id").orderBy(newest_first_key())
+    files = discover_exports(tables.snapshot_files).select("file_id", "owner_id", F.row_number().over(by_age).alias("age_rank"))
+    dated = dated_columns(tables, sheet_no).join(files, "file_id")
     newest = Window.partitionBy("owner_id", "date")  # as many rows as files that cover the day
-    deciding = dated.withColumn("best", F.max(newest_first_key()).over(newest)).where(F.col("best.file_id") == F.col("file_id"))
+    deciding = dated.withColumn("best", F.max("age_rank").over(newest)).where(F.col("best") == F.col("age_rank"))
     return deciding.groupBy("file_id", "owner_id").agg(F.map_from_entries(F.collect_list(F.struct("position", "date"))).alias("days"))
 
 

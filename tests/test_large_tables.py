@@ -46,6 +46,11 @@ def test_coverage_gaps_group_dates_instead_of_cells(tables):
     assert not [line for line in _grouped(history.export_coverage_gaps(tables)) if "cells#" in line]
 
 
+def test_days_are_decided_without_paths(tables):
+    windows = [line for line in _plan(history.day_deciders(tables)).splitlines() if "date#" in line and "Exchange hashpartitioning(owner_id" in line]
+    assert windows and "Window [max(age_rank" in _plan(history.day_deciders(tables))
+
+
 def test_headers_come_from_the_lowest_row_and_only_that_is_grouped(spark):
     rows = [(1, 1, 0, 1, [("a", "x")]), (1, 1, 0, 2, [("b", "x")]), (2, 1, 0, 5, [("c", "x")]), (2, 1, 0, 4, [("d", "x")]), (3, 1, 0, 0, [("e", "x")]), (3, 1, 0, 1, [("f", "x")])]
     sheet = spark.createDataFrame(rows, "file_id long, owner_id long, sheet_no long, row_no long, cells array<struct<header: string, cell: string>>")
