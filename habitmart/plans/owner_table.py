@@ -66,7 +66,7 @@ class OwnerTable:
         """
         if owners is None:
             touched = list(range(self.buckets))
-            self._write(self._marked(rows, touched), self.folder)
+            self._write(self._marked(rows, touched).hint("rebalance", BUCKET), self.folder)
             write_pointer(self.spark, self._prepared, "")
         else:
             touched = self._touched(owners)
@@ -87,18 +87,18 @@ class OwnerTable:
         return rows.select(*self.schema.names, self.bucket().alias(BUCKET)).unionByName(marks, allowMissingColumns=True)
 
     def _write(self, marked: DataFrame, folder: str, replaced: str = "dynamic") -> None:
-        (marked.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", replaced)
-         .partitionBy(BUCKET).parquet(folder))
+        marked.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy(BUCKET).parquet(folder)
 
     def _swap(self, rows: DataFrame, touched: list[int]) -> None:
         if touched:
             prepared = f"{self.folder}-next"
-            self._write(self._marked(rows, touched), prepared, "static")
+            self._write(self._marked(rows, touched).hint("rebalance", BUCKET), prepared, "static")
             write_pointer(self.spark, self._prepared, prepared)
             self._finish()
 
     def _finish(self) -> None:
         prepared = read_pointer(self.spark, self._prepared)
         if prepared:
+            # Its files hold a bucket each, so they are copied without dealing out the rows again.
             self._write(self.spark.read.schema(self._stored).parquet(prepared), self.folder)
             write_pointer(self.spark, self._prepared, "")

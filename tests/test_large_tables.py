@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from habitmart.operators import analysis, habits, history, quality, usage
+from habitmart.plans.owner_table import OwnerTable
 from habitmart.sources import decoders
 from tests.test_dimensions_and_intake import _file, _habit, _ms, _sheet, snapshots  # the last is a fixture
 
@@ -51,6 +52,16 @@ def test_days_are_decided_without_paths(tables):
     assert windows and "Window [max(age_rank" in _plan(history.day_deciders(tables))
 
 
+def test_prepared_buckets_are_put_in_place_without_dealing_out_rows(spark, scratch, monkeypatch):
+    written, write = [], OwnerTable._write
+    monkeypatch.setattr(OwnerTable, "_write", lambda self, rows, *to: (written.append("Exchange" in _plan(rows)), write(self, rows, *to))[1])
+    table = OwnerTable(spark, scratch, spark.createDataFrame([], "owner_id long").schema)
+    rows = spark.createDataFrame([(1,), (2,)], "owner_id long")
+    table.replace(rows, rows)
+    assert written == [True, False]
+    assert sorted(r.owner_id for r in table.read().collect()) == [1, 2]
+
+
 def test_headers_come_from_the_lowest_row_and_only_that_is_grouped(spark):
     rows = [(1, 1, 0, 1, [("a", "x")]), (1, 1, 0, 2, [("b", "x")]), (2, 1, 0, 5, [("c", "x")]), (2, 1, 0, 4, [("d", "x")]), (3, 1, 0, 0, [("e", "x")]), (3, 1, 0, 1, [("f", "x")])]
     sheet = spark.createDataFrame(rows, "file_id long, owner_id long, sheet_no long, row_no long, cells array<struct<header: string, cell: string>>")
