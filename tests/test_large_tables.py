@@ -52,6 +52,21 @@ def test_days_are_decided_without_paths(tables):
     assert windows and "Window [max(age_rank" in _plan(history.day_deciders(tables))
 
 
+def test_daily_usage_gathers_the_days_of_a_name(spark):
+    day = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(70)]
+    rows = [(1, d, "a", "x", 1.25) for d in day] + [(1, day[0], "a", "y", 2.0), (1, day[0], "b", None, 0.5), (1, day[69], None, "x", 1.0), (1, None, "c", "x", 1.0)]
+    found = analysis.daily_usage_per_owner(spark.createDataFrame(rows, "owner_id long, date date, aplikacja string, urzadzenie string, usage_minutes double"))
+    by_day = {r.date: (r.total_minutes, r.n_apps, r.n_devices) for r in found.collect()}
+    assert by_day == {d: (1.25, 1, 1) for d in day} | {day[0]: (3.75, 2, 2), day[69]: (2.25, 1, 1)}
+    assert "partial_bit_or" in _plan(found)
+
+
+def test_cells_without_usage_are_dropped_before_they_are_parsed(tables):
+    plan = _plan(usage.ingest_usage(tables)).splitlines()
+    dropped = next(i for i, line in enumerate(plan) if "= 0s)" in line and "Filter" in line)
+    assert dropped > next(i for i, line in enumerate(plan) if "usage_minutes#" in line and "Generate" in line)  # below it
+
+
 def test_prepared_buckets_are_put_in_place_without_dealing_out_rows(spark, scratch, monkeypatch):
     written, write = [], OwnerTable._write
     monkeypatch.setattr(OwnerTable, "_write", lambda self, rows, *to: (written.append("Exchange" in _plan(rows)), write(self, rows, *to))[1])
