@@ -31,6 +31,27 @@ def test_ids_equal_those_of_tiktoken(spark):
         assert not row["spans"] or (row["spans"][0]["start"], row["spans"][-1]["end"]) == (0, len(text))
 
 
+def test_ids_are_the_same_with_and_without_offsets(spark):
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string")
+    fast, slow = byte_bpe.encode(frame, RANKS), byte_bpe.encode(frame, RANKS, offsets="spans")
+    assert {r.doc_id: r.ids for r in fast.collect()} == {r.doc_id: r.ids for r in slow.collect()}
+
+
+def test_ids_without_offsets_take_little_time():
+    import tiktoken
+
+    ranks = byte_bpe.read_ranks(RANKS)
+    pick = random.Random(5)
+    texts = ["".join(pick.choice("abeinrst éß.,1 \n東") for _ in range(1000)) for _ in range(500)]  # made up for the test
+    encoding = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokenizer = byte_bpe._tokenizer(byte_bpe.tokenizer_json(ranks))
+    start = time.process_time()
+    found = byte_bpe._ids_of(texts, encoding)
+    middle = time.process_time()
+    assert found.to_pylist() == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert middle - start < time.process_time() - middle
+
+
 def test_split_characters_and_null_ids_decode(spark):
     whole = byte_bpe.encode(spark.createDataFrame([("🙃",)], "text string"), RANKS).first()["ids"]
     assert len(whole) > 1  # several tokens share the character
