@@ -1,10 +1,10 @@
 """Tables stored by hash bucket of the owner, so that a change touches only its owners' buckets.
 
-Each bucket is a Parquet folder.  Replacing the rows of some owners writes the buckets that hold
-them anew, first to a second folder and then, with Spark's dynamic partition overwrite, in place;
-the files of all other buckets stay as they are.  While the second step runs, a small file names
-the second folder, and whoever opens the table after a crash finishes that step first.  Each
-replacement overwrites the second folder as a whole, so no earlier version of any row is kept.
+Each bucket has two Parquet folders, its sides.  A small file says which side of each bucket holds
+the table's rows.  Replacing the rows of some owners writes the buckets that hold them anew, once,
+to their other side; then the small file is replaced and the old side is emptied, so no earlier
+version of any row is kept.  The files of all other buckets stay as they are.  Whoever opens the
+table after a crash finishes a replacement that was written to its end.
 
 A table has one writer at a time.  Its number of buckets is part of its folder's name and should
 be such that a bucket holds about a gigabyte; it stays the same as long as the table lives.
@@ -12,6 +12,8 @@ be such that a bucket holds about a gigabyte; it stays the same as long as the t
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
@@ -20,6 +22,7 @@ from habitmart.plans.store import read_pointer, write_pointer
 
 BUCKETS = 16
 BUCKET = "owner_bucket"
+SIDE = "side"
 
 
 class OwnerTable:
@@ -31,8 +34,8 @@ class OwnerTable:
         self.buckets = buckets
         self.key = key
         self.folder = f"{root.rstrip('/')}/{buckets}-buckets"
-        self._prepared = f"{self.folder}-prepared"
-        self._stored = StructType([*schema.fields]).add(BUCKET, IntegerType())
+        self._pointer = f"{self.folder}-sides"
+        self._stored = StructType([*schema.fields]).add(BUCKET, IntegerType()).add(SIDE, IntegerType())
         self._finish()
 
     def bucket(self) -> Column:
@@ -40,13 +43,19 @@ class OwnerTable:
 
     def written(self) -> bool:
         """Whether anything was ever stored, be it no rows."""
-        return read_pointer(self.spark, self._prepared) is not None
+        return read_pointer(self.spark, self._pointer) is not None
+
+    def _state(self) -> dict[str, list[int]]:
+        """The side of each bucket that holds its rows; during a replacement also the ``next`` sides or the ``stale`` buckets."""
+        return json.loads(read_pointer(self.spark, self._pointer) or json.dumps({"sides": [0] * self.buckets}))
 
     def _bucketed(self) -> DataFrame:
+        sides = self._state()["sides"]
         if not self.written():
             return self.spark.createDataFrame([], self._stored)
         # A row without an owner only says that its bucket was written.
-        return self.spark.read.schema(self._stored).parquet(self.folder).where(F.col(self.key).isNotNull())
+        return self.spark.read.schema(self._stored).parquet(self.folder).where(
+            (F.col(SIDE) == _of_bucket(sides)) & F.col(self.key).isNotNull())
 
     def read(self) -> DataFrame:
         return self._bucketed().select(*self.schema.names)
@@ -54,24 +63,21 @@ class OwnerTable:
     def of_owners(self, owners: DataFrame) -> DataFrame:
         """The rows of some owners; only their buckets are read."""
         rows = self._bucketed().where(F.col(BUCKET).isin(self._touched(owners)))
-        return rows.join(owners.select(self.key).distinct(), self.key, "left_semi").select(*self.schema.names)
+        return rows.join(F.broadcast(owners.select(self.key).distinct()), self.key, "left_semi").select(*self.schema.names)
 
     def _touched(self, owners: DataFrame) -> list[int]:
         return sorted(r[0] for r in owners.select(self.bucket()).distinct().collect())  # bucket numbers, not owners
 
     def replace(self, rows: DataFrame, owners: DataFrame | None = None) -> list[int]:
-        """Make ``rows`` all rows of ``owners``, or of everyone; return the buckets written.
-
-        For everyone, ``rows`` must not come from this table.
-        """
+        """Make ``rows`` all rows of ``owners``, or of everyone; return the buckets written."""
         if owners is None:
             touched = list(range(self.buckets))
-            self._write(self._marked(rows, touched).hint("rebalance", BUCKET), self.folder)
-            write_pointer(self.spark, self._prepared, "")
         else:
             touched = self._touched(owners)
-            others = self._bucketed().where(F.col(BUCKET).isin(touched)).join(owners.select(self.key).distinct(), self.key, "left_anti")
-            self._swap(others.select(*self.schema.names).unionByName(rows.select(*self.schema.names)), touched)
+            # Owners are one number each, so they go to the rows, which stay in place.
+            others = self._bucketed().where(F.col(BUCKET).isin(touched)).join(F.broadcast(owners.select(self.key).distinct()), self.key, "left_anti")
+            rows = others.select(*self.schema.names).unionByName(rows.select(*self.schema.names))
+        self._swap(rows, touched)
         return touched
 
     def remove(self, owners: DataFrame) -> None:
@@ -82,23 +88,34 @@ class OwnerTable:
         """Write every bucket anew, in files of even size."""
         self._swap(self.read(), list(range(self.buckets)))
 
-    def _marked(self, rows: DataFrame, touched: list[int]) -> DataFrame:
-        marks = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-        return rows.select(*self.schema.names, self.bucket().alias(BUCKET)).unionByName(marks, allowMissingColumns=True)
+    def _marks(self, touched: list[int]) -> DataFrame:
+        return self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").coalesce(1)
 
-    def _write(self, marked: DataFrame, folder: str, replaced: str = "dynamic") -> None:
-        marked.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy(BUCKET).parquet(folder)
+    def _write(self, bucketed: DataFrame, sides: list[int]) -> None:
+        """Replace one side of each bucket that ``bucketed`` has rows of."""
+        bucketed.withColumn(SIDE, _of_bucket(sides)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(BUCKET, SIDE).parquet(self.folder)
 
     def _swap(self, rows: DataFrame, touched: list[int]) -> None:
         if touched:
-            prepared = f"{self.folder}-next"
-            self._write(self._marked(rows, touched).hint("rebalance", BUCKET), prepared, "static")
-            write_pointer(self.spark, self._prepared, prepared)
+            sides = self._state()["sides"]
+            swapped = [1 - side if b in touched else side for b, side in enumerate(sides)]
+            bucketed = rows.select(*self.schema.names, self.bucket().alias(BUCKET)).unionByName(self._marks(touched), allowMissingColumns=True)
+            self._write(bucketed.hint("rebalance", BUCKET), swapped)
+            write_pointer(self.spark, self._pointer, json.dumps({"sides": sides, "next": swapped}))
             self._finish()
 
     def _finish(self) -> None:
-        prepared = read_pointer(self.spark, self._prepared)
-        if prepared:
-            # Its files hold a bucket each, so they are copied without dealing out the rows again.
-            self._write(self.spark.read.schema(self._stored).parquet(prepared), self.folder)
-            write_pointer(self.spark, self._prepared, "")
+        state = self._state()
+        if "next" in state:
+            stale = [b for b, (old, new) in enumerate(zip(state["sides"], state["next"])) if old != new]
+            state = {"sides": state["next"], "stale": stale}
+            write_pointer(self.spark, self._pointer, json.dumps(state))
+        if "stale" in state:
+            empty = self.spark.createDataFrame([], self.schema).unionByName(self._marks(state["stale"]), allowMissingColumns=True)
+            self._write(empty, [1 - side for side in state["sides"]])
+            write_pointer(self.spark, self._pointer, json.dumps({"sides": state["sides"]}))
+
+
+def _of_bucket(sides: list[int]) -> Column:
+    return F.element_at(F.array(*map(F.lit, sides)), F.col(BUCKET) + 1)

@@ -117,3 +117,15 @@ def test_backups_are_passed_on_one_by_one():
     # Made-up bytes that are no database.
     batch = pa.RecordBatch.from_pydict({"file_id": [1, 2, 3], "owner_id": [1, 1, 1], "content": [b"no", None, b"neither"]})
     assert [len(b) for b in decoders._decode_backup_batches(iter([batch]))] == [1, 1, 1]
+
+
+def test_replaced_rows_are_written_once(spark, scratch, monkeypatch):
+    written, write = [], OwnerTable._write
+    monkeypatch.setattr(OwnerTable, "_write", lambda self, rows, *to: (written.append(rows.where("owner_id IS NOT NULL").count()), write(self, rows, *to))[1])
+    rows = spark.createDataFrame([(n,) for n in range(20)], "owner_id long")
+    table = OwnerTable(spark, scratch, rows.schema, buckets=2)
+    table.replace(rows, rows)
+    table.compact()
+    assert written == [20, 0, 20, 0]
+    stored = spark.read.parquet(table.folder).where("owner_id IS NOT NULL")
+    assert table.read().count() == stored.count() == 20
