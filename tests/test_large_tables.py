@@ -129,3 +129,12 @@ def test_replaced_rows_are_written_once(spark, scratch, monkeypatch):
     assert written == [20, 0, 20, 0]
     stored = spark.read.parquet(table.folder).where("owner_id IS NOT NULL")
     assert table.read().count() == stored.count() == 20
+
+
+def test_content_stays_in_place_when_owners_or_files_are_left_out(spark, tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the lists were large
+    try:
+        for seen in (tables.without_owners(tables.snapshot_files.limit(0)), tables.restrict_files(tables.snapshot_files)):
+            assert "SortMergeJoin" not in _plan(seen.export_rows)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
