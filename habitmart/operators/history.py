@@ -93,17 +93,21 @@ def dated_columns(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
     return day_columns(tables.export_rows.where(usable)).join(files, "file_id", "left_semi").select("file_id", "position", "date")
 
 
+def deciding_columns(tables: SnapshotTables, columns: DataFrame) -> DataFrame:
+    """Those of the dated ``columns`` of exports whose day no newer export covers, with their ``owner_id``."""
+    # A file's place among its owner's exports is much smaller than what decides it.
+    by_age = Window.partitionBy("owner_id").orderBy(newest_first_key())
+    files = discover_exports(tables.snapshot_files).select("file_id", "owner_id", F.row_number().over(by_age).alias("age_rank"))
+    newest = Window.partitionBy("owner_id", "date")  # as many rows as files that cover the day
+    return columns.join(files, "file_id").withColumn("best", F.max("age_rank").over(newest)).where(F.col("best") == F.col("age_rank"))
+
+
 def day_deciders(tables: SnapshotTables, sheet_no: int = 0) -> DataFrame:
     """(file_id, owner_id, days): the day columns of each export that no newer export covers.
 
     ``days`` maps each such column's position to its date.
     """
-    # A file's place among its owner's exports is much smaller than what decides it.
-    by_age = Window.partitionBy("owner_id").orderBy(newest_first_key())
-    files = discover_exports(tables.snapshot_files).select("file_id", "owner_id", F.row_number().over(by_age).alias("age_rank"))
-    dated = dated_columns(tables, sheet_no).join(files, "file_id")
-    newest = Window.partitionBy("owner_id", "date")  # as many rows as files that cover the day
-    deciding = dated.withColumn("best", F.max("age_rank").over(newest)).where(F.col("best") == F.col("age_rank"))
+    deciding = deciding_columns(tables, dated_columns(tables, sheet_no))
     return deciding.groupBy("file_id", "owner_id").agg(F.map_from_entries(F.collect_list(F.struct("position", "date"))).alias("days"))
 
 
@@ -132,12 +136,17 @@ def usage_history(tables: SnapshotTables) -> DataFrame:
 
 
 def covered_day_minutes(tables: SnapshotTables, start: dt.date, end: dt.date) -> DataFrame:
-    """Minutes of every day in ``[start, end)`` that some export covers, 0 without usage."""
-    owners = discover_exports(tables.snapshot_files).select("file_id", "owner_id")
-    covered = dated_columns(tables).join(owners, "file_id").select("owner_id", "date").where(
-        (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).distinct()
-    minutes = usage_history(tables).groupBy("owner_id", "date").agg(exact_minutes_sum(F.col("usage_minutes")).alias("usage_minutes"))
-    return covered.join(minutes, ["owner_id", "date"], "left").fillna(0.0, ["usage_minutes"])
+    """Minutes of every day in ``[start, end)`` that some export covers, 0 without usage.
+
+    These are the daily sums of :func:`usage_history`.  Each column of a sheet is summed up where it
+    is read, so one number is dealt out for it instead of its cells.
+    """
+    cells = explode_cells(first_sheet(tables.export_rows), "file_id").where((F.col("position") > 1) & (F.col("cell") != "0s"))
+    minutes = with_minutes(cells.select("file_id", "position", F.col("cell").alias("duration_raw"))).where(F.col("usage_minutes") > 0)
+    sums = minutes.groupBy("file_id", "position").agg(exact_minutes_sum(F.col("usage_minutes")).alias("usage_minutes"))
+    dated = dated_columns(tables).where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    deciding = deciding_columns(tables, dated.join(sums, ["file_id", "position"], "left"))
+    return deciding.groupBy("owner_id", "date").agg(F.coalesce(exact_minutes_sum(F.col("usage_minutes")), F.lit(0.0)).alias("usage_minutes"))
 
 
 #: The sheet of an export that holds how often each app was opened.

@@ -138,3 +138,13 @@ def test_content_stays_in_place_when_owners_or_files_are_left_out(spark, tables)
             assert "SortMergeJoin" not in _plan(seen.export_rows)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_covered_days_sum_up_columns_where_they_are_read(spark, snapshots):
+    old, new = "5 stycznia 2024", "6 stycznia 2024"
+    sheets = _sheet(1, 1, old, "9m", "1h", "0s", None) + _sheet(2, 1, old, "2m", "30s") + _sheet(3, 1, new, "0s") + _sheet(4, 2, "5 stycznia 1999", "1m")
+    files = [_file(1, 1, "usage", "2024-01-10"), _file(2, 1, "usage", "2024-01-09"), _file(3, 1, "usage", "2024-01-08"), _file(4, 2, "usage", "2024-01-08")]
+    found = history.covered_day_minutes(snapshots(files, exports=sheets), START, END)
+    assert sorted(map(tuple, found.collect())) == [(1, dt.date(2024, 1, 5), 69.0), (1, dt.date(2024, 1, 6), 0.0)]
+    assert not [line for line in _plan(found).splitlines() if "Exchange hashpartitioning" in line and "aplikacja#" in line or "filled#" in line]
+    assert [line for line in _grouped(found) if "keys=[file_id" in line and "position" in line and "partial_sum" in line]
