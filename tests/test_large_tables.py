@@ -148,3 +148,25 @@ def test_covered_days_sum_up_columns_where_they_are_read(spark, snapshots):
     assert sorted(map(tuple, found.collect())) == [(1, dt.date(2024, 1, 5), 69.0), (1, dt.date(2024, 1, 6), 0.0)]
     assert not [line for line in _plan(found).splitlines() if "Exchange hashpartitioning" in line and "aplikacja#" in line or "filled#" in line]
     assert [line for line in _grouped(found) if "keys=[file_id" in line and "position" in line and "partial_sum" in line]
+
+
+@pytest.mark.parametrize("report", [analysis.habit_usage_by_weekday])
+def test_habit_entries_meet_their_days_before_they_are_sorted_or_grouped(spark, report):
+    day = dt.date(2024, 1, 1)
+    timeline = spark.createDataFrame([(1, day, 5.0, 0, True), (1, day + dt.timedelta(7), 9.0, 0, True)],
+                                     "owner_id long, date date, usage_minutes double, habit_entries long, has_usage boolean")
+    habits = spark.createDataFrame([(1, day, "Run", 1.0), (1, day, "Run", 1.0), (1, day - dt.timedelta(900), "Run", 7.0), (1, None, "Run", 7.0)],
+                                   "owner_id long, date date, habit_name string, result_value double")
+    found = report(timeline, habits)
+    assert "ShuffledHashJoin [owner_id" in _plan(found)
+    assert not [line for line in _grouped(found) if "habit_name" in line and "date#" in line and "partial_" in line and " y#" not in line]
+    row = found.first()
+    assert (row.n_done, row.n_not, row.diff) == (1, 1, -4.0) if "n_done" in row else (row.n_days, round(row.r, 9)) == (2, -1.0)
+
+
+def test_timeline_joins_days_without_sorting_them(spark):
+    usage = spark.createDataFrame([(1, dt.date(2024, 1, 1), 5.0)], "owner_id long, date date, usage_minutes double")
+    habits = spark.createDataFrame([(1, dt.date(2024, 1, 3))], "owner_id long, date date")
+    found = analysis.daily_timeline(usage, habits)
+    assert "SortMergeJoin" not in _plan(found)
+    assert sorted((r.date.day, r.usage_minutes, r.habit_entries) for r in found.collect()) == [(1, 5.0, 0), (2, 0.0, 0), (3, 0.0, 1)]
