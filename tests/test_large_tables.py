@@ -150,7 +150,7 @@ def test_covered_days_sum_up_columns_where_they_are_read(spark, snapshots):
     assert [line for line in _grouped(found) if "keys=[file_id" in line and "position" in line and "partial_sum" in line]
 
 
-@pytest.mark.parametrize("report", [analysis.habit_usage_by_weekday])
+@pytest.mark.parametrize("report", [analysis.habit_usage_by_weekday, analysis.habit_usage_correlation])
 def test_habit_entries_meet_their_days_before_they_are_sorted_or_grouped(spark, report):
     day = dt.date(2024, 1, 1)
     timeline = spark.createDataFrame([(1, day, 5.0, 0, True), (1, day + dt.timedelta(7), 9.0, 0, True)],
