backup_diff: compare each repetition with its neighbours in one pass

Symptom: backup_diff shuffled far more than it read and sorted the repetitions again and again.
Evidence: on the sf0.1 tables taken ten times it wrote 756 MB of shuffle data and read 1274 MB for 30 MB of input; the repetitions were de-duplicated, joined to the file pairs twice and then joined to each other twice.
Fix: each repetition joins its file once; equal repetitions of an owner are then put in file order, and a window looks at the file before and after. No table is broadcast by the code.
Effect: at 1 GB of input CPU 2026 -> 854 s, shuffle 9.22 -> 3.92 GB, spill 0.02 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 840 -> 403 MB; at 6 GB of input CPU 10334 -> 3629 s, shuffle 61.09 -> 24.19 GB, spill 0.22 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 45 -> 19 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 1846 -> 912 s, shuffle 8.28 -> 3.82 GB, spill 0.02 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 806 -> 403 MB.

@@ -31,30 +31,53 @@ from habitmart.sources.snapshots import SnapshotTables, candidate_snapshots, dis
 
 
 def consecutive_pairs(files: DataFrame) -> DataFrame:
-    """(owner_id, older_file_id, newer_file_id) of consecutive files by mtime, then path."""
+    """(owner_id, older_file_id, newer_file_id, place) of consecutive files by mtime, then path.
+
+    ``place`` is the newer file's number among its owner's files.
+    """
     w = Window.partitionBy("owner_id").orderBy("modification_time", "path")
     return files.select(
-        "owner_id", F.lag("file_id").over(w).alias("older_file_id"), F.col("file_id").alias("newer_file_id")
+        "owner_id", F.lag("file_id").over(w).alias("older_file_id"), F.col("file_id").alias("newer_file_id"),
+        F.row_number().over(w).alias("place"),
     ).where(F.col("older_file_id").isNotNull())
 
 
+def paired_files(pairs: DataFrame) -> DataFrame:
+    """(owner_id, file_id, place, older_file_id, newer_file_id): each file of ``pairs`` once, with those next to it."""
+    as_newer = pairs.select("owner_id", F.col("newer_file_id").alias("file_id"), "place", "older_file_id")
+    as_older = pairs.select("owner_id", F.col("older_file_id").alias("file_id"), (F.col("place") - 1).alias("place"), "newer_file_id")
+    return as_newer.unionByName(as_older, allowMissingColumns=True).groupBy("owner_id", "file_id", "place").agg(
+        F.max("older_file_id").alias("older_file_id"), F.max("newer_file_id").alias("newer_file_id"))
+
+
 def backup_diff(tables: SnapshotTables) -> DataFrame:
-    """Repetitions added and removed between each owner's consecutive backups."""
+    """Repetitions added and removed between each owner's consecutive backups.
+
+    Equal repetitions of an owner are put in the order of their files, so each is dealt out once
+    and compared with its neighbours only.
+    """
     reps = tables.backup_repetitions
-    with_reps = discover_backups(tables.snapshot_files).join(reps.select("file_id"), "file_id", "left_semi")
-    pairs = consecutive_pairs(with_reps)
-    triples = reps.select("file_id", "habit", "timestamp", "value").distinct()
+    with_reps = discover_backups(tables.snapshot_files).join(reps.select("file_id").distinct(), "file_id", "left_semi")
+    files = paired_files(consecutive_pairs(with_reps))
     keys = ["habit", "timestamp", "value"]
+    # The repetitions are streamed past the files, which are few, without being sorted.
+    found = reps.select("file_id", *keys).join(files.hint("shuffle_hash"), "file_id")
+
+    equal = Window.partitionBy("owner_id", *keys).orderBy("place")
+    file, older, newer = F.col("file_id"), F.col("older_file_id"), F.col("newer_file_id")
+
+    def missing(beside: Column, neighbour: Column) -> Column:
+        # A copy in the same file stands in for this one.
+        return neighbour.isNotNull() & ~beside.eqNullSafe(neighbour) & ~beside.eqNullSafe(file)
 
-    def one_sided(side: str, other: str, change: str) -> DataFrame:
-        mine = pairs.join(triples.withColumnRenamed("file_id", side), side)
-        theirs = triples.withColumnRenamed("file_id", other)
-        cond = [mine[other] == theirs[other]] + [mine[k].eqNullSafe(theirs[k]) for k in keys]
-        return mine.join(theirs, cond, "left_anti").select(
-            "owner_id", "older_file_id", "newer_file_id", *keys, F.lit(change).alias("change"))
+    def change(older_file: Column, newer_file: Column, name: str) -> Column:
+        return F.struct(older_file.alias("older_file_id"), newer_file.alias("newer_file_id"), F.lit(name).alias("change"))
 
-    return one_sided("newer_file_id", "older_file_id", "added").unionByName(
-        one_sided("older_file_id", "newer_file_id", "removed"))
+    added = F.when(missing(F.lag("file_id").over(equal), older), change(older, file, "added"))
+    removed = F.when(missing(F.lead("file_id").over(equal), newer), change(file, newer, "removed"))
+    changes = found.select("owner_id", *keys, F.array_compact(F.array(added, removed)).alias("changes"))
+    return changes.select("owner_id", *keys, F.inline("changes")).select(
+        "owner_id", "older_file_id", "newer_file_id", *keys, "change")
 
 
 def habit_renames(tables: SnapshotTables) -> DataFrame:

@@ -170,3 +170,13 @@ def test_timeline_joins_days_without_sorting_them(spark):
     found = analysis.daily_timeline(usage, habits)
     assert "SortMergeJoin" not in _plan(found)
     assert sorted((r.date.day, r.usage_minutes, r.habit_entries) for r in found.collect()) == [(1, 5.0, 0), (2, 0.0, 0), (3, 0.0, 1)]
+
+
+def test_backups_are_compared_by_dealing_out_each_repetition_once(snapshots):
+    files = [_file(n, owner, "habits", day) for n, owner, day in [(5, 1, "2024-01-01"), (3, 1, "2024-01-02"), (4, 1, "2024-01-03"), (6, 2, "2024-01-01"), (7, 1, "2024-01-04")]]
+    logged = [(f, 1, 1, 10, 2) for f in (5, 5, 3, 4)] + [(f, 1, None, None, None) for f in (5, 4, 4)] + [(3, 1, 1, 20, None), (3, 1, 1, 20, None), (4, 1, 1, 20, 0), (6, 2, 1, 10, 2)]
+    found = history.backup_diff(snapshots(files, repetitions=logged))
+    assert len([line for line in _plan(found).splitlines() if "Exchange hashpartitioning" in line and "timestamp#" in line]) == 1
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        (1, 5, 3, None, None, None, "removed"), (1, 5, 3, 1, 20, None, "added"), (1, 3, 4, None, None, None, "added"),
+        (1, 3, 4, 1, 20, None, "removed"), (1, 3, 4, 1, 20, 0, "added")], key=repr)
