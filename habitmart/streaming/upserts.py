@@ -122,8 +122,10 @@ class DailyTotals:
         arrived = discover_exports(batch).select("owner_id", "file_id", newest_first_key().alias("k"))
         sheet = usage_ops.first_sheet(_listed(_opened(self.content), batch).only_files(arrived).export_rows).where(
             usage_ops.has_header(F.col("cells"), usage_ops.DEVICE_HEADER))
-        covered = usage_ops.day_columns(sheet).select("file_id", "position", "date")
-        minutes = usage_ops.with_minutes(usage_ops.unpivot_usage(sheet)).where(F.col("usage_minutes") > 0)
+        headers = usage_ops.header_rows(sheet).persist()  # about one row per arriving file, looked at twice
+        covered = usage_ops.day_columns(headers).select("file_id", "position", "date")
+        cells = usage_ops.unpivot_usage(sheet).where(F.col("duration_raw") != "0s")  # most of a sheet is left here
+        minutes = usage_ops.with_minutes(cells).where(F.col("usage_minutes") > 0)
         columns = minutes.groupBy("file_id", "position").agg(
             exact_minutes_sum(F.col("usage_minutes")).alias("total"), F.count(F.lit(1)).alias("n_rows"))
         days = covered.join(columns, ["file_id", "position"], "left").groupBy("file_id", "date").agg(
@@ -131,6 +133,7 @@ class DailyTotals:
         known = self.days.of_owners(arrived).unionByName(days.join(arrived, "file_id").select(*DAY_SCHEMA.names))
         best = known.groupBy("owner_id", "date").agg(F.max_by(F.struct("k", "total", "n_rows"), "k").alias("b"))
         self.days.replace(best.select("owner_id", "date", "b.*"), arrived)
+        headers.unpersist()
         batch.unpersist()
 
     def current_totals(self) -> DataFrame:

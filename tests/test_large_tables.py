@@ -1,6 +1,7 @@
 """How much the jobs carry along: what they sort, group and deal out must stay small on large tables."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from habitmart.operators import analysis, habits, history, quality, usage
 from habitmart.plans.owner_table import OwnerTable
 from habitmart.sources import decoders
+from habitmart.streaming import DailyTotals
 from tests.test_dimensions_and_intake import _file, _habit, _ms, _sheet, snapshots  # the last is a fixture
 
 START, END = dt.date(2018, 1, 1), dt.date(2027, 1, 1)
@@ -180,3 +182,20 @@ def test_backups_are_compared_by_dealing_out_each_repetition_once(snapshots):
     assert sorted(map(tuple, found.collect()), key=repr) == sorted([
         (1, 5, 3, None, None, None, "removed"), (1, 5, 3, 1, 20, None, "added"), (1, 3, 4, None, None, None, "added"),
         (1, 3, 4, 1, 20, None, "removed"), (1, 3, 4, 1, 20, 0, "added")], key=repr)
+
+
+def test_daily_totals_read_the_sheets_once_for_headers_and_once_for_cells(spark, scratch, snapshots):
+    sheets = _sheet(1, 1, "5 stycznia 2024", "9m", "1h", "0s", None) + _sheet(1, 1, "7 stycznia 2024", *["3m"] * 5)[4:]
+    sheets += _sheet(2, 1, "6 stycznia 2024", "1m", "2m")[1:] + _sheet(3, 1, None, "8m") + _sheet(4, 2, "6 stycznia 2024", "0s")
+    tables = snapshots([_file(n, 1 + n // 4, "usage", "2024-01-10") for n in range(1, 6)], exports=sheets)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    handler = DailyTotals(spark, scratch, replace(tables, export_rows=tables.export_rows.mapInArrow(counted, tables.export_rows.schema)))
+    handler(tables.snapshot_files, 0)
+    assert sorted(map(tuple, handler.current_totals().collect())) == [(1, dt.date(2024, 1, 5), 72.0), (1, dt.date(2024, 1, 6), 2.0)]
+    assert n_read.value == 2 * len(sheets)
